@@ -30,13 +30,15 @@ def feed_file_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The feed as a stream of Parquet files landing in ``directory``.
+    """The feed as a stream of Parquet files landing in ``directory`` or any
+    folder below it.
 
     ``pattern`` selects which files of the folder belong to the feed and
     ``max_files_per_trigger`` bounds how many a micro-batch takes, the
     file-source counterpart of ``maxOffsetsPerTrigger``.
     """
-    reader = spark.readStream.schema(FEED_DDL).option("pathGlobFilter", pattern)
+    reader = (spark.readStream.schema(FEED_DDL).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(directory)
