@@ -11,36 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal or exponent number, surrounded by optional white space.
-_NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-# Infinities, which are kept.
-_INFINITY = r"^\s*([+-]?)(?i:inf|infinity)\s*$"
-# A 4-digit year, optional -month and -day of one or two digits, optionally
-# followed by 'T' or a space and anything.
-_LENIENT_DATE = r"(?s)^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[T ].*)?$"
+# A decimal or exponent number, or an infinity, surrounded by optional white
+# space; group 1 is the number.
+_NUMBER = (r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+           r"|(?i:inf|infinity)))\s*$")
+# A 4-digit year, optional -month and -day of one or two digits (group 1),
+# optionally followed by 'T' or a space and anything.
+_LENIENT_DATE = r"(?s)^\s*([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[T ].*)?$"
 # Exactly year-month-day.
-_STRICT_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_STRICT_DATE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _matched(text: Column, pattern: str) -> Column:
+    """Group 1 of ``pattern`` in ``text``; NULL when it does not match.
+
+    One regex evaluation per value; the cast that follows sees NULL for
+    anything that is not of the expected form.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def lenient_double(c: Column | str) -> Column:
     """Text to double: decimal or exponent form, white space trimmed.
 
-    Any other text (``NaN`` with or without quotes, hex, suffixes, empty)
-    and NULL give NULL; ``inf``/``infinity`` keep their sign.
+    Any other text (``NaN`` with or without quotes, hex, suffixes such as
+    ``1f``, empty) and NULL give NULL; ``inf``/``infinity`` keep their sign.
     """
-    text = _col(c).cast("string")
-    number = F.regexp_extract(text, _NUMBER, 1)
-    sign = F.regexp_extract(text, _INFINITY, 1)
-    return (
-        F.when(number != "", number.try_cast("double"))
-        .when(text.rlike(_INFINITY),
-              F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    return _matched(_col(c).cast("string"), _NUMBER).try_cast("double")
 
 
 def whole_number(value: Column | str) -> Column:
@@ -67,11 +68,6 @@ def is_present_number(value: Column | str) -> Column:
     return v.isNotNull() & ~F.isnan(v)
 
 
-def _date_from_parts(y: Column, m: Column, d: Column) -> Column:
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return text.try_cast("date")
-
-
 def lenient_date(c: Column | str) -> Column:
     """Text to date as a message field is read.
 
@@ -79,24 +75,13 @@ def lenient_date(c: Column | str) -> Column:
     optionally followed by ``T`` or a space and anything; a missing month or
     day is 1.  Impossible dates and other forms give NULL.
     """
-    text = _col(c).cast("string")
-    y = F.regexp_extract(text, _LENIENT_DATE, 1)
-    m = F.regexp_extract(text, _LENIENT_DATE, 2)
-    d = F.regexp_extract(text, _LENIENT_DATE, 3)
-    return F.when(
-        y != "",
-        _date_from_parts(y, F.when(m == "", "1").otherwise(m), F.when(d == "", "1").otherwise(d)),
-    )
+    return _matched(_col(c).cast("string"), _LENIENT_DATE).try_cast("date")
 
 
 def strict_ymd_date(c: Column | str) -> Column:
     """Text to date only when written year-month-day (4-digit year, 1- or 2-digit
     month and day) and the date exists; otherwise NULL."""
-    text = _col(c).cast("string")
-    y = F.regexp_extract(text, _STRICT_DATE, 1)
-    m = F.regexp_extract(text, _STRICT_DATE, 2)
-    d = F.regexp_extract(text, _STRICT_DATE, 3)
-    return F.when(y != "", _date_from_parts(y, m, d))
+    return _matched(_col(c).cast("string"), _STRICT_DATE).try_cast("date")
 
 
 def event_hour(date: Column | str, hour: Column | str, *, truncate: bool = False) -> Column:
@@ -113,7 +98,4 @@ def event_hour(date: Column | str, hour: Column | str, *, truncate: bool = False
     else:
         ok = (h >= F.lit(0.0)) & (h < F.lit(24.0))
         whole = F.floor(h).cast("int")
-    return F.when(
-        ok & d.isNotNull(),
-        d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), whole),
-    )
+    return F.when(ok, d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), whole))

@@ -37,8 +37,16 @@ from vitalwash.operators.stats import (
     quartiles,
     top_values,
 )
-from vitalwash.plans.readings import MESSAGE_KEY, feed, flagged_records, readings, typed_records
+from vitalwash.plans.readings import (
+    MESSAGE_KEY,
+    feed,
+    feed_by_message,
+    flagged_records,
+    readings,
+    typed_records,
+)
 from vitalwash.profiles import BLANK_PROFILE, SENTINEL_PROFILE
+from vitalwash.session import cut_lineage
 
 BY = list(MESSAGE_KEY)
 TYPED_COLUMNS = ["message_id", "record_no", *READING_FIELDS]
@@ -48,7 +56,14 @@ DRAW_SEED = "vitalwash"
 
 
 def _readings(spark: SparkSession, data_dir: str, *, blank: bool = False) -> DataFrame:
-    return readings(feed(spark, data_dir), blank_is_missing=blank, keep=["message_id"])
+    """Readings partitioned by message (see ``feed_by_message``)."""
+    return readings(feed_by_message(spark, data_dir), blank_is_missing=blank, keep=["message_id"])
+
+
+def _staged_readings(spark: SparkSession, data_dir: str, *, blank: bool = False) -> DataFrame:
+    """Readings partitioned by message and staged once (``cut_lineage``), for
+    jobs that read them in several plan branches."""
+    return cut_lineage(_readings(spark, data_dir, blank=blank))
 
 
 # Decoding and typing ------------------------------------------------------------
@@ -88,7 +103,7 @@ def derive_event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message: decoded rows and rows that pass the filters (0 and 0 when
     the message gives none), the empty-batch guard of the stream."""
-    messages = feed(spark, data_dir)
+    messages = feed_by_message(spark, data_dir)
     counts = flagged_records(messages).groupBy("message_id").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count(F.when(~F.col("__sparse") & ~F.col("__nokey"), 1)).alias("rows"))
@@ -152,7 +167,7 @@ def top_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_fence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message and measure: fences and how many values each capped."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     cols = list(IQR_COLUMNS) + ["bpm"]
     fences = fence_stats(rows, BY, IQR_COLUMNS, ["bpm"], exact=True)
     keep = [f"__{p}_{c}" for c in cols for p in ("n", "lo", "hi")]
@@ -173,60 +188,60 @@ def outlier_fence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_iqr_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calories, distance and steps capped to 3 IQR beyond exact quartiles."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     return clip_iqr(rows, IQR_COLUMNS, BY, k=3.0, exact=True, null_safe=False).select(*READING_COLUMNS)
 
 
 def clip_iqr_measures_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``clip_iqr_measures`` with quartiles at 1% rank error."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     return clip_iqr(rows, IQR_COLUMNS, BY, k=3.0, exact=False, null_safe=False).select(*READING_COLUMNS)
 
 
 def clip_bpm_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate capped to 3 sample deviations around its message mean."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     return clip_sigma(rows, ["bpm"], BY, k=3.0, null_safe=False).select(*READING_COLUMNS)
 
 
 def clip_outliers_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both caps in one step, fences from the uncapped values."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     return clip_outliers(rows, IQR_COLUMNS, ["bpm"], BY, exact=True,
                          null_safe=False).select(*READING_COLUMNS)
 
 
 def impute_bmi_sentinel_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bmi sentinel replaced by one observed category per message."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     return impute_random_category(rows, "bmi", BY, replaces="sentinel", seed=DRAW_SEED,
                                   null_safe=False).select(*READING_COLUMNS)
 
 
 def impute_bmi_null_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank categories to NULL, then NULL bmi drawn from all distinct values."""
-    rows = blank_to_null(_readings(spark, data_dir)).repartition(*BY)
+    rows = blank_to_null(_staged_readings(spark, data_dir))
     return impute_random_category(rows, "bmi", BY, replaces="null", seed=DRAW_SEED,
                                   null_safe=False).select(*READING_COLUMNS)
 
 
 def impute_measure_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caps, then NULL measures filled with the capped message mean (else 0)."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     capped = clip_outliers(rows, IQR_COLUMNS, ["bpm"], BY, exact=True, null_safe=False)
     return impute_mean(capped, MEASURES, BY, null_safe=False).select(*READING_COLUMNS)
 
 
 def impute_category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL gender and age filled with the message mode (missing values vote)."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     return impute_mode(rows, ["gender", "age"], BY, fallbacks=SENTINEL_PROFILE.fallbacks,
                        count_missing=True, null_safe=False).select(*READING_COLUMNS)
 
 
 def replace_category_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentinel in gender and age replaced by the same message mode."""
-    rows = _readings(spark, data_dir).repartition(*BY)
+    rows = _staged_readings(spark, data_dir)
     return replace_sentinel(rows, ["gender", "age"], BY, fallbacks=SENTINEL_PROFILE.fallbacks,
                             token=SENTINEL, null_safe=False).select(*READING_COLUMNS)
 
@@ -237,8 +252,8 @@ def clean_feed(messages: DataFrame, *, blank: bool = False, exact: bool = True,
                seed: str = DRAW_SEED) -> DataFrame:
     """Clean every message of a feed frame on its own (batch or micro-batch)."""
     profile = BLANK_PROFILE if blank else SENTINEL_PROFILE
-    rows = readings(messages, blank_is_missing=blank, keep=["message_id"])
-    return clean_readings(rows, profile, BY, exact=exact, seed=seed, colocate=True,
+    rows = readings(messages.repartition(*BY), blank_is_missing=blank, keep=["message_id"])
+    return clean_readings(cut_lineage(rows), profile, BY, exact=exact, seed=seed,
                           null_safe=False).select(*READING_COLUMNS)
 
 
@@ -258,7 +273,7 @@ def clean_feed_by_event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     Hours are few and large, so statistics combine map-side and are broadcast
     back under adaptive execution's size check.
     """
-    rows = _readings(spark, data_dir)
+    rows = cut_lineage(readings(feed(spark, data_dir), keep=["message_id"]))
     return clean_readings(rows, SENTINEL_PROFILE, ["time"], exact=True, seed=DRAW_SEED,
                           null_safe=True).select(*READING_COLUMNS)
 
@@ -270,9 +285,9 @@ def cleaning_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     of input and output is needed.
     """
     cols = ["temperature", "calories", "distance", "bpm", "steps", "age", "gender", "bmi"]
-    rows = _readings(spark, data_dir).withColumns({f"__in_{c}": F.col(c) for c in cols})
+    rows = _staged_readings(spark, data_dir).withColumns({f"__in_{c}": F.col(c) for c in cols})
     cleaned = clean_readings(rows, SENTINEL_PROFILE, BY, exact=True, seed=DRAW_SEED,
-                             colocate=True, null_safe=False)
+                             null_safe=False)
     aggs = []
     for c in cols:
         before, after = F.col(f"__in_{c}"), F.col(c)
@@ -300,13 +315,13 @@ def dedupe_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages arriving after a later event hour in their topic partition."""
-    messages = feed(spark, data_dir)
+    messages = feed_by_message(spark, data_dir)
     return feed_audit.late_messages(messages, readings(messages, keep=["message_id"]))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message: rows received, dropped by each rule, and missing markers."""
-    messages = feed(spark, data_dir)
+    messages = feed_by_message(spark, data_dir)
     counts = feed_audit.quality_counts(flagged_records(messages))
     names = ["raw_rows", "dropped_sparse", "dropped_keys", "kept_rows", "null_time",
              "null_values", "sentinel_values", "empty_values"]
@@ -316,10 +331,10 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_subject_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subject-hours holding more than one reading."""
-    return feed_audit.duplicate_subject_hours(_readings(spark, data_dir))
+    return feed_audit.duplicate_subject_hours(readings(feed(spark, data_dir), keep=["message_id"]))
 
 
 def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour: messages, topics, readings, subjects, production span."""
-    messages = feed(spark, data_dir)
+    messages = feed_by_message(spark, data_dir)
     return feed_audit.hourly_coverage(readings(messages, keep=["message_id"]), messages)

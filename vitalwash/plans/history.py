@@ -27,6 +27,7 @@ from vitalwash.operators.timeline import (
 )
 from vitalwash.plans.readings import table_path
 from vitalwash.profiles import SENTINEL_PROFILE
+from vitalwash.session import cut_lineage
 from vitalwash.sources.connectors import kafka_sink
 from vitalwash.sources.history import HISTORY_NUMERIC, parse_csv_lines, read_csv_lines, read_history
 
@@ -179,7 +180,7 @@ def carried_by_feed(rows: DataFrame) -> DataFrame:
 def clean_history(spark: SparkSession, data_dir: str, scope: str, *, exact: bool = True) -> DataFrame:
     """Backfill cleaning of the published history with ``scope`` ('date' or
     'time') as the statistics scope."""
-    rows = drop_sparse_rows(carried_by_feed(feed_rows(history(spark, data_dir))))
+    rows = cut_lineage(drop_sparse_rows(carried_by_feed(feed_rows(history(spark, data_dir)))))
     return clean_readings(rows, SENTINEL_PROFILE, [scope], exact=exact, seed=DRAW_SEED,
                           null_safe=False).select(*CLEANED_COLUMNS)
 

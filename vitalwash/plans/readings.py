@@ -11,6 +11,7 @@ from vitalwash.operators.casting import blank_to_null, cast_columns
 from vitalwash.operators.decode import decode_messages
 from vitalwash.operators.quality import drop_sparse_rows, require_keys
 from vitalwash.operators.timeline import with_event_hour
+from vitalwash.session import spread
 from vitalwash.sources.feed import read_feed
 
 MESSAGE_KEY = ("message_id",)
@@ -22,7 +23,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "feed_messages"))
+    """The feed table, spread over the cores when its scan is under-parallel."""
+    return spread(read_feed(spark, table_path(data_dir, "feed_messages")))
+
+
+def feed_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed hash-partitioned by ``message_id``.
+
+    Decoding keeps that partitioning (explode and projections pass it
+    through), so per-message aggregates and the joins that attach them run
+    without any further exchange, and the one shuffle moves compact payloads
+    rather than decoded rows.
+    """
+    # An explicit partition count: adaptive execution would size this shuffle
+    # by bytes and merge it into a few partitions, but decoding is CPU-bound.
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     spark.sparkContext.defaultParallelism)
+    return read_feed(spark, table_path(data_dir, "feed_messages")).repartition(
+        partitions, "message_id")
 
 
 def typed_records(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:

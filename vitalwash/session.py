@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,13 +38,37 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a frame reading it back.
 
-    Uses ``checkpoint()`` when the session has a checkpoint folder, otherwise
-    writes a Parquet table under the scratch root.  Either survives the loss
-    of executors, unlike caching.
+    Jobs whose plan reads one prepared input in several branches (fences,
+    caps, means, modes) stage it here once instead of decoding and typing it
+    again in every branch.  With a checkpoint folder this is ``checkpoint()``
+    (the frame is cached while it is written, so it is computed once, and
+    the checkpoint keeps its hash partitioning for the joins that follow);
+    otherwise a Parquet table under the scratch root.  Either survives the
+    loss of executors, unlike a cache alone.
     """
     spark = df.sparkSession
     if checkpoint_root(spark) is not None:
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cached.checkpoint(eager=True)
+        finally:
+            cached.unpersist()
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin a frame whose scan gives fewer partitions than ``minimum``
+    (default: the session's default parallelism); otherwise return it as is.
+
+    A small table stored as one row group is read by one task, and a plan
+    with several branches over it reads it once per branch.  One exchange
+    here spreads the work over all cores, and Spark reuses that exchange in
+    every branch.  A large table already has many splits and passes through
+    untouched, so no shuffle is added at scale.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
