@@ -26,10 +26,21 @@ def test_feed_scan_reads_only_what_it_needs(spark, data_root):
     assert "ReadSchema: struct<message_id:bigint,value:binary>" in plan
 
 
-def test_message_scope_shuffles_rows_once(spark, data_root):
-    """Per-message cleaning hash-partitions the readings once; every aggregate
-    and join after it stays inside that partitioning."""
-    df = feed.clean_feed_batch_exact(spark, f"{data_root}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(message_id") >= 1
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+@pytest.mark.parametrize("job", [feed.clean_feed_batch_exact, feed.cleaning_change_counts,
+                                 feed.clip_outliers_combined, feed.outlier_fence_report,
+                                 feed.impute_bmi_sentinel_draw])
+def test_message_scope_shuffles_once_and_joins_nothing(spark, data_root, job):
+    """Per-message jobs hash-partition the raw messages once; decoding and
+    every window statistic after it run inside that partitioning."""
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange") == 1
+    assert "Exchange hashpartitioning(message_id" in plan
+    assert "Join" not in plan
+
+
+def test_hour_scope_uses_grouped_statistics(spark, data_root):
+    """Few large scopes: statistics are grouped aggregates joined back, never
+    a window over a whole hour."""
+    plan = _plan(feed.clean_feed_by_event_hour(spark, f"{data_root}/sf0.001"))
+    assert "Join" in plan
+    assert "Window [" not in plan

@@ -281,3 +281,21 @@ def test_scope_results_ignore_partitioning(spark):
     one = clean_readings(df.coalesce(1), SENTINEL_PROFILE, ["scope"], exact=True, seed=5)
     many = clean_readings(df.repartition(7), SENTINEL_PROFILE, ["scope"], exact=True, seed=5)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_window_and_grouped_statistics_agree(spark):
+    """Bounded scopes use window aggregates, large ones grouped aggregates
+    joined back; both give the same cleaning."""
+    rows = [{"id": "a", "bpm": float(60 + (i * 7) % 50) if i % 6 else None,
+             "calories": float((i * 37) % 300) if i % 5 else None, "steps": float((i * 13) % 400),
+             "bmi": SENTINEL if i % 5 == 0 else (None if i % 7 == 0 else f"{19 + i % 4}.0"),
+             "gender": None if i % 4 == 0 else (SENTINEL if i % 9 == 0 else "MALE"),
+             "age": "" if i % 8 == 0 else "<30"}
+            for i in range(90)]
+    df = typed_of(spark, rows).withColumn("scope", (F.col("k") % 4).cast("int"))
+    for profile in (SENTINEL_PROFILE, BLANK_PROFILE):
+        for exact in (True, False):
+            grouped = clean_readings(df, profile, ["scope"], exact=exact, seed=2)
+            windowed = clean_readings(df.repartition(3, "scope"), profile, ["scope"], exact=exact,
+                                      seed=2, bounded=True)
+            assert sorted(map(tuple, grouped.collect())) == sorted(map(tuple, windowed.collect()))

@@ -1,28 +1,31 @@
 """Statistical cleaning: outlier caps and gap fills per scope.
 
-Each operator is an aggregate per scope (``by``), attached to the rows with a
-join and applied in a single projection.  ``clean_readings`` chains them in
-the order the cleaner needs: fences from the raw values, caps, means from the
-capped values, modes and the category draw from the raw categories, fills.
-The whole chain is one Spark plan with one output action.
+Every operator states its statistics once, as aggregate expressions over a
+scope (``by``), and ``scope_stats`` attaches them to the rows in one of two
+ways:
+
+* ``bounded=True``: window aggregates partitioned by the scope.  For many
+  small scopes (one message, at most a few thousand readings) whose rows are
+  already co-located, this is a single pass with no join and no exchange.
+* otherwise: a grouped aggregate, combined map-side, joined back on the
+  scope.  For few large scopes (an hour, a day) the statistics table is tiny
+  and adaptive execution broadcasts it after measuring it; a hot scope never
+  has to fit in one task.
+
+``clean_readings`` chains the operators in the order the cleaner needs:
+fences from the raw values, caps, means from the capped values, modes and
+the category draw from the raw categories, fills.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalwash.columns import SENTINEL
-from vitalwash.operators.stats import (
-    _finish_quartiles,
-    attach,
-    category_counts,
-    mode_order,
-    quartile_columns,
-    seeded_draw,
-)
+from vitalwash.operators.stats import APPROX_ACCURACY, attach, category_counts, mode_order, seeded_draw
 from vitalwash.profiles import SENTINEL_PROFILE, Profile
 
 _SCOPE = "__scope"
@@ -40,33 +43,86 @@ def _drop_scope(df: DataFrame) -> DataFrame:
     return df.drop(_SCOPE) if _SCOPE in df.columns else df
 
 
-def fence_stats(df: DataFrame, by: Sequence[str], iqr_cols: Sequence[str] = (),
-                sigma_cols: Sequence[str] = (), *, exact: bool = False,
-                iqr_k: float = 3.0, sigma_k: float = 3.0) -> DataFrame:
-    """Per-scope fences in one aggregate.
+def scope_stats(df: DataFrame, by: Sequence[str], exprs: Mapping[str, Column], *,
+                bounded: bool = False, null_safe: bool = True,
+                small: bool = False) -> DataFrame:
+    """Add per-scope aggregates (name -> aggregate expression) to every row.
 
-    Interquartile columns: ``[q1 - k*iqr, q3 + k*iqr]``.  Sigma columns:
-    ``mean -/+ k * sample stddev``.  Output per column ``c``: ``__n_c``,
-    ``__lo_c``, ``__hi_c`` (NULL when undefined), plus ``__q1_c``/``__q3_c``
-    or ``__mean_c``/``__sd_c``.
+    ``bounded`` uses window aggregates over ``partitionBy(by)``; use it only
+    when every scope is small.  Otherwise the aggregates are grouped and
+    joined back (see ``vitalwash.operators.stats.attach``).
     """
-    aggs: list[Column] = []
-    for c in iqr_cols:
-        aggs.append(F.count(c).alias(f"__n_{c}"))
-        aggs += quartile_columns(c, exact)
-    for c in sigma_cols:
-        aggs += [F.count(c).alias(f"__n_{c}"), F.avg(c).alias(f"__mean_{c}"),
-                 F.stddev_samp(c).alias(f"__sd_{c}")]
-    stats = _finish_quartiles(df.groupBy(*by).agg(*aggs), iqr_cols, exact)
+    if bounded and by and not small:
+        w = Window.partitionBy(*by)
+        return df.withColumns({name: e.over(w) for name, e in exprs.items()})
+    stats = df.groupBy(*by).agg(*[e.alias(name) for name, e in exprs.items()])
+    return attach(df, stats, by, null_safe=null_safe, small=small)
+
+
+def _pdisc(col: str, p: float) -> Column:
+    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)")
+
+
+def fence_exprs(iqr_cols: Sequence[str], sigma_cols: Sequence[str], *, exact: bool,
+                iqr_k: float = 3.0, sigma_k: float = 3.0
+                ) -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
+    """Aggregates and the projections that turn them into fences.
+
+    Returns ``(aggregates, quartiles, fences)``: per interquartile column
+    ``c`` the quartiles ``__q1_c``/``__q3_c`` (exact: ``percentile_disc``,
+    the smallest value with at least 25%/75% of the values at or below it;
+    approximate: ``percentile_approx`` at rank error 1/100) and fences
+    ``[q1 - k*iqr, q3 + k*iqr]``; per sigma column the mean, sample deviation
+    and fences ``mean -/+ k*sd``.  Counts ``__n_c`` come along.  Fences are
+    NULL when undefined (no values; fewer than two for a deviation).
+    """
+    aggs: dict[str, Column] = {}
+    quarts: dict[str, Column] = {}
     fences: dict[str, Column] = {}
     for c in iqr_cols:
+        aggs[f"__n_{c}"] = F.count(c)
+        if exact:
+            aggs[f"__q1_{c}"] = _pdisc(c, 0.25)
+            aggs[f"__q3_{c}"] = _pdisc(c, 0.75)
+        else:
+            aggs[f"__qa_{c}"] = F.percentile_approx(F.col(c), [0.25, 0.75], APPROX_ACCURACY)
+            quarts[f"__q1_{c}"] = F.col(f"__qa_{c}")[0].cast("double")
+            quarts[f"__q3_{c}"] = F.col(f"__qa_{c}")[1].cast("double")
         q1, q3 = F.col(f"__q1_{c}"), F.col(f"__q3_{c}")
         fences[f"__lo_{c}"] = q1 - F.lit(iqr_k) * (q3 - q1)
         fences[f"__hi_{c}"] = q3 + F.lit(iqr_k) * (q3 - q1)
     for c in sigma_cols:
+        aggs[f"__n_{c}"] = F.count(c)
+        aggs[f"__mean_{c}"] = F.avg(c)
+        aggs[f"__sd_{c}"] = F.stddev_samp(c)
         m, s = F.col(f"__mean_{c}"), F.col(f"__sd_{c}")
         fences[f"__lo_{c}"] = m - F.lit(sigma_k) * s
         fences[f"__hi_{c}"] = m + F.lit(sigma_k) * s
+    return aggs, quarts, fences
+
+
+def with_fences(df: DataFrame, by: Sequence[str], iqr_cols: Sequence[str] = (),
+                sigma_cols: Sequence[str] = (), *, exact: bool = False, iqr_k: float = 3.0,
+                sigma_k: float = 3.0, bounded: bool = False, null_safe: bool = True,
+                small: bool = False) -> DataFrame:
+    """Rows with their scope's fence columns (see ``fence_exprs``)."""
+    aggs, quarts, fences = fence_exprs(iqr_cols, sigma_cols, exact=exact, iqr_k=iqr_k,
+                                       sigma_k=sigma_k)
+    out = scope_stats(df, by, aggs, bounded=bounded, null_safe=null_safe, small=small)
+    if quarts:
+        out = out.withColumns(quarts)
+    return out.withColumns(fences)
+
+
+def fence_stats(df: DataFrame, by: Sequence[str], iqr_cols: Sequence[str] = (),
+                sigma_cols: Sequence[str] = (), *, exact: bool = False,
+                iqr_k: float = 3.0, sigma_k: float = 3.0) -> DataFrame:
+    """Per-scope fences as a table, one row per scope (one aggregate)."""
+    aggs, quarts, fences = fence_exprs(iqr_cols, sigma_cols, exact=exact, iqr_k=iqr_k,
+                                       sigma_k=sigma_k)
+    stats = df.groupBy(*by).agg(*[e.alias(n) for n, e in aggs.items()])
+    if quarts:
+        stats = stats.withColumns(quarts)
     return stats.withColumns(fences)
 
 
@@ -79,122 +135,167 @@ def cap(value: Column, lo: Column, hi: Column) -> Column:
     return F.when(value > hi, hi).when(value < lo, lo).otherwise(value)
 
 
-def _apply_fences(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _capped(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: cap(F.col(c), F.col(f"__lo_{c}"), F.col(f"__hi_{c}")) for c in cols})
 
 
 def clip_outliers(df: DataFrame, iqr_cols: Sequence[str], sigma_cols: Sequence[str],
                   by: Sequence[str] = (), *, exact: bool = False, iqr_k: float = 3.0,
-                  sigma_k: float = 3.0, null_safe: bool = True) -> DataFrame:
+                  sigma_k: float = 3.0, bounded: bool = False,
+                  null_safe: bool = True) -> DataFrame:
     """Cap interquartile and sigma columns in one step, all fences computed
     from the uncapped input (one round; statistics are not recomputed)."""
+    keep = df.columns
     df, by, small = _with_scope(df, by)
-    cols = list(iqr_cols) + list(sigma_cols)
-    fences = fence_stats(df, by, iqr_cols, sigma_cols, exact=exact, iqr_k=iqr_k, sigma_k=sigma_k)
-    fences = fences.select(*by, *[f"__{p}_{c}" for c in cols for p in ("lo", "hi")])
-    out = _apply_fences(attach(df, fences, by, null_safe=null_safe, small=small), cols)
-    return _drop_scope(out.drop(*[f"__{p}_{c}" for c in cols for p in ("lo", "hi")]))
+    fenced = with_fences(df, by, iqr_cols, sigma_cols, exact=exact, iqr_k=iqr_k,
+                         sigma_k=sigma_k, bounded=bounded, null_safe=null_safe, small=small)
+    return _capped(fenced, list(iqr_cols) + list(sigma_cols)).select(*keep)
 
 
 def clip_iqr(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), *, k: float = 3.0,
-             exact: bool = False, null_safe: bool = True) -> DataFrame:
+             exact: bool = False, bounded: bool = False, null_safe: bool = True) -> DataFrame:
     """Cap ``cols`` to ``[Q1 - k*IQR, Q3 + k*IQR]`` of their scope; rows are kept."""
-    return clip_outliers(df, cols, (), by, exact=exact, iqr_k=k, null_safe=null_safe)
+    return clip_outliers(df, cols, (), by, exact=exact, iqr_k=k, bounded=bounded,
+                         null_safe=null_safe)
 
 
 def clip_sigma(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), *, k: float = 3.0,
-               null_safe: bool = True) -> DataFrame:
+               bounded: bool = False, null_safe: bool = True) -> DataFrame:
     """Cap ``cols`` to mean -/+ k sample standard deviations of their scope."""
-    return clip_outliers(df, (), cols, by, sigma_k=k, null_safe=null_safe)
+    return clip_outliers(df, (), cols, by, sigma_k=k, bounded=bounded, null_safe=null_safe)
+
+
+def _fill_exprs(cols: Sequence[str]) -> dict[str, Column]:
+    return {f"__fill_{c}": F.avg(c) for c in cols}
+
+
+def _filled(col: str, default: float) -> Column:
+    """The value, else its scope mean, else ``default`` (no value in scope)."""
+    return F.coalesce(F.col(col), F.col(f"__fill_{col}"), F.lit(float(default)))
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), *,
-                default: float = 0.0, null_safe: bool = True) -> DataFrame:
+                default: float = 0.0, bounded: bool = False,
+                null_safe: bool = True) -> DataFrame:
     """Fill NULLs with the scope mean of the column as given, or ``default``
     when the column has no value in the scope."""
+    keep = df.columns
     df, by, small = _with_scope(df, by)
-    means = df.groupBy(*by).agg(
-        *[F.coalesce(F.avg(c), F.lit(float(default))).alias(f"__fill_{c}") for c in cols])
-    out = attach(df, means, by, null_safe=null_safe, small=small)
-    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"__fill_{c}")) for c in cols})
-    return _drop_scope(out.drop(*[f"__fill_{c}" for c in cols]))
-
-
-def _category_choices(df: DataFrame, by: Sequence[str], mode_cols: Sequence[str],
-                      fallbacks: Mapping[str, str], draw_col: str | None,
-                      draw_eligible: Column | None, seed: str | int,
-                      count_missing: bool = True) -> DataFrame:
-    """Per scope: ``__mode_<c>`` (fallback applied) and ``__draw`` in one
-    aggregate over the category counts."""
+    out = scope_stats(df, by, _fill_exprs(cols), bounded=bounded, null_safe=null_safe, small=small)
+    return out.withColumns({c: _filled(c, default) for c in cols}).select(*keep)
+
+
+def _row_mode_order(col: str, count_missing: bool, missing: Sequence[str] = ("", SENTINEL)) -> Column:
+    """Per row, the ordering of its value in the scope's vote (window form of
+    ``vitalwash.operators.stats.mode_order``)."""
+    c = F.col(col)
+    order = F.struct(-F.col(f"__cnt_{col}"), c.isNull(), c)
+    if count_missing:
+        return order
+    return F.when(c.isNotNull() & ~c.isin(*missing), order)
+
+
+def _draw_key(col: str, by: Sequence[str], seed: str | int, value: Column) -> Column:
+    return F.md5(F.concat_ws(
+        "\u001f", F.lit(str(seed)), *[F.col(k).cast("string") for k in by],
+        F.coalesce(value, F.lit("\u0000null"))))
+
+
+def with_choices(df: DataFrame, by: Sequence[str], mode_cols: Sequence[str], *,
+                 fallbacks: Mapping[str, str] | None = None, count_missing: bool = True,
+                 draw_col: str | None = None, draw_replaces: str = "sentinel",
+                 token: str = SENTINEL, seed: str | int = 0, bounded: bool = False,
+                 null_safe: bool = True, small: bool = False,
+                 source: DataFrame | None = None) -> DataFrame:
+    """Rows with their scope's category choices: ``__mode_<c>`` for each mode
+    column (fallback applied when NULL wins or nothing votes) and ``__draw``.
+    With grouped statistics, ``source`` (default: ``df``) is the frame they
+    are counted on, e.g. the raw rows when ``df`` is a later stage of them.
+
+    Modes: most frequent value, ties to the present, smallest one; with
+    ``count_missing`` NULL, empty text and the sentinel vote too.  Draw: the
+    eligible distinct value with the smallest seeded MD5 (uniform over
+    values, the same on every rerun).
+    """
+    fallbacks = fallbacks or {}
+    if bounded and by and not small:
+        counts = {f"__cnt_{c}": F.count(F.lit(1)).over(Window.partitionBy(*by, c)) for c in mode_cols}
+        d = df.withColumns(counts) if counts else df
+        w = Window.partitionBy(*by)
+        exprs = {}
+        for c in mode_cols:
+            m = F.min_by(F.col(c), _row_mode_order(c, count_missing)).over(w)
+            exprs[f"__mode_{c}"] = F.coalesce(m, F.lit(fallbacks[c])) if c in fallbacks else m
+        if draw_col:
+            v = F.col(draw_col)
+            eligible = (v.isNotNull() & (v != F.lit(token))) if draw_replaces == "sentinel" else F.lit(True)
+            exprs["__draw"] = F.min_by(v, F.when(eligible, _draw_key(draw_col, by, seed, v))).over(w)
+        return d.withColumns(exprs).drop(*counts)
     cols = list(mode_cols) + ([draw_col] if draw_col and draw_col not in mode_cols else [])
-    counts = category_counts(df, cols, by)
+    counts = category_counts(source if source is not None else df, cols, by)
     order = mode_order(count_missing)
     aggs = []
     for c in mode_cols:
         m = F.min_by(F.col("value"), F.when(F.col("column_name") == c, order))
-        if c in fallbacks:
-            m = F.coalesce(m, F.lit(fallbacks[c]))
-        aggs.append(m.alias(f"__mode_{c}"))
+        aggs.append((F.coalesce(m, F.lit(fallbacks[c])) if c in fallbacks else m).alias(f"__mode_{c}"))
     if draw_col:
-        aggs.append(seeded_draw(draw_col, by, seed, draw_eligible).alias("__draw"))
-    return counts.groupBy(*by).agg(*aggs)
+        value = F.col("value")
+        eligible = (value.isNotNull() & (value != F.lit(token))) if draw_replaces == "sentinel" else F.lit(True)
+        aggs.append(seeded_draw(draw_col, by, seed, eligible).alias("__draw"))
+    choices = counts.groupBy(*by).agg(*aggs)
+    return attach(df, choices, by, null_safe=null_safe, small=small)
+
+
+def _check_draw_rule(replaces: str) -> None:
+    if replaces not in ("sentinel", "null"):
+        raise ValueError(f"draw_replaces must be 'sentinel' or 'null', not {replaces!r}")
+
+
+def _apply_draw(col: str, replaces: str, token: str) -> Column:
+    c, draw = F.col(col), F.col("__draw")
+    target = (c == F.lit(token)) if replaces == "sentinel" else c.isNull()
+    return F.when(target & draw.isNotNull(), draw).otherwise(c)
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), *,
                 fallbacks: Mapping[str, str] | None = None, count_missing: bool = True,
-                sentinel: str | None = None, null_safe: bool = True) -> DataFrame:
+                sentinel: str | None = None, bounded: bool = False,
+                null_safe: bool = True) -> DataFrame:
     """Fill NULLs (and, with ``sentinel``, that token too) with the scope's
-    most frequent value.
-
-    With ``count_missing`` NULL, empty text and the sentinel vote like any
-    value and a NULL winner becomes the column's fallback; ties go to the
-    smallest value.  Both fills share the one mode computed before either.
-    """
+    most frequent value (see ``with_choices``); both fills share the one
+    mode computed before either."""
+    keep = df.columns
     df, by, small = _with_scope(df, by)
-    choices = _category_choices(df, by, cols, fallbacks or {}, None, None, 0, count_missing)
-    out = attach(df, choices, by, null_safe=null_safe, small=small)
+    out = with_choices(df, by, cols, fallbacks=fallbacks, count_missing=count_missing,
+                       bounded=bounded, null_safe=null_safe, small=small)
     fills = {}
     for c in cols:
-        m = F.col(f"__mode_{c}")
         missing = F.col(c).isNull()
         if sentinel is not None:
             missing = missing | (F.col(c) == F.lit(sentinel))
-        fills[c] = F.when(missing, m).otherwise(F.col(c))
-    return _drop_scope(out.withColumns(fills).drop(*[f"__mode_{c}" for c in cols]))
+        fills[c] = F.when(missing, F.col(f"__mode_{c}")).otherwise(F.col(c))
+    return out.withColumns(fills).select(*keep)
 
 
 def replace_sentinel(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), *,
                      fallbacks: Mapping[str, str] | None = None, token: str = SENTINEL,
-                     count_missing: bool = True, null_safe: bool = True) -> DataFrame:
+                     count_missing: bool = True, bounded: bool = False,
+                     null_safe: bool = True) -> DataFrame:
     """Replace ``token`` in ``cols`` with the scope mode that fills their NULLs
     (NULLs themselves are left for ``impute_mode``)."""
+    keep = df.columns
     df, by, small = _with_scope(df, by)
-    choices = _category_choices(df, by, cols, fallbacks or {}, None, None, 0, count_missing)
-    out = attach(df, choices, by, null_safe=null_safe, small=small)
+    out = with_choices(df, by, cols, fallbacks=fallbacks, count_missing=count_missing,
+                       bounded=bounded, null_safe=null_safe, small=small)
     fills = {c: F.when(F.col(c) == F.lit(token), F.col(f"__mode_{c}")).otherwise(F.col(c))
              for c in cols}
-    return _drop_scope(out.withColumns(fills).drop(*[f"__mode_{c}" for c in cols]))
-
-
-def _draw_rule(replaces: str, token: str) -> tuple[Column, Column]:
-    """(which pool values are eligible, which rows get the draw)."""
-    value = F.col("value")
-    if replaces == "sentinel":
-        return value.isNotNull() & (value != F.lit(token)), None
-    if replaces == "null":
-        return F.lit(True), None
-    raise ValueError(f"draw_replaces must be 'sentinel' or 'null', not {replaces!r}")
-
-
-def _apply_draw(col: str, replaces: str, token: str) -> Column:
-    c, draw = F.col(col), F.col("__draw")
-    target = (c == F.lit(token)) if replaces == "sentinel" else c.isNull()
-    return F.when(target & draw.isNotNull(), draw).otherwise(c)
+    return out.withColumns(fills).select(*keep)
 
 
 def impute_random_category(df: DataFrame, col: str, by: Sequence[str] = (), *,
                            replaces: str = "sentinel", seed: str | int = 0,
-                           token: str = SENTINEL, null_safe: bool = True) -> DataFrame:
+                           token: str = SENTINEL, bounded: bool = False,
+                           null_safe: bool = True) -> DataFrame:
     """Replace missing ``col`` values with one value drawn per scope.
 
     ``replaces='sentinel'``: the token becomes a draw from the present
@@ -202,58 +303,52 @@ def impute_random_category(df: DataFrame, col: str, by: Sequence[str] = (), *,
     draw from every distinct value, NULL and the token included; a NULL draw
     keeps NULL.  The draw is the smallest seeded MD5, so reruns agree.
     """
+    _check_draw_rule(replaces)
+    keep = df.columns
     df, by, small = _with_scope(df, by)
-    eligible, _ = _draw_rule(replaces, token)
-    choices = _category_choices(df, by, (), {}, col, eligible, seed)
-    out = attach(df, choices, by, null_safe=null_safe, small=small)
-    return _drop_scope(out.withColumn(col, _apply_draw(col, replaces, token)).drop("__draw"))
+    out = with_choices(df, by, (), draw_col=col, draw_replaces=replaces, token=token, seed=seed,
+                       bounded=bounded, null_safe=null_safe, small=small)
+    return out.withColumn(col, _apply_draw(col, replaces, token)).select(*keep)
 
 
 def clean_readings(df: DataFrame, profile: Profile = SENTINEL_PROFILE,
                    by: Sequence[str] = (), *, exact: bool = False, seed: str | int = 0,
-                   colocate: bool = False, null_safe: bool = True) -> DataFrame:
+                   bounded: bool = False, colocate: bool = False,
+                   null_safe: bool = True) -> DataFrame:
     """Cap outliers and fill gaps of typed readings, statistics per scope.
 
-    Steps, all within one plan:
-
-    1. fences of the uncapped values (quartiles, mean and deviation);
-    2. caps;
-    3. means of the capped measures, modes of the categories and the category
-       draw, from two aggregates;
-    4. fills.
+    Steps, all within one plan: fences of the uncapped values (quartiles,
+    mean and deviation); caps; means of the capped measures, modes of the
+    categories and the category draw; fills.
 
-    ``colocate=True`` hash-partitions the rows by the scope once, so every
-    aggregate and join after it runs inside that partitioning without another
-    exchange.  It suits many small scopes (one message each).  Leave it off
-    for few large scopes (hours, days): their statistics are then combined
-    map-side and broadcast back under adaptive execution's size check.
+    ``bounded=True`` computes every statistic with window aggregates over the
+    scope: one pass over co-located rows, for many small scopes (messages).
+    ``colocate=True`` first hash-partitions the rows by the scope.  Without
+    them, statistics are grouped aggregates joined back, for few large
+    scopes (hours, days).
     """
     p = profile
+    _check_draw_rule(p.draw_replaces)
+    keep = df.columns
     df, by, small = _with_scope(df, by)
-    if colocate:
+    if colocate and not small:
         df = df.repartition(*by)
     caps = list(p.iqr_columns) + list(p.sigma_columns)
-    fence_cols = [f"__{x}_{c}" for c in caps for x in ("lo", "hi")]
-    fences = fence_stats(df, by, p.iqr_columns, p.sigma_columns, exact=exact,
-                         iqr_k=p.iqr_k, sigma_k=p.sigma_k).select(*by, *fence_cols)
-    capped = _apply_fences(attach(df, fences, by, null_safe=null_safe, small=small),
-                           caps).drop(*fence_cols)
-
-    means = capped.groupBy(*by).agg(
-        *[F.coalesce(F.avg(c), F.lit(0.0)).alias(f"__fill_{c}") for c in p.measures])
-    eligible, _ = _draw_rule(p.draw_replaces, p.sentinel)
-    choices = _category_choices(df, by, p.mode_columns, p.fallbacks, p.draw_column,
-                                eligible, seed)
-    per_scope = attach(means, choices, by, null_safe=null_safe, small=small)
-
-    out = attach(capped, per_scope, by, null_safe=null_safe, small=small)
-    fills: dict[str, Column] = {c: F.coalesce(F.col(c), F.col(f"__fill_{c}")) for c in p.measures}
+    fenced = with_fences(df, by, p.iqr_columns, p.sigma_columns, exact=exact, iqr_k=p.iqr_k,
+                         sigma_k=p.sigma_k, bounded=bounded, null_safe=null_safe, small=small)
+    capped = _capped(fenced, caps).select(*df.columns)
+
+    filled = scope_stats(capped, by, _fill_exprs(p.measures), bounded=bounded,
+                         null_safe=null_safe, small=small)
+    chosen = with_choices(filled, by, p.mode_columns, fallbacks=p.fallbacks, count_missing=True,
+                          draw_col=p.draw_column, draw_replaces=p.draw_replaces, token=p.sentinel,
+                          seed=seed, bounded=bounded, null_safe=null_safe, small=small,
+                          source=df)
+    fills: dict[str, Column] = {c: _filled(c, 0.0) for c in p.measures}
     for c in p.mode_columns:
-        m = F.col(f"__mode_{c}")
         missing = F.col(c).isNull()
         if p.sentinel_takes_mode:
             missing = missing | (F.col(c) == F.lit(p.sentinel))
-        fills[c] = F.when(missing, m).otherwise(F.col(c))
+        fills[c] = F.when(missing, F.col(f"__mode_{c}")).otherwise(F.col(c))
     fills[p.draw_column] = _apply_draw(p.draw_column, p.draw_replaces, p.sentinel)
-    helper = [f"__fill_{c}" for c in p.measures] + [f"__mode_{c}" for c in p.mode_columns] + ["__draw"]
-    return _drop_scope(out.withColumns(fills).drop(*helper))
+    return chosen.withColumns(fills).select(*keep)

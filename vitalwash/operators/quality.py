@@ -35,17 +35,22 @@ def present_count(cols: Sequence[str], numeric: Sequence[str] = ()):
     return sum(terms[1:], terms[0])
 
 
-def column_presence(df: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
+def column_presence(df: DataFrame, numeric: Sequence[str] = (),
+                    extra: dict | None = None) -> DataFrame:
     """One row per column: present (neither NULL nor NaN; empty text counts),
-    and total rows.  One aggregate over the table."""
+    and total rows.  One aggregate over the table; ``extra`` aggregates
+    (name -> column) ride along and are repeated on every row."""
     cols = df.columns
+    extra = extra or {}
     agg = df.agg(
         F.count(F.lit(1)).alias("__total"),
         *[F.count(F.when(is_present_number(c) if c in numeric else F.col(c).isNotNull(), 1))
           .alias(f"__p{i}") for i, c in enumerate(cols)],
+        *[expr.alias(name) for name, expr in extra.items()],
     )
     stack = ", ".join(f"'{c}', `__p{i}`" for i, c in enumerate(cols))
-    return agg.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, present)", "__total AS total")
+    return agg.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, present)", "__total AS total",
+                          *[f"`{name}`" for name in extra])
 
 
 def drop_sparse_columns(df: DataFrame, min_fraction: float = 0.3,

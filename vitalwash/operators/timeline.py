@@ -28,11 +28,16 @@ def normalize_date_hour(df: DataFrame, date: str = "date", hour: str = "hour") -
     })
 
 
+def valid_time(date: str = "date", hour: str = "hour"):
+    """The history event hour as an expression: a year-month-day date plus
+    the hour truncated toward zero, when that lies in 0-23; else NULL."""
+    return event_hour(strict_ymd_date(date), F.col(hour), truncate=True)
+
+
 def with_valid_time(df: DataFrame, date: str = "date", hour: str = "hour",
                     out: str = "time") -> DataFrame:
-    """Add the history event hour: a year-month-day date plus the hour
-    truncated toward zero, when that lies in 0-23; else NULL."""
-    return df.withColumn(out, event_hour(strict_ymd_date(date), F.col(hour), truncate=True))
+    """Add the history event hour (see ``valid_time``)."""
+    return df.withColumn(out, valid_time(date, hour))
 
 
 def first_valid(df: DataFrame, time: str, cols: Sequence[str]) -> DataFrame:

@@ -20,15 +20,14 @@ from vitalwash.operators.clean import (
     clip_iqr,
     clip_outliers,
     clip_sigma,
-    fence_stats,
     impute_mean,
     impute_mode,
     impute_random_category,
     replace_sentinel,
+    with_fences,
 )
 from vitalwash.operators.quality import drop_sparse_rows, require_keys
 from vitalwash.operators.stats import (
-    attach,
     category_counts,
     category_modes,
     column_means,
@@ -39,6 +38,7 @@ from vitalwash.operators.stats import (
 )
 from vitalwash.plans.readings import (
     MESSAGE_KEY,
+    by_message,
     feed,
     feed_by_message,
     flagged_records,
@@ -60,11 +60,6 @@ def _readings(spark: SparkSession, data_dir: str, *, blank: bool = False) -> Dat
     return readings(feed_by_message(spark, data_dir), blank_is_missing=blank, keep=["message_id"])
 
 
-def _staged_readings(spark: SparkSession, data_dir: str, *, blank: bool = False) -> DataFrame:
-    """Readings partitioned by message and staged once (``cut_lineage``), for
-    jobs that read them in several plan branches."""
-    return cut_lineage(_readings(spark, data_dir, blank=blank))
-
 
 # Decoding and typing ------------------------------------------------------------
 
@@ -167,11 +162,9 @@ def top_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_fence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message and measure: fences and how many values each capped."""
-    rows = _staged_readings(spark, data_dir)
+    rows = _readings(spark, data_dir)
     cols = list(IQR_COLUMNS) + ["bpm"]
-    fences = fence_stats(rows, BY, IQR_COLUMNS, ["bpm"], exact=True)
-    keep = [f"__{p}_{c}" for c in cols for p in ("n", "lo", "hi")]
-    joined = attach(rows, fences.select(*BY, *keep), BY, null_safe=False)
+    joined = with_fences(rows, BY, IQR_COLUMNS, ["bpm"], exact=True, bounded=True)
     counted = joined.groupBy(*BY).agg(
         *[F.first(f"__{p}_{c}").alias(f"__{p}_{c}") for c in cols for p in ("n", "lo", "hi")],
         *[F.count(F.when(F.col(c) < F.col(f"__lo_{c}"), 1)).alias(f"__low_{c}") for c in cols],
@@ -188,62 +181,63 @@ def outlier_fence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_iqr_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calories, distance and steps capped to 3 IQR beyond exact quartiles."""
-    rows = _staged_readings(spark, data_dir)
-    return clip_iqr(rows, IQR_COLUMNS, BY, k=3.0, exact=True, null_safe=False).select(*READING_COLUMNS)
+    rows = _readings(spark, data_dir)
+    return clip_iqr(rows, IQR_COLUMNS, BY, k=3.0, exact=True, null_safe=False, bounded=True).select(*READING_COLUMNS)
 
 
 def clip_iqr_measures_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``clip_iqr_measures`` with quartiles at 1% rank error."""
-    rows = _staged_readings(spark, data_dir)
-    return clip_iqr(rows, IQR_COLUMNS, BY, k=3.0, exact=False, null_safe=False).select(*READING_COLUMNS)
+    rows = _readings(spark, data_dir)
+    return clip_iqr(rows, IQR_COLUMNS, BY, k=3.0, exact=False, null_safe=False, bounded=True).select(*READING_COLUMNS)
 
 
 def clip_bpm_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate capped to 3 sample deviations around its message mean."""
-    rows = _staged_readings(spark, data_dir)
-    return clip_sigma(rows, ["bpm"], BY, k=3.0, null_safe=False).select(*READING_COLUMNS)
+    rows = _readings(spark, data_dir)
+    return clip_sigma(rows, ["bpm"], BY, k=3.0, null_safe=False, bounded=True).select(*READING_COLUMNS)
 
 
 def clip_outliers_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both caps in one step, fences from the uncapped values."""
-    rows = _staged_readings(spark, data_dir)
-    return clip_outliers(rows, IQR_COLUMNS, ["bpm"], BY, exact=True,
+    rows = _readings(spark, data_dir)
+    return clip_outliers(rows, IQR_COLUMNS, ["bpm"], BY, exact=True, bounded=True,
                          null_safe=False).select(*READING_COLUMNS)
 
 
 def impute_bmi_sentinel_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bmi sentinel replaced by one observed category per message."""
-    rows = _staged_readings(spark, data_dir)
+    rows = _readings(spark, data_dir)
     return impute_random_category(rows, "bmi", BY, replaces="sentinel", seed=DRAW_SEED,
-                                  null_safe=False).select(*READING_COLUMNS)
+                                  bounded=True, null_safe=False).select(*READING_COLUMNS)
 
 
 def impute_bmi_null_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank categories to NULL, then NULL bmi drawn from all distinct values."""
-    rows = blank_to_null(_staged_readings(spark, data_dir))
+    rows = blank_to_null(_readings(spark, data_dir))
     return impute_random_category(rows, "bmi", BY, replaces="null", seed=DRAW_SEED,
-                                  null_safe=False).select(*READING_COLUMNS)
+                                  bounded=True, null_safe=False).select(*READING_COLUMNS)
 
 
 def impute_measure_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caps, then NULL measures filled with the capped message mean (else 0)."""
-    rows = _staged_readings(spark, data_dir)
-    capped = clip_outliers(rows, IQR_COLUMNS, ["bpm"], BY, exact=True, null_safe=False)
-    return impute_mean(capped, MEASURES, BY, null_safe=False).select(*READING_COLUMNS)
+    rows = _readings(spark, data_dir)
+    capped = clip_outliers(rows, IQR_COLUMNS, ["bpm"], BY, exact=True, bounded=True,
+                           null_safe=False)
+    return impute_mean(capped, MEASURES, BY, null_safe=False, bounded=True).select(*READING_COLUMNS)
 
 
 def impute_category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL gender and age filled with the message mode (missing values vote)."""
-    rows = _staged_readings(spark, data_dir)
+    rows = _readings(spark, data_dir)
     return impute_mode(rows, ["gender", "age"], BY, fallbacks=SENTINEL_PROFILE.fallbacks,
-                       count_missing=True, null_safe=False).select(*READING_COLUMNS)
+                       count_missing=True, bounded=True, null_safe=False).select(*READING_COLUMNS)
 
 
 def replace_category_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentinel in gender and age replaced by the same message mode."""
-    rows = _staged_readings(spark, data_dir)
+    rows = _readings(spark, data_dir)
     return replace_sentinel(rows, ["gender", "age"], BY, fallbacks=SENTINEL_PROFILE.fallbacks,
-                            token=SENTINEL, null_safe=False).select(*READING_COLUMNS)
+                            token=SENTINEL, bounded=True, null_safe=False).select(*READING_COLUMNS)
 
 
 # Whole cleaning -----------------------------------------------------------------
@@ -252,8 +246,8 @@ def clean_feed(messages: DataFrame, *, blank: bool = False, exact: bool = True,
                seed: str = DRAW_SEED) -> DataFrame:
     """Clean every message of a feed frame on its own (batch or micro-batch)."""
     profile = BLANK_PROFILE if blank else SENTINEL_PROFILE
-    rows = readings(messages.repartition(*BY), blank_is_missing=blank, keep=["message_id"])
-    return clean_readings(cut_lineage(rows), profile, BY, exact=exact, seed=seed,
+    rows = readings(by_message(messages), blank_is_missing=blank, keep=["message_id"])
+    return clean_readings(rows, profile, BY, exact=exact, seed=seed, bounded=True,
                           null_safe=False).select(*READING_COLUMNS)
 
 
@@ -285,9 +279,9 @@ def cleaning_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     of input and output is needed.
     """
     cols = ["temperature", "calories", "distance", "bpm", "steps", "age", "gender", "bmi"]
-    rows = _staged_readings(spark, data_dir).withColumns({f"__in_{c}": F.col(c) for c in cols})
+    rows = _readings(spark, data_dir).withColumns({f"__in_{c}": F.col(c) for c in cols})
     cleaned = clean_readings(rows, SENTINEL_PROFILE, BY, exact=True, seed=DRAW_SEED,
-                             null_safe=False)
+                             bounded=True, null_safe=False)
     aggs = []
     for c in cols:
         before, after = F.col(f"__in_{c}"), F.col(c)

@@ -17,12 +17,13 @@ from vitalwash.functions.parsing import is_present_number, lenient_date, whole_n
 from vitalwash.operators.clean import clean_readings
 from vitalwash.operators.ordering import ordinal, running_max_before
 from vitalwash.operators.pack import pack_by_hour, pack_in_chunks, wire_record
-from vitalwash.operators.quality import column_presence, drop_sparse_columns, drop_sparse_rows
+from vitalwash.operators.quality import column_presence, drop_sparse_rows
 from vitalwash.operators.timeline import (
     distinct_hours,
     first_valid,
     normalize_date_hour,
     trim_leading,
+    valid_time,
     with_valid_time,
 )
 from vitalwash.plans.readings import table_path
@@ -113,13 +114,29 @@ def late_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # The hourly feed ----------------------------------------------------------------
 
 def feed_rows(rows: DataFrame, *, numeric: tuple[str, ...] = HISTORY_NUMERIC,
-              date_text: str = "date") -> DataFrame:
+              min_fraction: float = 0.3) -> DataFrame:
     """History rows ready to publish: sparse columns dropped first (a reading
     field under 30% present is an error), valid event hour, and the leading
-    hours without calories trimmed."""
-    kept = drop_sparse_columns(rows, 0.3, numeric=numeric, required=READING_FIELDS)
-    timed = with_valid_time(kept, date=date_text).filter(F.col("time").isNotNull())
-    return trim_leading(timed, "time", "calories")
+    hours without calories trimmed.
+
+    The column decision needs one small action.  The same single aggregate
+    also finds the first hour with calories (calories, date and hour are
+    required columns, so they survive the column rule or the job stops), so
+    the trim becomes a filter on a literal and the table is read once for
+    both decisions.
+    """
+    first_calories = F.min(F.when(is_present_number("calories"), valid_time()))
+    presence = column_presence(rows, numeric=numeric, extra={"__first": first_calories})
+    stats = presence.collect()
+    keep = [r["column_name"] for r in stats if r["present"] >= min_fraction * r["total"]]
+    missing = [c for c in READING_FIELDS if c not in keep]
+    if missing:
+        raise ValueError(f"required columns under {min_fraction:.0%} present: {missing}")
+    first = stats[0]["__first"] if stats else None
+    timed = with_valid_time(rows.select(*keep)).filter(F.col("time").isNotNull())
+    if first is None:
+        return timed.filter(F.lit(False))
+    return timed.filter(F.col("time") >= F.lit(first).cast("timestamp_ntz"))
 
 
 def publish_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +174,7 @@ def publish_csv_export_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_csv_lines(read_csv_lines(spark, table_path(data_dir, "history_csv_lines")),
                              keep_date_text=True)
     as_text = parsed.withColumn("date", F.col("date_text")).drop("date_text")
-    rows = feed_rows(as_text, numeric=("row_index", *MEASURES, "hour"))
+    rows = feed_rows(cut_lineage(as_text), numeric=("row_index", *MEASURES, "hour"))
     return pack_by_hour(rows, "time", ["file_name", "row_index", "line_no"], wire_record())
 
 

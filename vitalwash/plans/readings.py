@@ -24,23 +24,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table, spread over the cores when its scan is under-parallel."""
-    return spread(read_feed(spark, table_path(data_dir, "feed_messages")))
+    return spread(read_feed(spark, table_path(data_dir, "feed_messages")), key="message_id")
 
 
-def feed_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed hash-partitioned by ``message_id``.
+def by_message(messages: DataFrame) -> DataFrame:
+    """Messages hash-partitioned by ``message_id``.
 
     Decoding keeps that partitioning (explode and projections pass it
-    through), so per-message aggregates and the joins that attach them run
+    through), so per-message statistics and everything after them run
     without any further exchange, and the one shuffle moves compact payloads
-    rather than decoded rows.
+    rather than decoded rows.  The partition count is explicit: adaptive
+    execution would size this shuffle by bytes and merge it into a few
+    partitions, but decoding is CPU-bound.
     """
-    # An explicit partition count: adaptive execution would size this shuffle
-    # by bytes and merge it into a few partitions, but decoding is CPU-bound.
+    spark = messages.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                      spark.sparkContext.defaultParallelism)
-    return read_feed(spark, table_path(data_dir, "feed_messages")).repartition(
-        partitions, "message_id")
+    return messages.repartition(partitions, "message_id")
+
+
+def feed_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed hash-partitioned by ``message_id`` (see ``by_message``)."""
+    return by_message(read_feed(spark, table_path(data_dir, "feed_messages")))
 
 
 def typed_records(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:

@@ -35,12 +35,12 @@ _NUMERIC_FIELDS = ("temperature", "hour", "calories", "distance", "bpm", "steps"
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The loaded history table (spread over the cores when its scan is
     under-parallel, see ``vitalwash.session.spread``)."""
-    return spread(spark.read.parquet(path))
+    return spread(spark.read.parquet(path), key="row_index")
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw export lines as rows: line_id, file_name, line_no, line."""
-    return spread(spark.read.schema(CSV_LINES_DDL).parquet(path))
+    return spread(spark.read.schema(CSV_LINES_DDL).parquet(path), key="line_id")
 
 
 def _csv_struct(text: Column) -> Column:
