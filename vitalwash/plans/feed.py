@@ -332,3 +332,26 @@ def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour: messages, topics, readings, subjects, production span."""
     messages = feed_by_message(spark, data_dir)
     return feed_audit.hourly_coverage(readings(messages, keep=["message_id"]), messages)
+
+
+# Roll-ups ------------------------------------------------------------------------
+
+def subject_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject and reading date, over the cleaned feed: readings, distinct
+    event hours, mean and peak heart rate, mean temperature deviation, and
+    total steps, distance and calories; the daily view a dashboard reads.
+
+    A grouped aggregate on (id, date), combined map-side, so a subject that
+    reports far more often than others never gathers its rows in one task.
+    """
+    cleaned = clean_feed_batch_exact(spark, data_dir)
+    return cleaned.groupBy("id", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("time").alias("hours"),
+        F.avg("bpm").alias("mean_bpm"),
+        F.max("bpm").alias("max_bpm"),
+        F.avg("temperature").alias("mean_temperature"),
+        F.sum("steps").alias("steps"),
+        F.sum("distance").alias("distance"),
+        F.sum("calories").alias("calories"),
+    )
