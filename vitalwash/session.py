@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,23 +35,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return a frame reading it back.
+    """Materialise ``df`` once as a Parquet table in the shared scratch folder
+    and return a frame reading it back.
 
-    Jobs whose plan reads one prepared input in several branches (fences,
-    caps, means, modes) stage it here once instead of decoding and typing it
-    again in every branch.  With a checkpoint folder this is ``checkpoint()``
-    (the frame is cached while it is written, so it is computed once, and
-    the checkpoint keeps its hash partitioning for the joins that follow);
-    otherwise a Parquet table under the scratch root.  Either survives the
-    loss of executors, unlike a cache alone.
+    Large-scope jobs whose plan reads one prepared input in several branches
+    (fences, caps, means, modes) stage it here instead of parsing it again in
+    every branch.  The table lives under the folder named by
+    ``spark.checkpoint.dir`` (see ``scratch_path``): it is computed once,
+    written once, needs no executor-side cache, and, unlike a cache, survives
+    the loss of executors.  Each call writes a new folder; nothing is
+    overwritten or removed.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is not None:
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return cached.checkpoint(eager=True)
-        finally:
-            cached.unpersist()
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
