@@ -28,6 +28,7 @@ def test_headers_tokens_quotes_and_short_lines(spark):
             '0,u1,-1.5,7.0,2029-03-01,80.5,NA,60.25,134.9,<30,"FEMALE, self-reported",<19,61\r',
             "1,u2,nan,8.0,2029-3-2,N/A,12.0,null,,30-39,MALE,24.0,\r",
             "2,u3,1.0,9.0",
+            '3,u5,0.5,10.0,2029-03-01,1,2,3,4,<30,"said ""hi"", then left",<19',
             "",
         ],
         "b.csv": [
@@ -37,7 +38,8 @@ def test_headers_tokens_quotes_and_short_lines(spark):
     }
     out = {r["line_no"] if r["file_name"] == "a.csv" else 100 + r["line_no"]: r
            for r in parse_csv_lines(_lines(spark, files)).collect()}
-    assert sorted(out) == [2, 3, 4, 102]
+    assert sorted(out) == [2, 3, 4, 5, 102]
+    assert out[5]["gender"] == 'said "hi", then left' and out[5]["bmi"] == "<19"
     a = out[2]
     assert (a["row_index"], a["id"], a["temperature"], a["hour"], a["date"]) == (0, "u1", -1.5, 7.0, dt.date(2029, 3, 1))
     assert (a["distance"], a["steps"], a["gender"], a["bmi"]) == (None, 134.9, "FEMALE, self-reported", "<19")

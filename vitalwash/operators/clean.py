@@ -71,7 +71,7 @@ def fence_exprs(iqr_cols: Sequence[str], sigma_cols: Sequence[str], *, exact: bo
     Returns ``(aggregates, quartiles, fences)``: per interquartile column
     ``c`` the quartiles ``__q1_c``/``__q3_c`` (exact: ``percentile_disc``,
     the smallest value with at least 25%/75% of the values at or below it;
-    approximate: ``percentile_approx`` at rank error 1/100) and fences
+    approximate: ``percentile_approx``, within 1% rank error) and fences
     ``[q1 - k*iqr, q3 + k*iqr]``; per sigma column the mean, sample deviation
     and fences ``mean -/+ k*sd``.  Counts ``__n_c`` come along.  Fences are
     NULL when undefined (no values; fewer than two for a deviation).

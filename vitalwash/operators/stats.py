@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from vitalwash.columns import CATEGORY_COLUMNS, SENTINEL
 
-# Rank accuracy of the approximate quartiles: relative rank error 1/100.
-APPROX_ACCURACY = 100
+# Accuracy of the approximate quartiles.  The cleaner promises a rank within 1%
+# of the count from the exact quartile; Spark's 1/accuracy bound is not strict
+# for every small scope at accuracy 100, so the sketch keeps ten times more
+# detail (still a fixed-size buffer per scope).
+APPROX_ACCURACY = 1000
 
 
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str], *,

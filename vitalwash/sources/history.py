@@ -45,7 +45,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _csv_struct(text: Column) -> Column:
     schema = ", ".join(f"_c{i} string" for i in range(MAX_CSV_FIELDS))
-    return F.from_csv(text, schema, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
+    # Quotes inside a quoted field are doubled, as CSV writers produce them.
+    return F.from_csv(text, schema, {"mode": "PERMISSIVE", "nullValue": "\u0000", "escape": '"'})
 
 
 def _split_fields(df: DataFrame, text: Column, out: str, keep: Sequence[str]) -> DataFrame:
