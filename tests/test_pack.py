@@ -62,3 +62,21 @@ def test_chunks_are_bounded_and_consecutive(spark):
     for r in sorted(chunks, key=lambda r: r["chunk"]):
         ordered += [x["steps"] for x in json.loads(r["value"])]
     assert ordered == [float(i) for i in range(22, -1, -1)]
+
+
+def test_prepare_feed_trims_and_chunks(spark):
+    base = dt.datetime(2029, 3, 1)
+    rows = [(i, f"u{i}", 0.5, "2029-03-01", float(i % 3), None if i < 4 or i % 3 == 0 else 10.0, 1.0, 60.0, 5.0,
+             "<30", "MALE", "<19", None, None, None, None) for i in range(12)]
+    history = spark.createDataFrame(rows, (
+        "row_index bigint, id string, temperature double, date string, hour double, calories double, "
+        "distance double, bpm double, steps double, age string, gender string, bmi string, "
+        "resting_hr double, spo2 double, mood string, device_note string"))
+    from vitalwash.plans.history import prepare_feed
+    whole = prepare_feed(history).collect()
+    # Hour 0 never has calories and they first appear at row 4 (hour 1): hour 0 is trimmed.
+    assert sorted((r["time"], r["record_count"]) for r in whole) == [
+        (base.replace(hour=1), 4), (base.replace(hour=2), 4)]
+    chunks = prepare_feed(history, max_records=3).collect()
+    assert sorted((r["time"].hour, r["chunk"], r["record_count"]) for r in chunks) == [
+        (1, 0, 3), (1, 1, 1), (2, 0, 3), (2, 1, 1)]

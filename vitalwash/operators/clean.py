@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vitalwash.columns import SENTINEL
 from vitalwash.operators.stats import APPROX_ACCURACY, attach, category_counts, mode_order, seeded_draw
-from vitalwash.profiles import SENTINEL_PROFILE, Profile
+from vitalwash.profiles import BLANK_PROFILE, SENTINEL_PROFILE, Profile
 
 _SCOPE = "__scope"
 
@@ -352,3 +352,9 @@ def clean_readings(df: DataFrame, profile: Profile = SENTINEL_PROFILE,
         fills[c] = F.when(missing, F.col(f"__mode_{c}")).otherwise(F.col(c))
     fills[p.draw_column] = _apply_draw(p.draw_column, p.draw_replaces, p.sentinel)
     return chosen.withColumns(fills).select(*keep)
+
+
+def clean_readings_blank(df: DataFrame, by: Sequence[str] = (), **options) -> DataFrame:
+    """``clean_readings`` with the blank profile: empty text is missing, NULL
+    bmi is drawn from all values, the sentinel is kept."""
+    return clean_readings(df, BLANK_PROFILE, by, **options)

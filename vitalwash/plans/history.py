@@ -139,10 +139,27 @@ def feed_rows(rows: DataFrame, *, numeric: tuple[str, ...] = HISTORY_NUMERIC,
     return timed.filter(F.col("time") >= F.lit(first).cast("timestamp_ntz"))
 
 
+def prepare_feed(rows: DataFrame, *, order: tuple[str, ...] = (HISTORY_ORDER,),
+                 numeric: tuple[str, ...] = HISTORY_NUMERIC,
+                 max_records: int | None = None) -> DataFrame:
+    """A history frame to hourly feed messages: sparse columns dropped, valid
+    event hours, leading hours without calories trimmed, then one JSON
+    message per hour (``time, record_count, value``), readings in ``order``.
+
+    With ``max_records`` an hour is cut into consecutive messages of at most
+    that many readings (``chunk`` numbers them; ``order`` must then be one
+    unique integer column), which bounds every task at any scale.
+    """
+    kept = feed_rows(rows, numeric=numeric)
+    if max_records is None:
+        return pack_by_hour(kept, "time", list(order), wire_record())
+    (order_col,) = order
+    return pack_in_chunks(kept, "time", order_col, wire_record(), max_records=max_records)
+
+
 def publish_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly JSON messages of the history: time, record_count, value."""
-    rows = feed_rows(history(spark, data_dir))
-    return pack_by_hour(rows, "time", [HISTORY_ORDER], wire_record())
+    return prepare_feed(history(spark, data_dir))
 
 
 def publish_feed(messages: DataFrame, servers: str | None, topic: str, *, fmt: str = "kafka",
