@@ -11,7 +11,7 @@ from vitalwash.operators.casting import blank_to_null, cast_columns
 from vitalwash.operators.decode import decode_messages
 from vitalwash.operators.quality import drop_sparse_rows, require_keys
 from vitalwash.operators.timeline import with_event_hour
-from vitalwash.session import spread
+from vitalwash.session import default_parallelism, spread
 from vitalwash.sources.feed import read_feed
 
 MESSAGE_KEY = ("message_id",)
@@ -37,10 +37,7 @@ def by_message(messages: DataFrame) -> DataFrame:
     execution would size this shuffle by bytes and merge it into a few
     partitions, but decoding is CPU-bound.
     """
-    spark = messages.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                     spark.sparkContext.defaultParallelism)
-    return messages.repartition(partitions, "message_id")
+    return messages.repartition(default_parallelism(messages.sparkSession), "message_id")
 
 
 def feed_by_message(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores the session can use, for sizing CPU-bound exchanges."""
+    sc = _context(spark)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, sc.defaultParallelism) if sc is not None else shuffle
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The checkpoint folder configured for this session, if any."""
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    sc = _context(spark)
+    root = sc.getCheckpointDir() if sc is not None else None
+    return root or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -64,7 +74,10 @@ def spread(df: DataFrame, key: str | None = None, minimum: int | None = None) ->
     needs for that.  A large table already has many splits and passes
     through untouched, so no shuffle is added at scale.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    sc = _context(df.sparkSession)
+    if sc is None:
+        return df
+    target = minimum or sc.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
