@@ -11,8 +11,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [feed.clean_feed_batch_exact, feed.clean_feed_by_event_hour,
-                                 history.clean_history_hourly, history.history_row_ordinal,
+def _clean_feed(spark, data):
+    return feed.clean_feed(feed.feed(spark, data))
+
+
+def _clean_history_hourly(spark, data):
+    return history.clean_history(spark, data, "time")
+
+
+@pytest.mark.parametrize("job", [_clean_feed, feed.clean_feed_by_event_hour,
+                                 _clean_history_hourly, history.history_row_ordinal,
                                  history.late_history_rows, feed.late_feed_messages])
 def test_no_python_in_plans(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.001"))
@@ -22,11 +30,11 @@ def test_no_python_in_plans(spark, data_root, job):
 
 
 def test_feed_scan_reads_only_what_it_needs(spark, data_root):
-    plan = _plan(feed.clean_feed_batch_exact(spark, f"{data_root}/sf0.001"))
+    plan = _plan(_clean_feed(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<message_id:bigint,value:binary>" in plan
 
 
-@pytest.mark.parametrize("job", [feed.clean_feed_batch_exact, feed.cleaning_change_counts,
+@pytest.mark.parametrize("job", [_clean_feed, feed.cleaning_change_counts,
                                  feed.clip_outliers_combined, feed.outlier_fence_report,
                                  feed.impute_bmi_sentinel_draw])
 def test_message_scope_shuffles_once_and_joins_nothing(spark, data_root, job):

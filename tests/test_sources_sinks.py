@@ -76,3 +76,26 @@ def test_document_sinks_append(spark, tmp_path):
     DocumentStore("parquet", {"path": path}).append(df)
     assert spark.read.parquet(path).count() == 3
     assert console_sink(df) is None
+
+
+def test_jobs_append_runs_to_their_tables(spark, data_root, tmp_path):
+    from vitalwash.plans.feed import clean_feed_batch_exact
+
+    table = str(tmp_path / "readings")
+    first = clean_feed_batch_exact(spark, f"{data_root}/sf0.001", table=table)
+    second = clean_feed_batch_exact(spark, f"{data_root}/sf0.001", table=table)
+    assert first.count() == second.count() > 0
+    assert spark.read.parquet(table).count() == 2 * first.count()
+    assert dict(first.dtypes)["time"] == "timestamp_ntz"
+
+
+def test_history_feed_is_published_to_the_topic(spark, data_root, tmp_path):
+    from vitalwash.plans.history import publish_history_feed
+
+    topic = str(tmp_path / "topic")
+    messages = publish_history_feed(spark, f"{data_root}/sf0.001", path=topic)
+    published = spark.read.parquet(topic)
+    assert published.columns == ["topic", "value"]
+    assert published.count() == messages.count() > 0
+    assert sorted(bytes(r["value"]).decode() for r in published.collect()) == sorted(
+        r["value"] for r in messages.collect())

@@ -47,6 +47,7 @@ from vitalwash.plans.readings import (
 )
 from vitalwash.profiles import BLANK_PROFILE, SENTINEL_PROFILE
 from vitalwash.session import cut_lineage
+from vitalwash.sources.tables import append_run, default_table
 
 BY = list(MESSAGE_KEY)
 TYPED_COLUMNS = ["message_id", "record_no", *READING_FIELDS]
@@ -251,14 +252,20 @@ def clean_feed(messages: DataFrame, *, blank: bool = False, exact: bool = True,
                           null_safe=False).select(*READING_COLUMNS)
 
 
-def clean_feed_batch_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main cleaning over the whole feed in batch, exact quartiles."""
-    return clean_feed(feed(spark, data_dir), blank=False, exact=True)
+def clean_feed_batch_exact(spark: SparkSession, data_dir: str, *,
+                           table: str | None = None) -> DataFrame:
+    """The main cleaning over the whole feed in batch, exact quartiles,
+    appended to the readings ``table``; returns the rows appended."""
+    cleaned = clean_feed(feed(spark, data_dir), blank=False, exact=True)
+    return append_run(cleaned, table or default_table(spark, "readings"))
 
 
-def clean_feed_batch_blank_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blank-profile cleaning over the whole feed in batch, exact quartiles."""
-    return clean_feed(feed(spark, data_dir), blank=True, exact=True)
+def clean_feed_batch_blank_exact(spark: SparkSession, data_dir: str, *,
+                                 table: str | None = None) -> DataFrame:
+    """The blank-profile cleaning over the whole feed in batch, exact
+    quartiles, appended to the readings ``table``; returns the rows appended."""
+    cleaned = clean_feed(feed(spark, data_dir), blank=True, exact=True)
+    return append_run(cleaned, table or default_table(spark, "readings-blank"))
 
 
 def clean_feed_by_event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,9 +304,12 @@ def cleaning_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Feed health --------------------------------------------------------------------
 
-def quarantine_unparsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages giving no readings at all, with the reason."""
-    return feed_audit.quarantine(feed(spark, data_dir))
+def quarantine_unparsed_messages(spark: SparkSession, data_dir: str, *,
+                                 table: str | None = None) -> DataFrame:
+    """Messages giving no readings at all, with the reason, written to their
+    own quarantine ``table``; returns the rows written."""
+    return append_run(feed_audit.quarantine(feed(spark, data_dir)),
+                      table or default_table(spark, "quarantine"))
 
 
 def dedupe_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +354,7 @@ def subject_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A grouped aggregate on (id, date), combined map-side, so a subject that
     reports far more often than others never gathers its rows in one task.
     """
-    cleaned = clean_feed_batch_exact(spark, data_dir)
+    cleaned = clean_feed(feed(spark, data_dir), blank=False, exact=True)
     return cleaned.groupBy("id", "date").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("time").alias("hours"),

@@ -9,6 +9,8 @@ combined map-side and broadcast back under adaptive execution's size check.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,11 @@ from vitalwash.profiles import SENTINEL_PROFILE
 from vitalwash.session import cut_lineage
 from vitalwash.sources.connectors import kafka_sink
 from vitalwash.sources.history import HISTORY_NUMERIC, parse_csv_lines, read_csv_lines, read_history
+from vitalwash.sources.tables import append_run, default_table
 
 HISTORY_ORDER = "row_index"
+# Topic the hourly feed is published to.
+FEED_TOPIC = "wearables.hourly"
 CLEANED_COLUMNS = ["row_index", *READING_FIELDS, "time"]
 DRAW_SEED = "vitalwash"
 # Largest number of readings a packed chunk may carry.
@@ -157,9 +162,28 @@ def prepare_feed(rows: DataFrame, *, order: tuple[str, ...] = (HISTORY_ORDER,),
     return pack_in_chunks(kept, "time", order_col, wire_record(), max_records=max_records)
 
 
-def publish_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly JSON messages of the history: time, record_count, value."""
-    return prepare_feed(history(spark, data_dir))
+def publish_history_feed(spark: SparkSession, data_dir: str, *, servers: str | None = None,
+                         topic: str = FEED_TOPIC, fmt: str = "parquet",
+                         path: str | None = None) -> DataFrame:
+    """Hourly JSON messages of the history, published to ``topic`` in time
+    order; returns the messages (time, record_count, value).
+
+    The messages are staged once, then published: by default to a Parquet
+    stand-in of the topic under the shared scratch root; pass
+    ``fmt='kafka'`` and ``servers`` for a broker.
+    """
+    messages = cut_lineage(prepare_feed(history(spark, data_dir)))
+    _publish(spark, messages, servers, topic, fmt, path)
+    return messages
+
+
+def _publish(spark: SparkSession, messages: DataFrame, servers: str | None, topic: str,
+             fmt: str, path: str | None) -> None:
+    if fmt == "kafka":
+        publish_feed(messages, servers, topic, fmt=fmt)
+        return
+    target = path or f"{default_table(spark, 'topics/' + topic)}/run={uuid.uuid4().hex}"
+    publish_feed(messages, servers, topic, fmt=fmt, path=target)
 
 
 def publish_feed(messages: DataFrame, servers: str | None, topic: str, *, fmt: str = "kafka",
@@ -185,14 +209,20 @@ def read_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_lines(read_csv_lines(spark, table_path(data_dir, "history_csv_lines")))
 
 
-def publish_csv_export_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_csv_export_feed(spark: SparkSession, data_dir: str, *, servers: str | None = None,
+                            topic: str = FEED_TOPIC, fmt: str = "parquet",
+                            path: str | None = None) -> DataFrame:
     """CSV export lines to hourly JSON messages, readings ordered by file,
-    saved index and line."""
+    saved index and line, published to ``topic`` like
+    ``publish_history_feed``; returns the messages."""
     parsed = parse_csv_lines(read_csv_lines(spark, table_path(data_dir, "history_csv_lines")),
                              keep_date_text=True)
     as_text = parsed.withColumn("date", F.col("date_text")).drop("date_text")
     rows = feed_rows(cut_lineage(as_text), numeric=("row_index", *MEASURES, "hour"))
-    return pack_by_hour(rows, "time", ["file_name", "row_index", "line_no"], wire_record())
+    messages = cut_lineage(pack_by_hour(rows, "time", ["file_name", "row_index", "line_no"],
+                                        wire_record()))
+    _publish(spark, messages, servers, topic, fmt, path)
+    return messages
 
 
 # Backfill cleaning --------------------------------------------------------------
@@ -219,19 +249,26 @@ def clean_history(spark: SparkSession, data_dir: str, scope: str, *, exact: bool
                           null_safe=False).select(*CLEANED_COLUMNS)
 
 
-def clean_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill with each calendar day as the scope (exact quartiles)."""
-    return clean_history(spark, data_dir, "date", exact=True)
+def clean_history_daily(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Backfill with each calendar day as the scope (exact quartiles), written
+    to ``table``; returns the rows written."""
+    return append_run(clean_history(spark, data_dir, "date", exact=True),
+                      table or default_table(spark, "history-daily"))
 
 
-def clean_history_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill with each event hour as the scope (exact quartiles)."""
-    return clean_history(spark, data_dir, "time", exact=True)
+def clean_history_hourly(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Backfill with each event hour as the scope (exact quartiles), written
+    to ``table``; returns the rows written."""
+    return append_run(clean_history(spark, data_dir, "time", exact=True),
+                      table or default_table(spark, "history-hourly"))
 
 
-def clean_history_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill per event hour with quartiles at 1% rank error."""
-    return clean_history(spark, data_dir, "time", exact=False)
+def clean_history_hourly_approx(spark: SparkSession, data_dir: str, *,
+                                table: str | None = None) -> DataFrame:
+    """Backfill per event hour with quartiles within 1% rank error, written to
+    ``table``; returns the rows written."""
+    return append_run(clean_history(spark, data_dir, "time", exact=False),
+                      table or default_table(spark, "history-hourly-approx"))
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "append", fmt: str = "parquet") -> None:
