@@ -274,3 +274,29 @@ def clean_history_hourly_approx(spark: SparkSession, data_dir: str, *,
 def write_table(df: DataFrame, path: str, *, mode: str = "append", fmt: str = "parquet") -> None:
     """Write a job's result to a table folder (append by default)."""
     df.write.format(fmt).mode(mode).save(path)
+
+
+def feed_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event hours the history and the feed disagree on: hours the history
+    holds (valid time, after the leading trim, as the publisher would send
+    them) that no feed reading carries, and feed hours absent from the
+    history.  One row per such hour: time, history_readings,
+    feed_readings (0 on the missing side) and missing_from ('feed' or
+    'history').
+
+    Both sides are first reduced to one row per hour, so the full outer join
+    runs over hour tables whose size depends on the time span, not the rows.
+    """
+    from vitalwash.plans.readings import feed, readings
+
+    sent = trim_leading(_timed(spark, data_dir), "time", "calories").groupBy("time").agg(
+        F.count(F.lit(1)).alias("history_readings"))
+    got = (readings(feed(spark, data_dir), keep=["message_id"]).filter(F.col("time").isNotNull())
+           .groupBy("time").agg(F.count(F.lit(1)).alias("feed_readings")))
+    both = sent.join(got, "time", "full_outer")
+    return (both.filter(F.col("history_readings").isNull() | F.col("feed_readings").isNull())
+            .select("time",
+                    F.coalesce("history_readings", F.lit(0)).alias("history_readings"),
+                    F.coalesce("feed_readings", F.lit(0)).alias("feed_readings"),
+                    F.when(F.col("feed_readings").isNull(), "feed").otherwise("history")
+                    .alias("missing_from")))

@@ -8,7 +8,7 @@ window functions here.
 from __future__ import annotations
 
 from vitalwash.columns import READING_FIELDS
-from vitalwash.plans.feed_sql import _clean
+from vitalwash.plans.feed_sql import READINGS_CTE, _clean
 
 _YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 _PRESENT = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in READING_FIELDS)
@@ -98,6 +98,15 @@ _FEED_READINGS_CTE = TIMED_CTE + f"""
 CLEAN_HISTORY_DAILY_SQL = _clean("date", rows_cte=_FEED_READINGS_CTE, keys="row_index")
 CLEAN_HISTORY_HOURLY_SQL = _clean("time", rows_cte=_FEED_READINGS_CTE, keys="row_index")
 
+FEED_HISTORY_GAPS_SQL = READINGS_CTE + TIMED_CTE.replace("WITH v AS", ", v AS", 1) + """
+, sent AS (SELECT time, count(*) AS history_readings FROM trimmed GROUP BY time)
+, got AS (SELECT time, count(*) AS feed_readings FROM readings WHERE time IS NOT NULL GROUP BY time)
+SELECT COALESCE(s.time, g.time) AS time, COALESCE(s.history_readings, 0) AS history_readings,
+  COALESCE(g.feed_readings, 0) AS feed_readings,
+  CASE WHEN g.time IS NULL THEN 'feed' ELSE 'history' END AS missing_from
+FROM sent s FULL OUTER JOIN got g ON s.time = g.time
+WHERE s.time IS NULL OR g.time IS NULL"""
+
 REFERENCE_SQL = {
     "select_reading_columns": SELECT_READING_COLUMNS_SQL,
     "normalize_history_date_hour": NORMALIZE_HISTORY_DATE_HOUR_SQL,
@@ -110,4 +119,5 @@ REFERENCE_SQL = {
     "history_column_completeness": HISTORY_COLUMN_COMPLETENESS_SQL,
     "clean_history_daily": CLEAN_HISTORY_DAILY_SQL,
     "clean_history_hourly": CLEAN_HISTORY_HOURLY_SQL,
+    "feed_history_gaps": FEED_HISTORY_GAPS_SQL,
 }
