@@ -14,7 +14,16 @@ SELECT run_id, epoch_id, count(DISTINCT written_at) AS attempts, count(*) AS doc
 FROM (SELECT *, max(written_at) OVER (PARTITION BY run_id, epoch_id) AS latest FROM sink_documents)
 GROUP BY run_id, epoch_id"""
 
+STREAM_RESTART_REPLAYS_SQL = """
+SELECT d.run_id, d.epoch_id, d.doc_id, d.written_at, d.id, d.temperature, d.date, d.hour, d.calories,
+  d.distance, d.bpm, d.steps, d.age, d.gender, d.bmi, d.time, m.latest AS latest_written
+FROM sink_documents d JOIN (
+  SELECT run_id, epoch_id, max(written_at) AS latest FROM sink_documents GROUP BY run_id, epoch_id) m
+ON d.run_id = m.run_id AND d.epoch_id = m.epoch_id
+WHERE d.written_at < m.latest"""
+
 REFERENCE_SQL = {
     "compact_sink_replayed_epochs": COMPACT_SINK_REPLAYED_EPOCHS_SQL,
     "sink_epoch_audit": SINK_EPOCH_AUDIT_SQL,
+    "stream_restart_replays": STREAM_RESTART_REPLAYS_SQL,
 }
