@@ -1,10 +1,11 @@
 """Per-scope statistics of readings.
 
 A *scope* (``by``) is the set of rows whose values are pooled: one message,
-one event hour, one day or one micro-batch.  Statistics are ordinary Spark
-aggregates grouped by the scope columns, so they are computed partially on
-the map side and merged after the shuffle; they are attached back to the rows
-with a join, never collected to the driver.
+one event hour, one day or one micro-batch.  The tables here are ordinary
+Spark aggregates grouped by the scope columns, computed partially on the map
+side and merged after the shuffle; ``attach`` joins them back to the rows.
+They are never collected to the driver.  (``vitalwash.operators.clean``
+computes the same statistics as window aggregates for small scopes.)
 """
 
 from __future__ import annotations

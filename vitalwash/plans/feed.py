@@ -3,8 +3,9 @@ feed health reports.
 
 Every message is its own statistics scope unless a job says otherwise, as
 when one message arrives per trigger of the stream.  Messages are small and
-many, so the per-message jobs hash-partition the readings by ``message_id``
-once and run every aggregate and join inside that partitioning.
+many, so the per-message jobs hash-partition the raw messages by
+``message_id`` once, before decoding, and compute every statistic with window
+aggregates inside that partitioning: one exchange, no join.
 """
 
 from __future__ import annotations
