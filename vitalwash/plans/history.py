@@ -141,7 +141,9 @@ def feed_rows(rows: DataFrame, *, numeric: tuple[str, ...] = HISTORY_NUMERIC,
     timed = with_valid_time(rows.select(*keep)).filter(F.col("time").isNotNull())
     if first is None:
         return timed.filter(F.lit(False))
-    return timed.filter(F.col("time") >= F.lit(first).cast("timestamp_ntz"))
+    # The cutoff goes back as ISO text: a datetime literal would be read in
+    # the Python process's time zone, while ``time`` has none.
+    return timed.filter(F.col("time") >= F.lit(first.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def prepare_feed(rows: DataFrame, *, order: tuple[str, ...] = (HISTORY_ORDER,),
