@@ -52,3 +52,15 @@ def test_hour_scope_uses_grouped_statistics(spark, data_root):
     plan = _plan(feed.clean_feed_by_event_hour(spark, f"{data_root}/sf0.001"))
     assert "Join" in plan
     assert "Window [" not in plan
+
+
+def test_hour_scope_statistics_are_broadcast_after_measuring(spark, data_root):
+    """The statistics tables of large scopes are one row per scope; adaptive
+    execution measures them at run time and broadcasts them (a sort-merge
+    join remains the plan beyond its size threshold)."""
+    df = feed.clean_feed_by_event_hour(spark, f"{data_root}/sf0.001")
+    assert df.count() > 0
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final
