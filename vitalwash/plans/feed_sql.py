@@ -19,11 +19,22 @@ _INF = r"^\s*[+-]?(?i:inf|infinity)\s*$"
 _DATE = r"(?s)^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[T ].*)?$"
 
 
+_SMALL = r"^(-?)0\.(0*)([1-9])([0-9]*)$"
+
+
 def _text_field(f: str) -> str:
-    """A JSON field as text: a bare NaN becomes the quoted sentinel."""
+    """A JSON field as text: a bare NaN becomes the quoted sentinel, and a
+    number below 0.001 is printed the way the JVM prints doubles
+    (``4.88E-4``), as the jobs return it."""
     path = f"'$.\"{f}\"'"
-    return (f"CASE WHEN json_type(e, {path}) = 'DOUBLE' AND lower(json_extract_string(e, {path})) "
-            f"LIKE '%nan%' THEN '\"NaN\"' ELSE json_extract_string(e, {path}) END AS {f}")
+    x = f"json_extract_string(e, {path})"
+    small = (f"regexp_extract({x}, '{_SMALL}', 1) || regexp_extract({x}, '{_SMALL}', 3) || '.' || "
+             f"COALESCE(NULLIF(regexp_extract({x}, '{_SMALL}', 4), ''), '0') || 'E-' || "
+             f"CAST(length(regexp_extract({x}, '{_SMALL}', 2)) + 1 AS VARCHAR)")
+    return (f"CASE WHEN json_type(e, {path}) = 'DOUBLE' AND lower({x}) LIKE '%nan%' THEN '\"NaN\"' "
+            f"WHEN json_type(e, {path}) = 'DOUBLE' AND regexp_matches({x}, '^-?0\\.000') "
+            f"AND regexp_matches({x}, '{_SMALL}') THEN {small} "
+            f"ELSE {x} END AS {f}")
 
 
 def _dbl(x: str) -> str:
