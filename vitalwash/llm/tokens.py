@@ -44,9 +44,13 @@ class TextEncoder:
         words = [p for p in parts if p[0] > " " or p[0] == " " and p[1:2] > " "]
         for p in set(parts).difference(words):
             self.known[p] = self._whole(p)
-        for i in range(0, len(words), 5000):
-            some = words[i:i + 5000]
-            found = self.tokenizer.encode("\n".join(some) + "\n", add_special_tokens=False)
+        for i in range(0, len(words), 500):
+            some = words[i:i + 500]
+            joined = "\n".join(some) + "\n"
+            if self.offsets:
+                found = self.tokenizer.encode(joined, add_special_tokens=False)
+            else:
+                found = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
             ids = np.array(found.ids, "<u4")
             end = np.flatnonzero(ids == self.line)
             start = np.concatenate(([0], end[:-1] + 1))
