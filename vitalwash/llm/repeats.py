@@ -12,8 +12,8 @@ document with a smaller id.  Finding such runs takes four steps:
 4. Where the ranges of an anchor differ, a suffix array over them finds the
    equal windows.
 
-Texts are shuffled once, by document, and serve steps 1, 3 and the removal.
-Hot passages and copies reach a task once per sending task, not once per
+The lists of ranges and of spans are written between steps, and the shuffle
+files behind them dropped.  Hot passages and copies reach a task once per sending task, not once per
 document.
 """
 
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalwash.llm.staging import staged
 from vitalwash.llm.suffixes import WINDOW, rising, same_as_before, sorted_suffixes
 
 ANCHOR = 16
@@ -290,20 +291,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bytes stay whole.  Rows with equal keys do not touch each other; a NULL key
     is larger than all others.  Keys are whole numbers.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raw = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
-    texts = (docs.withColumns({"__doc": F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)), "__text": raw}).drop(text)
-             .withColumn("__sum", F.xxhash64("__text")).repartition(parts, "__doc", "__sum"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    body = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
+    texts = (docs.withColumns({"__doc": F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)), "__text": body}).drop(text)
+             .withColumn("__sum", F.xxhash64("__text")))
+    bare = texts.select("__doc", "__sum", "__text")
     pairs = "__doc long, __sum long"
     binary = lambda kind: ", ".join(f"{n} binary" for n in kind)
-    ranges = (texts.mapInArrow(_find_ranges(8 * parts), f"bucket int, {binary(RANGES)}, known boolean")
-              .repartition("bucket").mapInArrow(_keep_shared, f"{pairs}, ranges array<long>")
-              .groupBy("__doc", "__sum").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
-    spans = (texts.join(ranges, ["__doc", "__sum"])
-             .mapInArrow(_cut_pieces(8 * parts), f"bucket int, {binary(PIECES)}, text binary")
-             .repartition("bucket").mapInArrow(_compare_pieces, f"{pairs}, spans array<long>")
-             .groupBy("__doc", "__sum").agg(F.flatten(F.collect_list("spans")).alias("__spans")))
+    ranges = staged(bare.mapInArrow(_find_ranges(4 * parts), f"bucket int, {binary(RANGES)}, known boolean")
+                    .repartition("bucket").mapInArrow(_keep_shared, f"{pairs}, ranges array<long>")
+                    .groupBy("__doc", "__sum").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+    spans = staged(bare.join(ranges, ["__doc", "__sum"])
+                   .mapInArrow(_cut_pieces(4 * parts), f"bucket int, {binary(PIECES)}, text binary")
+                   .repartition("bucket").mapInArrow(_compare_pieces, f"{pairs}, spans array<long>")
+                   .groupBy("__doc", "__sum").agg(F.flatten(F.collect_list("spans")).alias("__spans")))
     joined = texts.join(spans, ["__doc", "__sum"], "left")
     others = [c for c in docs.columns if c not in (text, "kept", "n_bytes", "n_removed", "n_spans")]
 
