@@ -31,12 +31,13 @@ from vitalwash.llm.suffixes import WINDOW, rising, same_as_before, sorted_suffix
 
 ANCHOR = 16
 #: Bytes of text after which a task sorts and passes on what it has.
-PART = 32 << 20
+PART = 16 << 20
 #: Bytes of ranges sorted at once, unless one anchor has more.
 SORTED = 2 << 20
 NO_ID = (1 << 63) - 1
 RANGES = {"h": "<u8", "doc": "<i8", "sum": "<i8", "at": "<u4", "n": "u1"}
-PIECES = {"h": "<u4", "doc": "<i8", "sum": "<i8", "at": "<u4", "n": "u1", "size": "<u4"}
+PIECES = {"h": "<u4", "doc": "<i8", "sum": "<i8", "at": "<u4", "n": "<u4", "size": "<u4"}
+CODES = {"doc": "<i8", "sum": "<i8", "code": "<i8"}
 
 
 def anchor_ranges(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,30 +134,48 @@ def _find_ranges(buckets: int):
     return run
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 2: ranges whose anchor several documents have, as one list per
-    document.  A range is one number: position, 24 bits of the hash, length."""
-    held = []
-    def lists(x: dict[str, np.ndarray]) -> pa.RecordBatch:
-        order = np.lexsort((x["sum"], x["doc"]))
-        doc, total = x["doc"][order], x["sum"][order]
-        code = (x["at"].astype(np.int64) << 30 | (x["h"] >> np.uint64(40)).astype(np.int64) << 6 | x["n"])[order]
-        start = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (total[1:] != total[:-1]))))
-        ranges = pa.ListArray.from_arrays(pa.array(np.append(start, len(doc)).astype(np.int32)), pa.array(code))
-        return pa.RecordBatch.from_arrays([pa.array(doc[start]), pa.array(total[start]), ranges], names=["__doc", "__sum", "ranges"])
+def _by_document(doc: np.ndarray, total: np.ndarray, code: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Numbers about documents, on their way to be gathered by document."""
+    order = np.lexsort((total, doc))
+    x = {"doc": doc[order], "sum": total[order], "code": code[order]}
+    return _by_bucket(x, (x["sum"].view(np.uint64) ^ x["doc"].view(np.uint64)) % np.uint64(buckets), CODES)
 
-    for batch in batches:
-        flags = batch.column("known").to_pylist()
-        if any(flags):
-            yield lists(_columns(batch, RANGES, [i for i, f in enumerate(flags) if f]))
-        if not all(flags):
-            held.append(_columns(batch, RANGES, [i for i, f in enumerate(flags) if not f]))
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with its list of numbers."""
+    held = [_columns(batch, CODES, list(range(len(batch)))) for batch in batches if len(batch)]
     if held:
         x = _joined(held)
-        order, start, several = _shared(x["h"], x["doc"])
-        chosen = order[np.repeat(several, np.diff(np.append(start, len(order))))]
-        if len(chosen):
-            yield lists({n: c[chosen] for n, c in x.items()})
+        order = np.lexsort((x["code"], x["sum"], x["doc"]))
+        doc, total, code = (x[n][order] for n in CODES)
+        start = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (total[1:] != total[:-1]))))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(start, len(doc)).astype(np.int32)), pa.array(code))
+        yield pa.RecordBatch.from_arrays([pa.array(doc[start]), pa.array(total[start]), lists], names=["__doc", "__sum", "codes"])
+
+
+def _keep_shared(buckets: int):
+    """Step 2: ranges whose anchor several documents have.  A range is one
+    number: position, 24 bits of the hash, length."""
+    def send(x: dict[str, np.ndarray]) -> pa.RecordBatch:
+        code = x["at"].astype(np.int64) << 30 | (x["h"] >> np.uint64(40)).astype(np.int64) << 6 | x["n"]
+        return _by_document(x["doc"], x["sum"], code, buckets)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held = [], []
+        for batch in batches:
+            flags = batch.column("known").to_pylist()
+            for to, wanted in ((known, True), (held, False)):
+                if wanted in flags:
+                    to.append(_columns(batch, RANGES, [i for i, f in enumerate(flags) if f == wanted]))
+        if known:
+            yield send(_joined(known))
+        if held:
+            x = _joined(held)
+            order, start, several = _shared(x["h"], x["doc"])
+            chosen = order[np.repeat(several, np.diff(np.append(start, len(order))))]
+            if len(chosen):
+                yield send({n: c[chosen] for n, c in x.items()})
+    return run
 
 
 def _cut_pieces(buckets: int):
@@ -172,7 +191,7 @@ def _cut_pieces(buckets: int):
             return _by_bucket(x, x["h"] % np.uint32(buckets), PIECES, text=lambda rows: b"".join([texts[i] for i in rows]))
 
         for batch in batches:
-            for doc, total, text, ranges in zip(*(batch.column(c) for c in ("__doc", "__sum", "__text", "ranges"))):
+            for doc, total, text, ranges in zip(*(batch.column(c) for c in ("__doc", "__sum", "__text", "codes"))):
                 doc, total, text = doc.as_py(), total.as_py(), text.as_py()
                 codes = np.unique(np.asarray(ranges.values))
                 padded = text + bytes(2 * WINDOW)
@@ -185,16 +204,19 @@ def _cut_pieces(buckets: int):
                     first = least.get(piece)
                     if first is None or doc < first:
                         least[piece] = doc
-                        seen += len(piece)
+                        seen += len(piece) + 150
                     elif first < doc:
                         piece = b""
+                        if texts and not texts[-1] and held[-1][1:3] == (doc, total) and held[-1][3] + held[-1][4] == a:
+                            held[-1] = (*held[-1][:4], held[-1][4] + count, 0)
+                            continue
                     held.append((k, doc, total, a, count, len(piece)))
                     texts.append(piece)
-                    size += len(piece) + 40
-                if size > PART // 2:
+                    size += len(piece) + 200
+                if size > 2 * PART:
                     yield send()
                     held, texts, size = [], [], 0
-                if seen > PART:
+                if seen > 4 * PART:
                     least, seen = {}, 0
         if held:
             yield send()
@@ -220,8 +242,12 @@ def repeated_windows(pieces: list[bytes], counts: np.ndarray, docs: np.ndarray)
     return [found[b:b + c] for b, c in zip(base.tolist(), counts.tolist())]
 
 
-def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 4: spans to remove, as lists per document of start and end in one number."""
+def _compare_pieces(buckets: int):
+    """Step 4: spans to remove, each with start and end in one number."""
+    return lambda batches: _spans(batches, buckets)
+
+
+def _spans(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     held, texts = [], []
     for batch in batches:
         x = _columns(batch, PIECES, list(range(len(batch))))
@@ -263,12 +289,7 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         compare()
     if out:
         i, a, b = np.array(out, np.int64).T
-        back = np.lexsort((a, total[i], doc[i]))
-        i, a, b = i[back], a[back], b[back]
-        d, t = doc[i], total[i]
-        start = np.flatnonzero(np.concatenate(([True], (d[1:] != d[:-1]) | (t[1:] != t[:-1]))))
-        spans = pa.ListArray.from_arrays(pa.array(np.append(start, len(d)).astype(np.int32)), pa.array(a << 32 | b))
-        yield pa.RecordBatch.from_arrays([pa.array(d[start]), pa.array(t[start]), spans], names=["__doc", "__sum", "spans"])
+        yield _by_document(doc[i], total[i], a << 32 | b, buckets)
 
 
 def merged_spans(codes: np.ndarray) -> list[tuple[int, int]]:
@@ -298,13 +319,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bare = texts.select("__doc", "__sum", "__text")
     pairs = "__doc long, __sum long"
     binary = lambda kind: ", ".join(f"{n} binary" for n in kind)
-    ranges = staged(bare.mapInArrow(_find_ranges(4 * parts), f"bucket int, {binary(RANGES)}, known boolean")
-                    .repartition("bucket").mapInArrow(_keep_shared, f"{pairs}, ranges array<long>")
-                    .groupBy("__doc", "__sum").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+    found, codes, buckets = f"bucket int, {binary(CODES)}", f"{pairs}, codes array<long>", 4 * parts
+    ranges = staged(bare.mapInArrow(_find_ranges(buckets), f"bucket int, {binary(RANGES)}, known boolean")
+                    .repartition("bucket").mapInArrow(_keep_shared(buckets), found)
+                    .repartition("bucket").mapInArrow(_gather, codes))
     spans = staged(bare.join(ranges, ["__doc", "__sum"])
-                   .mapInArrow(_cut_pieces(4 * parts), f"bucket int, {binary(PIECES)}, text binary")
-                   .repartition("bucket").mapInArrow(_compare_pieces, f"{pairs}, spans array<long>")
-                   .groupBy("__doc", "__sum").agg(F.flatten(F.collect_list("spans")).alias("__spans")))
+                   .mapInArrow(_cut_pieces(buckets), f"bucket int, {binary(PIECES)}, text binary")
+                   .repartition("bucket").mapInArrow(_compare_pieces(buckets), found)
+                   .repartition("bucket").mapInArrow(_gather, codes)).withColumnRenamed("codes", "__spans")
     joined = texts.join(spans, ["__doc", "__sum"], "left")
     others = [c for c in docs.columns if c not in (text, "kept", "n_bytes", "n_removed", "n_spans")]
 
