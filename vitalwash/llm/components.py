@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalwash.session import cut_lineage
+from vitalwash.llm.staging import staged
 
 
 def _mark(links: DataFrame) -> tuple:
@@ -34,7 +34,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
-    pairs = cut_lineage(pairs)
+    pairs = staged(pairs)
     before = _mark(pairs)
     if not before[0]:
         return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -42,11 +42,11 @@ def component_roots(links: DataFrame) -> DataFrame:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (both.join(_minima(both), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        large = cut_lineage(large)
+        large = staged(large, instead_of=(pairs,))
         small = large.join(_minima(large), "a")
-        pairs = cut_lineage(
+        pairs = staged(
             small.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
-            .unionByName(small.select("a", F.col("low").alias("b"))).distinct())
+            .unionByName(small.select("a", F.col("low").alias("b"))).distinct(), instead_of=(large,))
         now = _mark(pairs)
         if now == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))

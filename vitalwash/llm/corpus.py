@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalwash.llm.packing import pack_pieces, token_pieces
 from vitalwash.llm.pii import personal_data, redact
-from vitalwash.llm.quality import judge, text_signals
+from vitalwash.llm.quality import judge, learned_cutoffs, text_signals
 from vitalwash.llm.repeats import remove_repeats
 from vitalwash.llm.simhash import simhash_groups
 from vitalwash.llm.staging import staged
@@ -28,16 +28,18 @@ def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    signals = staged(text_signals(docs))
-    verdict = judge(signals, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return verdict.where("kept").select(*(f"`{c}`" for c in docs.columns))
+    rows = docs.withColumn("__key", F.struct("doc_id", "lang", F.xxhash64("text").alias("text")))
+    signals = staged(text_signals(rows.select("__key", "doc_id", "lang", "text")).drop("text"))
+    cutoffs = learned_cutoffs(signals, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    kept = judge(signals, cutoffs).where("kept").select("__key")
+    return rows.join(kept, "__key", "left_semi").drop("__key")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group, in the order of the input."""
-    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()))
-    first = simhash_groups(rows, "__row").where("__row = component_id").select("__row")
-    return rows.join(first, "__row", "left_semi").drop("__row")
+    """Keep the document with the smallest id of each SimHash group, once."""
+    rows = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    first = simhash_groups(rows, "__key").where("__key = component_id").select("__key").distinct()
+    return rows.join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwash.llm.components import component_roots
-from vitalwash.session import cut_lineage
+from vitalwash.llm.staging import staged
 
 #: Vectors that one block holds on average, and rows compared at once.
 BLOCK = 8192
@@ -138,7 +138,7 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         AND exists(`{vector}`, x -> x <> 0)""")
     one = rows.select(F.col(key).alias("id"), F.when(F.coalesce(usable, F.lit(False)), F.col(vector)).alias("vec"))
     one = one.withColumn("node", F.when(F.col("vec").isNotNull(), F.xxhash64("vec")))
-    distinct = cut_lineage(one.where("vec is not null").groupBy("node").agg(
+    distinct = staged(one.where("vec is not null").groupBy("node").agg(
         F.first("vec").alias("vec"), F.count("*").alias("copies"), F.min("id").alias("first")))
     total, width = distinct.agg(F.count("*"), F.max(F.size("vec"))).first()
     alone = one.where("vec is null").select(
@@ -161,12 +161,12 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     sent = distinct.select("node", "copies", "vec").mapInArrow(
         _pairs_of_blocks(centres, blocks, width, threshold),
         "pair long, is_low boolean, node long, copies long, " + f"vec {distinct.schema['vec'].dataType.simpleString()}")
-    found = cut_lineage(sent.groupBy("pair").applyInArrow(
+    found = staged(sent.groupBy("pair").applyInArrow(
         _compare(int(blocks.sum()), width, threshold), "node long, other long, links long"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = component_roots(found.where("node <> other").select("node", "other"))
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    labels = cut_lineage(distinct.select("node", "first", "copies").join(linked, "node", "left")
+    labels = staged(distinct.select("node", "first", "copies").join(linked, "node", "left")
                          .withColumn("root", F.coalesce("root", "node")))
     lowest = labels.groupBy("root").agg(F.min("first").alias("component_id"))
     per_node = labels.join(lowest, "root").join(counts, "node", "left").select(

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalwash.llm.staging import staged
 from vitalwash.llm.tokens import text_encoder, tokenizer_file
-from vitalwash.session import cut_lineage
 
 #: Pieces that one task packs on average.
 PIECES = 100_000
@@ -92,7 +92,7 @@ def pack_pieces(pieces: DataFrame, *, length: int = 2048, per_task: int = PIECES
     longest first; the more pieces share a task, the fewer gaps stay open.
     Sequence numbers are unique, not consecutive.  Other columns pass through.
     """
-    pieces = cut_lineage(pieces)
+    pieces = staged(pieces)
     tasks = max(1, -(-pieces.where(F.col("length") < length).count() // per_task))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

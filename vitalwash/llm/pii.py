@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwash.session import cut_lineage
+from vitalwash.llm.staging import staged
 
 #: Kinds in the order in which equal starts are listed.  The lookbehinds and
 #: possessive quantifiers keep the time linear and change no match.
@@ -86,11 +86,11 @@ def confident_labels(values: DataFrame, *, rounds: int = 3, confidence: float =
     distinct values and, smoothed by one untrusted value, a share of trusted
     ones of at least ``confidence``.  Returns ``label, score``.
     """
-    graph = cut_lineage(values.groupBy("label", "value").agg(F.count("*").alias("n"))
+    graph = staged(values.groupBy("label", "value").agg(F.count("*").alias("n"))
                         .withColumn("seed", F.col("value").rlike(CREDENTIAL)))
     trusted = graph.withColumn("trust", F.col("seed"))
     for step in range(rounds):
-        labels = cut_lineage(trusted.groupBy("label").agg(
+        labels = staged(trusted.groupBy("label").agg(
             (F.sum(F.col("trust").cast("int")) / (F.count("*") + 1)).alias("score"), F.count("*").alias("values"))
             .where((F.col("score") >= confidence) & (F.col("values") >= support)).select("label", "score"))
         if step < rounds - 1:
@@ -113,7 +113,7 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def with_learned(found: DataFrame) -> DataFrame:
     """Turn ``labelled`` values into ``spans`` by the labels learned from all of them."""
-    found = cut_lineage(found.withColumn("__row", F.monotonically_increasing_id()))
+    found = staged(found.withColumn("__row", F.monotonically_increasing_id()))
     values = found.select("__row", F.inline("labelled"))
     labels = confident_labels(values.select("label", "value"))
     learned = values.join(labels, "label", "left_semi").groupBy("__row").agg(F.collect_list(

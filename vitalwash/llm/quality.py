@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwash.session import cut_lineage
+from vitalwash.llm.staging import staged
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -35,20 +35,22 @@ RULES = {
 STEPS = 50
 
 
-def _repeat_words(words: str) -> tuple[Column, Column]:
-    """Columns for the two steps of counting words in repeated 3-word windows:
-    the windows' hashes with their positions in hash order, and the count."""
-    windows = F.expr(f"""
-        CASE WHEN size({words}) >= 3 THEN sort_array(transform(sequence(0, size({words}) - 3),
-             i -> struct(xxhash64({words}[i], {words}[i + 1], {words}[i + 2]) AS h, i AS i))) END""")
-    count = F.expr("""
-        coalesce(aggregate(
-            sort_array(transform(
-                filter(windows, (x, k) -> x.h = get(windows, k - 1).h OR x.h = get(windows, k + 1).h), x -> x.i)),
-            struct(-3 AS last, 0L AS n),
-            (s, i) -> struct(i AS last, s.n + least(3, i - s.last) AS n),
-            s -> s.n), 0L)""")
-    return windows, count
+def _repeat_words(words: str) -> Column:
+    """Words in 3-word windows that occur at least twice.
+
+    ``transform(array(x), y -> ...)[0]`` gives ``x`` a name inside one
+    expression, so that no optimizer rule can move it into an inner loop.
+    """
+    return F.expr(f"""
+        transform(array({words}), w -> transform(array(
+            CASE WHEN size(w) >= 3 THEN sort_array(transform(sequence(0, size(w) - 3),
+                i -> struct(xxhash64(w[i], w[i + 1], w[i + 2]) AS h, i AS i))) END),
+            s -> coalesce(aggregate(
+                sort_array(transform(
+                    filter(s, (x, k) -> x.h = get(s, k - 1).h OR x.h = get(s, k + 1).h), x -> x.i)),
+                struct(-3 AS last, 0L AS n),
+                (a, i) -> struct(i AS last, a.n + least(3, i - a.last) AS n),
+                a -> a.n), 0L))[0])[0]""")
 
 
 def text_signals(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -70,20 +72,18 @@ def text_signals(docs: DataFrame, text: str = "text") -> DataFrame:
         F.filter(F.split(raw, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("__lines"),
         F.regexp_count(raw, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count(raw, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"))
-    windows, count = _repeat_words("__words")
     rest = [F.col(f"`{c}`") for c in step.columns if c not in ("__words", "__lines")]
     step = step.select(
-        *rest, windows.alias("windows"),
+        *rest, _repeat_words("__words").alias("n_repeat_words"),
         F.size("__words").cast("long").alias("n_words"),
         F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
         F.size("__lines").cast("long").alias("n_lines"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"))
-    step = step.withColumn("n_repeat_words", count).drop("windows")
     return step.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words",
-           "base_failed", "windows", "__words", "__lines")
+           "base_failed", "__words", "__lines")
 
 
 def _tail(risk: float) -> Column:
@@ -123,19 +123,27 @@ def safe_cutoffs(holdout: DataFrame, stratum: str, *, risk: float = 0.02, error:
         F.map_from_entries(F.collect_list(F.struct("rule", F.col("cut") / STEPS))).alias("cutoffs"))
 
 
-def judge(signals: DataFrame, labels: DataFrame, *, key: str = "doc_id", stratum: str = "lang",
-          good: str = "quality", risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """Add ``kept`` and ``failed_rules`` to a table of signals.
+def learned_cutoffs(signals: DataFrame, labels: DataFrame, *, key: str = "doc_id", stratum: str = "lang",
+                    good: str = "quality", risk: float = 0.02, error: float = 0.05) -> DataFrame:
+    """``safe_cutoffs`` from a table of signals and one of labels.
 
     ``labels`` holds ``key`` and the 0/1 column ``good``; a row whose label or
     key is NULL is no evidence, and keys labelled both ways count as not good.
-    A NULL stratum is a stratum of its own.  Base failures are never kept.
     """
     marked = labels.where(F.col(good).isNotNull()).groupBy(key).agg((F.min(good) == 1).alias("good"))
     columns = [F.col(f"`{c}`") for c in signals.columns if c in SIGNALS or c in (key, stratum)]
-    cutoffs = safe_cutoffs(signals.select(*columns).join(marked, key), stratum, risk=risk, error=error)
+    return staged(safe_cutoffs(signals.select(*columns).join(marked, key), stratum, risk=risk, error=error))
+
+
+def judge(signals: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang") -> DataFrame:
+    """Add ``kept`` and ``failed_rules`` to a table of signals.
+
+    A NULL stratum is a stratum of its own, and one without cutoffs has no
+    rules.  Base failures are never kept.
+    """
     broken = F.array_compact(F.array(*(
         F.when(F.expr(v) > F.col("cutoffs")[k], F.lit(k)) for k, v in RULES.items())))
+    signals = signals.drop("cutoffs", "failed_rules", "kept")
     joined = signals.join(cutoffs, signals[stratum].eqNullSafe(cutoffs["stratum"]), "left").drop(cutoffs["stratum"])
     return (joined.withColumn("failed_rules", broken).drop("cutoffs")
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
@@ -144,7 +152,7 @@ def judge(signals: DataFrame, labels: DataFrame, *, key: str = "doc_id", stratum
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    signals = cut_lineage(text_signals(docs.select("doc_id", "lang", "text")).drop("text"))
-    verdict = judge(signals, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    signals = staged(text_signals(docs.select("doc_id", "lang", "text")).drop("text"))
+    verdict = judge(signals, learned_cutoffs(signals, spark.read.parquet(f"{data_dir}/labels.parquet")))
     return verdict.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           "base_failed", "kept", "failed_rules")

@@ -326,7 +326,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spans = staged(bare.join(ranges, ["__doc", "__sum"])
                    .mapInArrow(_cut_pieces(buckets), f"bucket int, {binary(PIECES)}, text binary")
                    .repartition("bucket").mapInArrow(_compare_pieces(buckets), found)
-                   .repartition("bucket").mapInArrow(_gather, codes)).withColumnRenamed("codes", "__spans")
+                   .repartition("bucket").mapInArrow(_gather, codes), instead_of=(ranges,)).withColumnRenamed("codes", "__spans")
     joined = texts.join(spans, ["__doc", "__sum"], "left")
     others = [c for c in docs.columns if c not in (text, "kept", "n_bytes", "n_removed", "n_spans")]
 

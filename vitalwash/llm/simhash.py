@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwash.llm.components import component_roots
-from vitalwash.session import cut_lineage
+from vitalwash.llm.staging import staged
 
 #: Most fingerprints of one bucket that are compared in one go.
 BUCKET = 1 << 15
@@ -164,7 +164,7 @@ def fingerprint_links(fps: DataFrame, radius: int = 4, most: int = BUCKET) -> Da
     found = None
     while True:
         table = work.mapInArrow(_buckets(radius), "bucket long, fp long, fixed long")
-        step = cut_lineage(table.repartition("bucket").sortWithinPartitions("bucket", "fp")
+        step = staged(table.repartition("bucket").sortWithinPartitions("bucket", "fp")
                            .mapInArrow(_links(radius, most), "a long, b long, fixed long"))
         links = step.where("b is not null").select("a", "b")
         found = links if found is None else found.unionByName(links)
@@ -184,12 +184,12 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     ignored when the smallest is sought, and a group of NULL keys alone has
     component NULL.  Other columns are not read.
     """
-    rows = cut_lineage(fingerprints(docs, key, text, shingle))
+    rows = staged(fingerprints(docs, key, text, shingle))
     nodes = rows.groupBy("fp").agg(F.min("id").alias("first"))
     roots = component_roots(fingerprint_links(nodes.select("fp"), radius))
     linked = roots.select(F.col("node").alias("fp"), "root").unionByName(
         roots.select(F.col("root").alias("fp"), "root").distinct())
-    labels = cut_lineage(nodes.join(linked, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
+    labels = staged(nodes.join(linked, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
     lowest = labels.groupBy("root").agg(F.min("first").alias("component_id"))
     by_fp = labels.join(lowest, "root").select("fp", "component_id")
     return rows.join(by_fp, "fp").select(

@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from vitalwash.session import cut_lineage
+from vitalwash.session import scratch_path
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders that this process wrote, by the frame that reads them.
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
+def staged(df: DataFrame, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new table in the shared checkpoint folder and read it back.
 
-def staged(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, like
-    ``cut_lineage``, and drop the shuffle files of the query once it is done:
-    the table has taken their place."""
-    conf = df.sparkSession.conf
-    before = conf.get(CLEANUP, "false")
-    conf.set(CLEANUP, "true")
+    The shuffle files of the query go once it is done: the table has taken
+    their place.  So do the tables behind ``instead_of``, frames that this
+    function returned earlier and that nothing needs any more.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "stage")
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
     try:
-        return cut_lineage(df)
+        df.write.parquet(path)
     finally:
-        conf.set(CLEANUP, before)
+        spark.conf.set(CLEANUP, before)
+    for old in instead_of:
+        if made := _MADE.pop(old, None):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(made)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    out = spark.read.parquet(path)
+    _MADE[out] = path
+    return out

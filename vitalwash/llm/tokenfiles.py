@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalwash.llm.staging import staged
 from vitalwash.llm.tokens import text_encoder, tokenizer_file
-from vitalwash.session import cut_lineage, scratch_path
+from vitalwash.session import scratch_path
 
 #: Ids after which a shard is closed; documents are never divided.
 SHARD = 1 << 22
@@ -159,7 +160,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.parquet(path)
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = cut_lineage(files.select("part", "shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first")))
+    starts = staged(files.select("part", "shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

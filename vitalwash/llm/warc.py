@@ -26,7 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwash.session import cut_lineage, scratch_path
+from vitalwash.llm.staging import staged
+from vitalwash.session import scratch_path
 
 #: Compressed bytes after which the writer starts another file.
 FILE_BYTES = 64 << 20
@@ -99,7 +100,7 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
         if out is not None:
             yield close()
 
-    return cut_lineage(rows.mapInArrow(run, "file string, records long"))
+    return staged(rows.mapInArrow(run, "file string, records long"))
 
 
 class ArchiveFile:
