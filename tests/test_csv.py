@@ -50,3 +50,13 @@ def test_headers_tokens_quotes_and_short_lines(spark):
     d = out[102]
     assert (d["row_index"], d["id"], d["date"], d["gender"], d["age"], d["bmi"]) == (7, "u4", None, "MALE", ">=50", None)
     assert (d["steps"], d["bpm"], d["distance"], d["calories"], d["temperature"]) == (3000000000.0, 70.0, 1.5, 2.5, None)
+
+
+def test_fields_beyond_many_others_are_read(spark):
+    names = [f"extra{i}" for i in range(40)] + ["id", "date", "hour"]
+    values = ["x"] * 40 + ["u1", "2029-03-01", "7"]
+    lines = spark.createDataFrame(
+        [(1, "f", 1, ",".join(names)), (2, "f", 2, ",".join(values))],
+        "line_id bigint, file_name string, line_no int, line string")
+    row = parse_csv_lines(lines).first()
+    assert (row.id, str(row.date), row.hour) == ("u1", "2029-03-01", 7.0)

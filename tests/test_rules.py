@@ -299,3 +299,12 @@ def test_window_and_grouped_statistics_agree(spark):
             windowed = clean_readings(df.repartition(3, "scope"), profile, ["scope"], exact=exact,
                                       seed=2, bounded=True)
             assert sorted(map(tuple, grouped.collect())) == sorted(map(tuple, windowed.collect()))
+
+
+def test_an_infinite_value_leaves_the_others_alone(spark):
+    from vitalwash.operators.clean import clip_sigma
+
+    rows = [(1, 60.0), (1, 61.0), (1, 62.0), (1, float("inf"))]
+    for bounded in (True, False):
+        out = clip_sigma(spark.createDataFrame(rows, "m int, bpm double"), ["bpm"], ["m"], bounded=bounded)
+        assert sorted(r.bpm for r in out.collect()) == [60.0, 61.0, 62.0, float("inf")]

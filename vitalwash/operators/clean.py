@@ -127,12 +127,14 @@ def fence_stats(df: DataFrame, by: Sequence[str], iqr_cols: Sequence[str] = (),
 
 
 def cap(value: Column, lo: Column, hi: Column) -> Column:
-    """Cap to [lo, hi]; a NULL fence or value leaves the value alone.
+    """Cap to [lo, hi]; a NULL or NaN fence or a NULL value leaves the value
+    alone.  An infinite value makes the fences of its scope NaN.
 
     ``when`` is used rather than ``least``/``greatest``, which skip NULLs and
     would turn a missing value into a fence.
     """
-    return F.when(value > hi, hi).when(value < lo, lo).otherwise(value)
+    return (F.when((value > hi) & ~F.isnan(hi), hi).when((value < lo) & ~F.isnan(lo), lo)
+            .otherwise(value))
 
 
 def _capped(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from vitalwash.operators.casting import blank_to_null, cast_columns
 from vitalwash.operators.decode import decode_messages
 from vitalwash.operators.quality import drop_sparse_rows, require_keys
 from vitalwash.operators.timeline import with_event_hour
-from vitalwash.session import default_parallelism, spread
+from vitalwash.session import default_parallelism
 from vitalwash.sources.feed import read_feed
 
 MESSAGE_KEY = ("message_id",)
@@ -23,8 +23,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed table, spread over the cores when its scan is under-parallel."""
-    return spread(read_feed(spark, table_path(data_dir, "feed_messages")), key="message_id")
+    """The feed table."""
+    return read_feed(spark, table_path(data_dir, "feed_messages"))
 
 
 def by_message(messages: DataFrame) -> DataFrame:

@@ -60,24 +60,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame, key: str | None = None, minimum: int | None = None) -> DataFrame:
-    """Spread a frame whose scan gives fewer partitions than ``minimum``
-    (default: the session's default parallelism); otherwise return it as is.
-
-    A small table stored as one row group is read by one task, so every
-    CPU-heavy step after the scan (JSON decoding, parsing) would run on one
-    core.  One exchange here spreads the work over all cores.  With ``key``,
-    a unique column of the table, rows are hash-partitioned on it: as even as
-    round-robin and deterministic on retry without the sort that round-robin
-    needs for that.  A large table already has many splits and passes
-    through untouched, so no shuffle is added at scale.
-    """
-    sc = _context(df.sparkSession)
-    if sc is None:
-        return df
-    target = minimum or sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from vitalwash.columns import CSV_NA_TOKENS, READING_FIELDS
 from vitalwash.functions.parsing import lenient_date, lenient_double
-from vitalwash.session import spread
 
 HISTORY_DDL = (
     "row_index bigint, id string, temperature double, date string, hour double, "
@@ -27,37 +26,35 @@ HISTORY_DDL = (
 HISTORY_NUMERIC = ("row_index", "temperature", "hour", "calories", "distance", "bpm", "steps",
                    "resting_hr", "spo2")
 CSV_LINES_DDL = "line_id bigint, file_name string, line_no int, line string"
-# How many comma-separated fields of a line are looked at.
-MAX_CSV_FIELDS = 32
 _NUMERIC_FIELDS = ("temperature", "hour", "calories", "distance", "bpm", "steps")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The loaded history table (spread over the cores when its scan is
-    under-parallel, see ``vitalwash.session.spread``)."""
-    return spread(spark.read.parquet(path), key="row_index")
+    """The loaded history table."""
+    return spark.read.parquet(path)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw export lines as rows: line_id, file_name, line_no, line."""
-    return spread(spark.read.schema(CSV_LINES_DDL).parquet(path), key="line_id")
+    return spark.read.schema(CSV_LINES_DDL).parquet(path)
 
 
-def _csv_struct(text: Column) -> Column:
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_CSV_FIELDS))
+def _csv_struct(text: Column, width: int) -> Column:
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     # Quotes inside a quoted field are doubled, as CSV writers produce them.
     return F.from_csv(text, schema, {"mode": "PERMISSIVE", "nullValue": "\u0000", "escape": '"'})
 
 
-def _split_fields(df: DataFrame, text: Column, out: str, keep: Sequence[str]) -> DataFrame:
+def _split_fields(df: DataFrame, text: Column, out: str, keep: Sequence[str],
+                  width: int) -> DataFrame:
     """Parse ``text`` once into a struct column, then turn it into an array.
 
     The parse is a separate projection so that it runs once per line rather
     than once per field read from it.
     """
-    parsed = df.select(*keep, _csv_struct(text).alias("__parsed"))
+    parsed = df.select(*keep, _csv_struct(text, width).alias("__parsed"))
     return parsed.select(*keep, F.array(*[F.col("__parsed")[f"_c{i}"]
-                                          for i in range(MAX_CSV_FIELDS)]).alias(out))
+                                          for i in range(width)]).alias(out))
 
 
 def _strip_line(line: Column) -> Column:
@@ -97,12 +94,14 @@ def parse_csv_lines(lines: DataFrame, *, na_tokens: Sequence[str] = CSV_NA_TOKEN
     """
     text = _strip_line(F.col("line"))
     # The CSV parser reads an empty name as NULL; names compare as text.
-    headers = _split_fields(lines.filter(F.col("line_no") == 1)
-                            .withColumnRenamed("file_name", "__hf"), text, "__raw_names", ["__hf"])
+    first = lines.filter(F.col("line_no") == 1)
+    # Fields beyond the widest header have no name.
+    width = first.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    headers = _split_fields(first.withColumnRenamed("file_name", "__hf"), text, "__raw_names", ["__hf"], width)
     headers = headers.select("__hf", F.transform("__raw_names", lambda x: F.coalesce(x, F.lit("")))
                              .alias("__names"))
     data = _split_fields(lines.filter((F.col("line_no") > 1) & (text != "")), text, "__fields",
-                         ["file_name", "line_no"])
+                         ["file_name", "line_no"], width)
     joined = data.join(headers, data["file_name"] == headers["__hf"], "inner")
 
     def field(name: str) -> Column:
