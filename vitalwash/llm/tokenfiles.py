@@ -37,9 +37,10 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, ones = [], []
-        for b in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            bit = (ids >> np.uint32(b) & np.uint32(1)).astype(bool)
+        planes, ones, bits = [], [], max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
+        for b in reversed(range(bits)):
+            bit = (ids & ids.dtype.type(1 << b)) != 0
             steps = np.add.reduceat(bit, np.arange(0, len(bit), STEP), dtype=np.uint32) if len(bit) else []
             planes.append(np.packbits(bit).tobytes())
             ones.append(np.concatenate(([0], np.cumsum(steps))).astype("<u4").tobytes())
@@ -97,14 +98,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        out = np.zeros(self.size, "<u4")
+        out = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.words[k], count=self.size).astype(bool)
             before = np.empty_like(out)
             before[~bit] = out[:self.zeros[k]]
-            before[bit] = out[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
+            before[bit] = out[self.zeros[k]:] | out.dtype.type(1 << (len(self.planes) - 1 - k))
             out = before
-        return out
+        return out.astype("<u4")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text", *,
