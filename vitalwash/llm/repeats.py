@@ -31,7 +31,7 @@ from vitalwash.llm.suffixes import WINDOW, rising, same_as_before, sorted_suffix
 
 ANCHOR = 16
 #: Bytes of text after which a task sorts and passes on what it has.
-PART = 16 << 20
+PART = 8 << 20
 #: Bytes of ranges sorted at once, unless one anchor has more.
 SORTED = 2 << 20
 NO_ID = (1 << 63) - 1
@@ -319,7 +319,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bare = texts.select("__doc", "__sum", "__text")
     pairs = "__doc long, __sum long"
     binary = lambda kind: ", ".join(f"{n} binary" for n in kind)
-    found, codes, buckets = f"bucket int, {binary(CODES)}", f"{pairs}, codes array<long>", 4 * parts
+    found, codes, buckets = f"bucket int, {binary(CODES)}", f"{pairs}, codes array<long>", 2 * parts
     ranges = staged(bare.mapInArrow(_find_ranges(buckets), f"bucket int, {binary(RANGES)}, known boolean")
                     .repartition("bucket").mapInArrow(_keep_shared(buckets), found)
                     .repartition("bucket").mapInArrow(_gather, codes))
