@@ -59,6 +59,7 @@ def test_hour_scope_statistics_are_broadcast_after_measuring(spark, data_root):
     execution measures them at run time and broadcasts them (a sort-merge
     join remains the plan beyond its size threshold)."""
     df = feed.clean_feed_by_event_hour(spark, f"{data_root}/sf0.001")
+    assert "Exchange hashpartitioning" not in _plan(df)
     assert df.count() > 0
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()

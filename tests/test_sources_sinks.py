@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitalwash.plans.history import publish_feed
@@ -28,12 +29,27 @@ def test_publish_feed_writes_one_unkeyed_message_per_hour(spark, tmp_path):
     topic = str(tmp_path / "topic")
     publish_feed(messages, None, "wearables.hourly", fmt="parquet", path=topic)
     written = spark.read.parquet(topic)
-    assert written.columns == ["topic", "value"]
+    assert written.columns == ["topic", "value", "partition"]
     assert written.count() == 3
     decoded = typed_records(written.withColumn("message_id", F.monotonically_increasing_id()))
     assert sorted(r["id"] for r in decoded.collect()) == ["u1", "u2", "u3"]
 
 
+def test_hours_stay_in_order_within_a_topic_partition(spark, tmp_path):
+    hours = [dt.datetime(2029, 3, 1) + dt.timedelta(hours=h) for h in range(40)]
+    messages = spark.createDataFrame([(h, 1, h.isoformat()) for h in reversed(hours)],
+                                     "time timestamp_ntz, record_count int, value string").repartition(7)
+    topic = str(tmp_path / "topic")
+    publish_feed(messages, None, "t", fmt="parquet", path=topic, partitions=3)
+    rows = spark.read.parquet(topic).select(
+        "partition", F.col("value").cast("string"), F.input_file_name().alias("file")).collect()
+    assert len(rows) == 40
+    for p in range(3):
+        own = [r for r in rows if r.partition == p]
+        assert len({r.file for r in own}) == 1
+        assert [r.value for r in own] == sorted(r.value for r in own)
+
+
 def test_rewrite_store_keeps_latest_attempts(spark, tmp_path):
     t1, t2 = dt.datetime(2029, 3, 1, 0, 0), dt.datetime(2029, 3, 1, 0, 5)
     docs = spark.createDataFrame(
@@ -57,15 +73,26 @@ def test_csv_scan_reads_text_and_maps_missing_tokens(spark, tmp_path):
     assert rows["u2"]["date"] == dt.date(2029, 3, 2) and rows["u2"]["gender"] == "FEMALE, self-reported"
 
 
+def test_csv_scan_needs_equal_headers_and_allows_absent_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",id,date,hour\n0,u1,2029-03-01,7\n")
+    (tmp_path / "b.csv").write_text(",id,date,hour\n1,u2,2029-03-01,8\n")
+    rows = csv_scan(spark, str(tmp_path)).orderBy("id").collect()
+    assert [(r.row_index, r.id, r.hour, r.bpm) for r in rows] == [(0, "u1", 7.0, None), (1, "u2", 8.0, None)]
+    (tmp_path / "c.csv").write_text(",date,id,hour\n2,2029-03-01,u3,9\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_scan(spark, str(tmp_path)).collect()
+
+
 def test_kafka_records_map_to_feed_columns(spark):
     raw = spark.createDataFrame(
         [(None, b"[]", "wearables.hourly", 0, 7, dt.datetime(2029, 3, 1), 0)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
         "timestampType int")
-    feed = kafka_records_to_feed(raw)
+    feed = kafka_records_to_feed(raw, ["other", "wearables.hourly"])
     assert feed.columns == ["message_id", "topic", "topic_partition", "topic_offset", "produced_at", "value"]
     row = feed.collect()[0]
-    assert (row["topic_partition"], row["topic_offset"]) == (0, 7) and row["message_id"] is not None
+    assert (row["topic_partition"], row["topic_offset"]) == (0, 7)
+    assert row["message_id"] == (1 << 56) + 7
 
 
 def test_document_sinks_append(spark, tmp_path):
@@ -78,6 +105,16 @@ def test_document_sinks_append(spark, tmp_path):
     assert console_sink(df) is None
 
 
+def test_document_stores_get_times_as_instants(spark, tmp_path):
+    df = spark.createDataFrame([("u1", dt.datetime(2029, 3, 1, 7))], "id string, time timestamp_ntz")
+    path = str(tmp_path / "docs")
+    mongo_batch_sink(df, "health", "readings", fmt="parquet", path=path)
+    cassandra_sink(df, "health", "readings", fmt="parquet", path=path)
+    stored = spark.read.parquet(path)
+    assert dict(stored.dtypes)["time"] == "timestamp"
+    assert {r.s for r in stored.select(F.unix_seconds("time").alias("s")).collect()} == {1867042800}
+
+
 def test_jobs_append_runs_to_their_tables(spark, data_root, tmp_path):
     from vitalwash.plans.feed import clean_feed_batch_exact
 
@@ -95,7 +132,7 @@ def test_history_feed_is_published_to_the_topic(spark, data_root, tmp_path):
     topic = str(tmp_path / "topic")
     messages = publish_history_feed(spark, f"{data_root}/sf0.001", path=topic)
     published = spark.read.parquet(topic)
-    assert published.columns == ["topic", "value"]
+    assert published.columns == ["topic", "value", "partition"]
     assert published.count() == messages.count() > 0
     assert sorted(bytes(r["value"]).decode() for r in published.collect()) == sorted(
         r["value"] for r in messages.collect())

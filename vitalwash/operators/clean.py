@@ -8,9 +8,9 @@ ways:
   small scopes (one message, at most a few thousand readings) whose rows are
   already co-located, this is a single pass with no join and no exchange.
 * otherwise: a grouped aggregate, combined map-side, joined back on the
-  scope.  For few large scopes (an hour, a day) the statistics table is tiny
-  and adaptive execution broadcasts it after measuring it; a hot scope never
-  has to fit in one task.
+  scope.  For few large scopes (an hour, a day) the statistics are written as
+  a tiny table, which Spark broadcasts knowing its size; the rows of a hot
+  scope never move.
 
 ``clean_readings`` chains the operators in the order the cleaner needs:
 fences from the raw values, caps, means from the capped values, modes and

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalwash.columns import CATEGORY_COLUMNS, SENTINEL
+from vitalwash.session import cut_lineage
 
 # Accuracy of the approximate quartiles.  The cleaner promises a rank within 1%
 # of the count from the exact quartile; Spark's 1/accuracy bound is not strict
@@ -31,12 +32,14 @@ def attach(df: DataFrame, stats: DataFrame, by: Sequence[str], *,
     ``null_safe`` makes NULL scope keys match each other (a NULL event hour is
     a scope of its own).  ``small=True`` is for statistics whose row count is
     proven tiny (the whole-frame scope has exactly one row) and broadcasts
-    them; otherwise the join strategy is left to adaptive execution, which
-    broadcasts at run time when the measured size is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and falls back to a
-    sort-merge join (with skew splitting) beyond it.
+    them.  Others are written as a table first, so that their size is known
+    when the join is planned: up to ``spark.sql.autoBroadcastJoinThreshold``
+    they are broadcast and the rows stay where they are; beyond it the join is
+    a sort-merge join with skew splitting.
     """
     by = list(by)
+    if not small:
+        stats = cut_lineage(stats)
     if not null_safe:
         side = F.broadcast(stats) if small else stats
         return df.join(side, on=by, how="left")

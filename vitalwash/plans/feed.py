@@ -351,12 +351,13 @@ def subject_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject and reading date, over the cleaned feed: readings, distinct
     event hours, mean and peak heart rate, mean temperature deviation, and
     total steps, distance and calories; the daily view a dashboard reads.
+    Messages sent again count once, and readings without a subject are left out.
 
     A grouped aggregate on (id, date), combined map-side, so a subject that
     reports far more often than others never gathers its rows in one task.
     """
-    cleaned = clean_feed(feed(spark, data_dir), blank=False, exact=True)
-    return cleaned.groupBy("id", "date").agg(
+    cleaned = clean_feed(feed_audit.dedupe_resent(feed(spark, data_dir)), blank=False, exact=True)
+    return cleaned.filter(F.col("id") != SENTINEL).groupBy("id", "date").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("time").alias("hours"),
         F.avg("bpm").alias("mean_bpm"),

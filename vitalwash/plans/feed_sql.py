@@ -429,11 +429,12 @@ FROM readings r JOIN cleaned k ON r.message_id = k.message_id AND r.record_no =
 GROUP BY r.message_id """
     for c in ("temperature", "calories", "distance", "bpm", "steps", "age", "gender", "bmi"))
 
-SUBJECT_DAILY_SUMMARY_SQL = "WITH cleaned AS (" + CLEAN_FEED_BATCH_EXACT_SQL + """)
+SUBJECT_DAILY_SUMMARY_SQL = ("WITH cleaned AS (" + CLEAN_FEED_BATCH_EXACT_SQL + "), sent AS ("
+                             + DEDUPE_RESENT_MESSAGES_SQL + """)
 SELECT id, date, count(*) AS readings, count(DISTINCT time) AS hours, avg(bpm) AS mean_bpm,
   max(bpm) AS max_bpm, avg(temperature) AS mean_temperature, sum(steps) AS steps,
   sum(distance) AS distance, sum(calories) AS calories
-FROM cleaned GROUP BY id, date"""
+FROM cleaned WHERE id <> '"NaN"' AND message_id IN (SELECT message_id FROM sent) GROUP BY id, date""")
 
 # Streaming the typed readings stores exactly the filtered readings.
 STREAM_TYPED_READINGS_TO_STORE_SQL = DERIVE_EVENT_HOUR_SQL

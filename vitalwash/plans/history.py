@@ -189,15 +189,17 @@ def _publish(spark: SparkSession, messages: DataFrame, servers: str | None, topi
 
 
 def publish_feed(messages: DataFrame, servers: str | None, topic: str, *, fmt: str = "kafka",
-                 **options: str) -> None:
+                 partitions: int = 8, **options: str) -> None:
     """Publish packed messages, one unkeyed record per hour, in time order.
 
-    Messages are range-partitioned by hour and sorted inside each partition,
-    so every writer task sends its hours in order without one task holding
-    the whole feed.
+    Hours go to the topic's ``partitions`` in turn.  One task writes all that a
+    topic partition gets, sorted by hour, so consumers see every partition in
+    time order, the only order a topic keeps.
     """
-    ordered = messages.repartitionByRange("time").sortWithinPartitions("time")
-    kafka_sink(ordered.select("value"), servers, topic, fmt=fmt, **options)
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("time"))
+    ordered = (messages.withColumn("partition", F.coalesce(F.pmod(hour, F.lit(partitions)), F.lit(0)).cast("int"))
+               .repartition(partitions, "partition").sortWithinPartitions("partition", "time"))
+    kafka_sink(ordered.select("value", "partition"), servers, topic, fmt=fmt, **options)
 
 
 def pack_history_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Session helpers: the shared scratch folder and lineage cuts.
 
 Jobs that write intermediate tables or stream checkpoints put them under the
-folder the cluster names in ``spark.checkpoint.dir``; if the session has none,
-under the SQL warehouse folder, which on a cluster is shared storage as well.
+folder the cluster names in ``spark.checkpoint.dir``.  A local session without
+one uses its SQL warehouse folder; on a cluster that is an error, as the folder
+might exist on one machine only.
 Each call takes a fresh sub-folder, so concurrent runs never collide and no
 run removes another's files.
 """
@@ -29,19 +30,20 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(shuffle, sc.defaultParallelism) if sc is not None else shuffle
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The checkpoint folder configured for this session, if any."""
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that all machines of this session share."""
     sc = _context(spark)
-    root = sc.getCheckpointDir() if sc is not None else None
-    return root or spark.conf.get("spark.checkpoint.dir", None)
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
+    if root is None:
+        if sc is None or not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_vitalwash"
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path for ``purpose`` under the shared scratch root."""
-    root = checkpoint_root(spark)
-    if root is None:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_vitalwash"
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

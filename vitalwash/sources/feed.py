@@ -8,7 +8,7 @@ batch jobs and tests.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,24 +56,31 @@ def kafka_source(
 
     Offsets start where the checkpoint says, or at the connector default;
     pass ``startingOffsets``, ``maxOffsetsPerTrigger`` or ``minPartitions``
-    through ``options``.  The message identity is a 64-bit hash of topic,
-    partition and offset, which a replay reproduces.
+    through ``options``.  See ``kafka_records_to_feed`` for the message identity.
     """
-    topic_list = topics if isinstance(topics, str) else ",".join(topics)
+    names = topics.split(",") if isinstance(topics, str) else list(topics)
     raw = (
         spark.readStream.format(fmt)
         .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic_list)
+        .option("subscribe", ",".join(names))
         .options(**options)
         .load()
     )
-    return kafka_records_to_feed(raw)
+    return kafka_records_to_feed(raw, names)
 
 
-def kafka_records_to_feed(raw: DataFrame) -> DataFrame:
-    """Map the connector's record columns to the feed columns."""
+def kafka_records_to_feed(raw: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Map the connector's record columns to the feed columns.
+
+    ``message_id`` holds the topic's place in ``topics`` (7 bits), the partition
+    (16 bits) and the offset (40 bits, a million million messages): a replay
+    reproduces it and no two messages share it.  Add new topics at the end of
+    the list, or later runs give other ids.
+    """
+    place = F.array_position(F.array(*map(F.lit, topics)), F.col("topic")) - 1
     return raw.select(
-        F.xxhash64("topic", "partition", "offset").alias("message_id"),
+        F.shiftleft(place, 56).bitwiseOR(F.shiftleft(F.col("partition").cast("bigint"), 40))
+        .bitwiseOR(F.col("offset")).alias("message_id"),
         F.col("topic"),
         F.col("partition").cast("int").alias("topic_partition"),
         F.col("offset").cast("bigint").alias("topic_offset"),

@@ -13,9 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vitalwash.columns import CSV_NA_TOKENS, READING_FIELDS
 from vitalwash.functions.parsing import lenient_date, lenient_double
+from vitalwash.session import cut_lineage
 
 HISTORY_DDL = (
     "row_index bigint, id string, temperature double, date string, hour double, "
@@ -89,8 +91,9 @@ def parse_csv_lines(lines: DataFrame, *, na_tokens: Sequence[str] = CSV_NA_TOKEN
     a file, or fields missing from a short line, are NULL; columns other than
     the reading fields are dropped.  ``na_tokens`` mean NULL in every column.
 
-    Headers are one row per file; the join that gives every line its header
-    is left to adaptive execution (broadcast when small).
+    Headers are one row per file and are written as a table before they join
+    the lines: their size is then known, and the lines of a large file are not
+    gathered by its name.
     """
     text = _strip_line(F.col("line"))
     # The CSV parser reads an empty name as NULL; names compare as text.
@@ -100,6 +103,7 @@ def parse_csv_lines(lines: DataFrame, *, na_tokens: Sequence[str] = CSV_NA_TOKEN
     headers = _split_fields(first.withColumnRenamed("file_name", "__hf"), text, "__raw_names", ["__hf"], width)
     headers = headers.select("__hf", F.transform("__raw_names", lambda x: F.coalesce(x, F.lit("")))
                              .alias("__names"))
+    headers = cut_lineage(headers)
     data = _split_fields(lines.filter((F.col("line_no") > 1) & (text != "")), text, "__fields",
                          ["file_name", "line_no"], width)
     joined = data.join(headers, data["file_name"] == headers["__hf"], "inner")
@@ -123,13 +127,17 @@ def csv_scan(spark: SparkSession, path: str, *, na_tokens: Sequence[str] = CSV_N
 
     All columns are read as text (no inference pass over the data), the
     missing-value tokens become NULL before typing, and the blank-named index
-    column becomes ``row_index``.  Spark takes the header of one file for a
-    whole read, so exports whose column order differs between files belong
-    in ``parse_csv_lines``.
+    column becomes ``row_index``.  Reading fields that the export lacks are
+    NULL.  All files must have the same header; reading fails at a file whose
+    header differs.  Such exports belong in ``parse_csv_lines``.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    renamed = {c: "row_index" for c in raw.columns if c.strip("\ufeff") in ("", "_c0")}
-    raw = raw.withColumnsRenamed(renamed)
-    raw = raw.select(*[_missing_to_null(F.col(f"`{c}`"), na_tokens).alias(c) for c in raw.columns])
-    present = [c for c in ["row_index", *READING_FIELDS] if c in raw.columns]
-    return type_history_text(raw.select(*present))
+    reader = spark.read.option("header", True)
+    names = [c.strip("\ufeff") for c in reader.csv(path).columns]
+    names = ["" if c == "_c0" else c for c in names]
+    schema = StructType([StructField(c, StringType()) for c in names])
+    # Not enforcing the schema makes Spark compare it with each file's header.
+    raw = reader.option("enforceSchema", False).schema(schema).csv(path)
+    raw = raw.toDF(*(c or "row_index" for c in names))
+    return type_history_text(raw.select(*(
+        _missing_to_null(F.col(c), na_tokens).alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
+        for c in ("row_index", *READING_FIELDS))))
