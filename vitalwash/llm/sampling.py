@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from vitalwash.llm.tokens import tokenizer_file
 
 SPACE = "▁"
 PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Characters of remembered parts after which a worker starts afresh.
-MEMORY = 2_000_000
+#: Characters of text whose lattices are built together, unless one text has more.
+TOGETHER = 1 << 20
 
 
 def uniform(seed: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
@@ -43,7 +44,7 @@ def uniform(seed: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
 
 
 class Lattices:
-    """Lattices of the words of a text.  No piece reaches across a space, so a
+    """Lattices of the words of texts.  No piece reaches across a space, so a
     text's lattice is that of its parts in a row.  A piece's weight falls with
     its rank in the vocabulary, as frequencies of words do."""
 
@@ -51,65 +52,101 @@ class Lattices:
         from sentencepiece import SentencePieceProcessor
 
         self.model = m = SentencePieceProcessor(model_file=path)
-        normal = [i for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
-        self.weight = {m.id_to_piece(i): (i, 1 / (10 - m.get_score(i))) for i in normal}
-        self.weight = {p: w for p, w in self.weight.items() if SPACE not in p.lstrip(SPACE)}
-        self.longest = max(map(len, self.weight))
-        self.bytes = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.known: dict[str, tuple] = {}
-        self.size = 0
-
-    def lattice(self, part: str) -> tuple:
-        """Nodes' numbers of edges, and each edge's next node, piece and
-        probability.  The last node is the end.  Characters without a piece are
-        spelled in bytes."""
-        n, get = len(part), self.weight.get
-        total, scale, nodes, more = [0.0] * n + [1.0], [0] * (n + 1), [[]] * n, []
-        for i in reversed(range(n)):
-            edges = []
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                if found := get(part[i:j]):
-                    # Totals are kept as total * 2**-scale, so long parts don't underflow.
-                    edges.append((j, found[0], found[1] * math.ldexp(total[j], scale[i + 1] - scale[j])))
-            if not edges:
-                raw, at = part[i].encode(), i + 1
-                for b in reversed(raw[1:]):
-                    more.append([(at, self.bytes[b], 1.0)])
-                    at = -len(more)
-                edges = [(at, self.bytes[raw[0]], 1e-6 * total[i + 1])]
-            s = sum(e[2] for e in edges)
-            nodes[i] = [(j, k, w / s) for j, k, w in edges]
-            shift = max(0, -math.frexp(s)[1])
-            total[i], scale[i] = math.ldexp(s, shift), scale[i + 1] + shift
-        flat = [e for node in (*nodes, *more) for e in node]
-        end = n + len(more)
-        to = np.array([end if j == n else j if j >= 0 else n - 1 - j for j, _, _ in flat])
-        share = np.array([w for _, _, w in flat])
-        sizes = np.array([len(node) for node in (*nodes, *more)])
-        cum = np.cumsum(share)
-        first = np.cumsum(sizes) - sizes
-        cum -= np.repeat(cum[first] - share[first], sizes)
-        cum[first + sizes - 1] = 1
-        return end, to, np.array([k for _, k, _ in flat], np.uint32), share, cum + np.repeat(np.arange(len(sizes)), sizes)
+        self.bytes = np.array([m.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        # A tree of the pieces' beginnings: (state, character) leads to a state.
+        tree: dict[int, int] = {}
+        ends: dict[int, int] = {}
+        for i in range(m.get_piece_size()):
+            piece, state = m.id_to_piece(i), 0
+            if m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i) or SPACE in piece.lstrip(SPACE):
+                continue
+            for c in piece:
+                state = tree.setdefault(state << 21 | ord(c), len(tree) + 1)
+            ends[state] = i
+        self.steps = np.array(sorted(tree))
+        self.states = np.array([tree[k] for k in self.steps.tolist()])
+        self.piece = np.full(len(tree) + 1, -1)
+        self.piece[list(ends)] = list(ends.values())
+        self.weight = np.array([1 / (10 - m.get_score(i)) if i >= 0 else 0.0 for i in self.piece.tolist()])
+
+    def _edges(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Position, length, piece and weight of every piece in the parts."""
+        at, state, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(at):
+            key = state << 21 | codes[at + length]
+            k = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            hit = self.steps[k] == key
+            at, state, length = at[hit], self.states[k[hit]], length + 1
+            whole = self.piece[state] >= 0
+            found.append((at[whole], np.full(np.count_nonzero(whole), length), self.piece[state[whole]], self.weight[state[whole]]))
+            more = left[at] > length
+            at, state = at[more], state[more]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def build(self, parts: list[str]) -> tuple:
+        """All lattices in a row: each part's first and last node, and each
+        edge's next node, piece, probability, and node plus summed probability.
+        Characters without a piece are spelled in bytes."""
+        text, size = "".join(parts), np.array([len(p) for p in parts])
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        end = np.cumsum(size + 1) - 1
+        node = np.arange(len(codes)) + np.repeat(np.arange(len(parts)), size)
+        left = np.repeat(end, size) - node
+        at, length, piece, weight = self._edges(codes, left)
+        bare = np.ones(len(codes), bool)
+        bare[at] = False
+        bare = np.flatnonzero(bare)
+        raw = [text[i].encode() for i in bare.tolist()]
+        at, length = np.append(at, bare), np.append(length, np.ones(len(bare), np.int64))
+        piece = np.append(piece, self.bytes[[r[0] for r in raw]] if raw else [])
+        weight = np.append(weight, np.full(len(bare), 1e-6))
+
+        # Sums over all ways to the end, for all parts at once, from their ends.
+        order = np.lexsort((length, at, left[at]))
+        at, length, piece, weight = at[order], length[order], piece[order].astype(np.int64), weight[order]
+        own, share = node[at], np.empty(len(at))
+        to = own + length
+        first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+        count = np.diff(np.append(first, len(at)))
+        # Totals are kept as total * 2**-scale, so long parts don't underflow.
+        total, scale = np.ones(end[-1] + 1), np.zeros(end[-1] + 1, np.int32)
+        turn = np.flatnonzero(np.diff(left[at[first]], prepend=0, append=0)).tolist()
+        for low, high in zip(turn, turn[1:]):
+            a, b = first[low], first[high] if high < len(first) else len(at)
+            x = weight[a:b] * np.ldexp(total[to[a:b]], scale[own[a:b] + 1] - scale[to[a:b]])
+            s, here = np.add.reduceat(x, first[low:high] - a), own[first[low:high]]
+            share[a:b] = x / np.repeat(s, count[low:high])
+            shift = np.maximum(0, -np.frexp(s)[1])
+            total[here], scale[here] = np.ldexp(s, shift), scale[here + 1] + shift
+
+        # Nodes between the bytes of a character come after all others.
+        order = np.argsort(own, kind="stable")
+        own, to, piece, share = own[order], to[order], piece[order], share[order]
+        more, spare = [], end[-1] + 1
+        for edge, r in zip(np.searchsorted(own, node[bare]).tolist(), raw):
+            after = to[edge]
+            if len(r) > 1:
+                to[edge] = spare + len(more)
+                more += [(spare + len(more) + i, self.bytes[c]) for i, c in enumerate(r[1:], 1)]
+                more[-1] = (after, more[-1][1])
+        if more:
+            own = np.append(own, np.arange(spare, spare + len(more)))
+            to, piece = np.append(to, [m[0] for m in more]), np.append(piece, [m[1] for m in more])
+            share = np.append(share, np.ones(len(more)))
+        new = np.concatenate(([True], own[1:] != own[:-1]))
+        rank = np.arange(len(own)) - np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
+        cum = share.copy()
+        for r in range(1, rank.max() + 1):
+            some = np.flatnonzero(rank == r)
+            cum[some] += cum[some - 1]
+        cum[np.append(new[1:], True)] = 1
+        return end - size, end, to, piece.astype(np.uint32), share, cum + own
 
     def of(self, texts: list[str]) -> tuple[list[list[str]], dict[str, int], tuple]:
         """The parts of each text, the number of each distinct part, and all their lattices in a row."""
-        if self.size > MEMORY:
-            self.known, self.size = {}, 0
         parts = [PART.findall(t) for t in texts]
         number = {p: i for i, p in enumerate(dict.fromkeys(p for x in parts for p in x))}
-        for p in number:
-            if p not in self.known:
-                self.known[p] = self.lattice(p)
-                self.size += len(p)
-        found = [self.known[p] for p in number]
-        nodes = np.array([x[0] + 1 for x in found])
-        start = np.cumsum(nodes) - nodes
-        edges = [len(x[1]) for x in found]
-        base = np.repeat(start, edges)
-        to, cum = np.concatenate([x[1] for x in found]) + base, np.concatenate([x[4] for x in found]) + base
-        return parts, number, (start, start + nodes - 1, to, np.concatenate([x[2] for x in found]),
-                               np.concatenate([x[3] for x in found]), cum)
+        return parts, number, self.build(list(number))
 
 
 def _walk(lattices: tuple, node: np.ndarray, end: np.ndarray, seed: np.ndarray, place: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +196,8 @@ def sample_texts(lattices: Lattices, texts: list[str], keys: list, k: int) -> It
     if not filled:
         return
     start, end, to, piece, share, cum = all_of
+    last = np.zeros(to.max() + 1, bool)
+    last[end] = True
     size = np.array([len(parts[i]) for i in filled])
     first = np.cumsum(size) - size
     which = np.array([number[p] for i in filled for p in parts[i]])
@@ -188,7 +227,7 @@ def sample_texts(lattices: Lattices, texts: list[str], keys: list, k: int) -> It
                 u = uniform(seeds[t:t + 1], np.array([step + (1 << 61)]), 2 * draw)[0]
                 edge = choices[min(int(np.searchsorted(weights, u * weights[-1], "right")), len(choices) - 1)]
                 # To the end of this part, then the fresh paths of the parts after it.
-                at = int(np.count_nonzero(np.isin(to[old[:step]], end))) + low
+                at = int(np.count_nonzero(last[to[old[:step]]])) + low
                 tail, _ = _walk(all_of, to[[edge]], end[which[[at]]], seeds[t:t + 1], np.array([(1 << 62) + step]), 2 * draw) \
                     if to[edge] != end[which[at]] else (np.empty(0, np.int64), None)
                 path = np.concatenate((old[:step], [edge], tail, edges[part_at[at + 1]:part_at[high]]))
@@ -221,8 +260,12 @@ def sampled_segmentations(docs: DataFrame, model: str, key: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = lattices_of(model)
         for batch in batches:
-            for i in range(0, len(batch), 64):
-                part = batch.slice(i, 64)
+            size = np.cumsum(np.asarray(pc.fill_null(pc.utf8_length(batch.column(1)), 0), np.int64))
+            cuts = np.flatnonzero(np.diff(size // TOGETHER, prepend=0, append=-1))
+            for a, b in zip([0, *cuts.tolist()], cuts.tolist()):
+                if a == b:
+                    continue
+                part = batch.slice(a, b - a)
                 texts = [lattices.model.normalize(t) if t else "" for t in part.column(1).to_pylist()]
                 rows = list(zip(*sample_texts(lattices, texts, part.column(0).to_pylist(), k)))
                 yield pa.RecordBatch.from_arrays(
