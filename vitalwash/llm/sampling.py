@@ -207,32 +207,40 @@ def sample_texts(lattices: Lattices, texts: list[str], keys: list, k: int) -> It
     searches = [Search(s) for s in seeds]
     found: list[list[tuple]] = [[] for _ in filled]
     for draw in range(k):
-        edges, owner = _walk(all_of, start[which], end[which], seeds[text], place, 2 * draw)
-        part_at = np.searchsorted(owner, np.arange(len(which) + 1))
-        for t, search in enumerate(searches):
-            low, high = first[t], first[t] + size[t]
-            if draw == 0:
-                path = edges[part_at[low]:part_at[high]]
-                value = -math.log(-math.log(uniform(seeds[t:t + 1], np.array([1 << 60]), 1)[0]))
-                search.add(path, share, value, 1, k)
-            elif not search.open:
-                continue
-            else:
+        # Where each text's next path leaves a known one; only what follows is drawn.
+        turns, fresh = [], np.full(len(filled), 0 if draw == 0 else len(which))
+        for t, search in enumerate(searches if draw else ()):
+            if search.open:
                 value, old, step, before, used = search.open.pop(0)
                 gone = {int(p[step]) for p, _ in found[t] if len(p) > step and np.array_equal(p[:step], old[:step])}
-                node = int(cum[old[step]] - 1e-9) if cum[old[step]] == int(cum[old[step]]) else int(cum[old[step]])
+                node = math.ceil(cum[old[step]]) - 1
                 a, b = np.searchsorted(cum, [node, node + 1], "right")
                 choices = [e for e in range(a, b) if e not in gone]
                 weights = np.cumsum(share[choices])
                 u = uniform(seeds[t:t + 1], np.array([step + (1 << 61)]), 2 * draw)[0]
                 edge = choices[min(int(np.searchsorted(weights, u * weights[-1], "right")), len(choices) - 1)]
-                # To the end of this part, then the fresh paths of the parts after it.
-                at = int(np.count_nonzero(last[to[old[:step]]])) + low
-                tail, _ = _walk(all_of, to[[edge]], end[which[[at]]], seeds[t:t + 1], np.array([(1 << 62) + step]), 2 * draw) \
-                    if to[edge] != end[which[at]] else (np.empty(0, np.int64), None)
-                path = np.concatenate((old[:step], [edge], tail, edges[part_at[at + 1]:part_at[high]]))
-                search.add(path, share, value, 2 * draw + 1, k, step, before, used)
-            found[t].append((path, value))
+                fresh[t] = np.count_nonzero(last[to[old[:step]]]) + 1
+                turns.append((t, edge, value, old, step, before, used))
+        wanted = np.flatnonzero(place >= fresh[text])
+        edges, owner = _walk(all_of, start[which[wanted]], end[which[wanted]], seeds[text[wanted]], place[wanted], 2 * draw)
+        bounds = np.searchsorted(text[wanted[owner]], np.arange(len(filled) + 1))
+        if draw == 0:
+            for t, search in enumerate(searches):
+                path = edges[bounds[t]:bounds[t + 1]]
+                value = -math.log(-math.log(uniform(seeds[t:t + 1], np.array([1 << 60]), 1)[0]))
+                search.add(path, share, value, 1, k)
+                found[t].append((path, value))
+        elif turns:
+            # From the turn to the end of its part.
+            whose, edge, step = (np.array([x[i] for x in turns]) for i in (0, 1, 4))
+            goal = end[which[first[whose] + fresh[whose] - 1]]
+            inside = np.flatnonzero(to[edge] != goal)
+            tails, owner = _walk(all_of, to[edge[inside]], goal[inside], seeds[whose[inside]], (1 << 62) + step[inside], 2 * draw)
+            ends = np.searchsorted(inside[owner], np.arange(len(turns) + 1))
+            for i, (t, edge, value, old, step, before, used) in enumerate(turns):
+                path = np.concatenate((old[:step], [edge], tails[ends[i]:ends[i + 1]], edges[bounds[t]:bounds[t + 1]]))
+                searches[t].add(path, share, value, 2 * draw + 1, k, step, before, used)
+                found[t].append((path, value))
     for t, i in enumerate(filled):
         rest = searches[t].open[0][0] if searches[t].open else -math.inf
         for rank, (path, value) in enumerate(found[t]):
