@@ -41,10 +41,11 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for b in reversed(range(bits)):
             bit = (ids & ids.dtype.type(1 << b)) != 0
-            steps = np.add.reduceat(bit, np.arange(0, len(bit), STEP), dtype=np.uint32) if len(bit) else []
-            planes.append(np.packbits(bit).tobytes())
+            packed = np.packbits(bit)
+            steps = np.bitwise_count(np.pad(packed, (0, -len(packed) % (STEP // 8)))).reshape(-1, STEP // 8).sum(1)
+            planes.append(packed.tobytes())
             ones.append(np.concatenate(([0], np.cumsum(steps))).astype("<u4").tobytes())
-            ids = np.concatenate((ids[~bit], ids[bit]))
+            ids = np.concatenate((ids.compress(~bit), ids.compress(bit)))
         return cls(len(ids), planes, ones)
 
     def _ones_before(self, k: int, i: int) -> int:
@@ -102,8 +103,8 @@ class WaveletMatrix:
         for k in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.words[k], count=self.size).astype(bool)
             before = np.empty_like(out)
-            before[~bit] = out[:self.zeros[k]]
-            before[bit] = out[self.zeros[k]:] | out.dtype.type(1 << (len(self.planes) - 1 - k))
+            before[np.flatnonzero(~bit)] = out[:self.zeros[k]]
+            before[np.flatnonzero(bit)] = out[self.zeros[k]:] | out.dtype.type(1 << (len(self.planes) - 1 - k))
             out = before
         return out.astype("<u4")
 

@@ -20,6 +20,8 @@ UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u2
 PART = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: Characters of remembered parts after which a worker starts afresh.
 MEMORY = 10_000_000
+#: Marks that no such tokenizer joins with a letter before them.
+MARKS = ".,;:!?*$#%&"
 
 
 class TextEncoder:
@@ -40,7 +42,16 @@ class TextEncoder:
         return (ids, np.array(found.offsets, np.int32).reshape(-1, 2)) if self.offsets else ids.tobytes()
 
     def _learn(self, parts: list[str]) -> None:
-        """Remember new parts; those of one word are encoded as lines of one text."""
+        """Remember new parts; those of one word are encoded as lines of one text.
+        Ids of a word with marks after it are those of the word, then of the marks."""
+        marked = {}
+        if not self.offsets:
+            for p in parts:
+                word = p.rstrip(MARKS)
+                if len(word) < len(p) and word[-1:].isalpha() and word[-1] < "\u0250":
+                    marked[p] = word, p[len(word):]
+            bare = {x for pair in marked.values() for x in pair}
+            parts = [p for p in bare.union(parts) if p not in marked and p not in self.known]
         words = [p for p in parts if p[0] > " " or p[0] == " " and p[1:2] > " "]
         for p in set(parts).difference(words):
             self.known[p] = self._whole(p)
@@ -62,7 +73,8 @@ class TextEncoder:
             else:
                 raw = ids.tobytes()
                 self.known.update((p, raw[4 * s:4 * e]) for p, s, e in zip(some, start.tolist(), end.tolist()))
-        self.size += sum(map(len, parts))
+        self.known.update((p, self.known[word] + self.known[end]) for p, (word, end) in marked.items())
+        self.size += sum(map(len, parts)) + sum(map(len, marked))
 
     def encode(self, texts: list[str]) -> list:
         """For each text its ids as bytes, or with ``offsets`` an array of ids
