@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,31 @@ def test_history_feed_is_published_to_the_topic(spark, data_root, tmp_path):
     assert published.count() == messages.count() > 0
     assert sorted(bytes(r["value"]).decode() for r in published.collect()) == sorted(
         r["value"] for r in messages.collect())
+
+
+def test_large_hours_are_published_in_several_messages(spark, data_root, tmp_path):
+    from vitalwash.plans.history import publish_history_feed
+
+    source = f"{data_root}/sf0.001"
+    messages = publish_history_feed(spark, source, path=str(tmp_path / "topic"), max_records=2)
+    whole = publish_history_feed(spark, source, path=str(tmp_path / "whole"))
+    total = F.sum("record_count")
+    assert messages.agg(F.max("record_count")).first()[0] == 2
+    assert messages.agg(total).first() == whole.agg(total).first()
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == messages.count() > whole.count()
+
+
+def test_backfill_drops_its_staged_copies(spark, data_root, tmp_path):
+    from vitalwash.plans.history import clean_history_daily
+    from vitalwash.session import cut_lineage, dropping_staged, scratch_root
+
+    def staged():
+        return {p.name for p in Path(scratch_root(spark).removeprefix("file:")).glob("stage-*")}
+
+    kept = cut_lineage(spark.range(3))
+    before = staged()
+    assert clean_history_daily(spark, f"{data_root}/sf0.001", table=str(tmp_path / "t")).count() > 0
+    with dropping_staged(spark):
+        cut_lineage(spark.range(2))
+        assert len(staged()) == len(before) + 1
+    assert staged() == before and kept.count() == 3

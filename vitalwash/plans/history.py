@@ -30,7 +30,7 @@ from vitalwash.operators.timeline import (
 )
 from vitalwash.plans.readings import table_path
 from vitalwash.profiles import SENTINEL_PROFILE
-from vitalwash.session import cut_lineage
+from vitalwash.session import cut_lineage, dropping_staged
 from vitalwash.sources.connectors import kafka_sink
 from vitalwash.sources.history import HISTORY_NUMERIC, parse_csv_lines, read_csv_lines, read_history
 from vitalwash.sources.tables import append_run, default_table
@@ -166,15 +166,18 @@ def prepare_feed(rows: DataFrame, *, order: tuple[str, ...] = (HISTORY_ORDER,),
 
 def publish_history_feed(spark: SparkSession, data_dir: str, *, servers: str | None = None,
                          topic: str = FEED_TOPIC, fmt: str = "parquet",
-                         path: str | None = None) -> DataFrame:
+                         path: str | None = None, max_records: int | None = None) -> DataFrame:
     """Hourly JSON messages of the history, published to ``topic`` in time
     order; returns the messages (time, record_count, value).
 
+    ``max_records`` cuts large hours into several messages, numbered by
+    ``chunk``, so that no task gathers a whole hour.
+
     The messages are staged once, then published: by default to a Parquet
     stand-in of the topic under the shared scratch root; pass
     ``fmt='kafka'`` and ``servers`` for a broker.
     """
-    messages = cut_lineage(prepare_feed(history(spark, data_dir)))
+    messages = cut_lineage(prepare_feed(history(spark, data_dir), max_records=max_records))
     _publish(spark, messages, servers, topic, fmt, path)
     return messages
 
@@ -197,8 +200,9 @@ def publish_feed(messages: DataFrame, servers: str | None, topic: str, *, fmt: s
     time order, the only order a topic keeps.
     """
     hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("time"))
+    order = ["partition", "time", *(c for c in messages.columns if c == "chunk")]
     ordered = (messages.withColumn("partition", F.coalesce(F.pmod(hour, F.lit(partitions)), F.lit(0)).cast("int"))
-               .repartition(partitions, "partition").sortWithinPartitions("partition", "time"))
+               .repartition(partitions, "partition").sortWithinPartitions(*order))
     kafka_sink(ordered.select("value", "partition"), servers, topic, fmt=fmt, **options)
 
 
@@ -256,23 +260,26 @@ def clean_history(spark: SparkSession, data_dir: str, scope: str, *, exact: bool
 def clean_history_daily(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
     """Backfill with each calendar day as the scope (exact quartiles), written
     to ``table``; returns the rows written."""
-    return append_run(clean_history(spark, data_dir, "date", exact=True),
-                      table or default_table(spark, "history-daily"))
+    with dropping_staged(spark):
+        return append_run(clean_history(spark, data_dir, "date", exact=True),
+                          table or default_table(spark, "history-daily"))
 
 
 def clean_history_hourly(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
     """Backfill with each event hour as the scope (exact quartiles), written
     to ``table``; returns the rows written."""
-    return append_run(clean_history(spark, data_dir, "time", exact=True),
-                      table or default_table(spark, "history-hourly"))
+    with dropping_staged(spark):
+        return append_run(clean_history(spark, data_dir, "time", exact=True),
+                          table or default_table(spark, "history-hourly"))
 
 
 def clean_history_hourly_approx(spark: SparkSession, data_dir: str, *,
                                 table: str | None = None) -> DataFrame:
     """Backfill per event hour with quartiles within 1% rank error, written to
     ``table``; returns the rows written."""
-    return append_run(clean_history(spark, data_dir, "time", exact=False),
-                      table or default_table(spark, "history-hourly-approx"))
+    with dropping_staged(spark):
+        return append_run(clean_history(spark, data_dir, "time", exact=False),
+                          table or default_table(spark, "history-hourly-approx"))
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "append", fmt: str = "parquet") -> None:

@@ -5,15 +5,22 @@ folder the cluster names in ``spark.checkpoint.dir``.  A local session without
 one uses its SQL warehouse folder; on a cluster that is an error, as the folder
 might exist on one machine only.
 Each call takes a fresh sub-folder, so concurrent runs never collide and no
-run removes another's files.
+run removes another's files.  Jobs that write their result drop the copies they
+staged on the way (``dropping_staged``).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Staged folders of the job that runs in a ``dropping_staged`` block.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def _context(spark: SparkSession):
     """The SparkContext, or None for sessions without one (Spark Connect)."""
@@ -55,10 +62,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     every branch.  The table lives under the folder named by
     ``spark.checkpoint.dir`` (see ``scratch_path``): it is computed once,
     written once, needs no executor-side cache, and, unlike a cache, survives
-    the loss of executors.  Each call writes a new folder; nothing is
-    overwritten or removed.
+    the loss of executors.  Each call writes a new folder; it stays unless the
+    call is made in a ``dropping_staged`` block.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    made = _STAGED.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def dropping_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``cut_lineage`` stages in this block when the block ends.
+
+    The block must write its result; frames over staged copies are of no use
+    after it.  Sessions without a SparkContext keep the copies.
+    """
+    made: list[str] = []
+    token = _STAGED.set(made)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        sc = _context(spark)
+        for path in made if sc is not None else ():
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
