@@ -341,8 +341,8 @@ def duplicate_subject_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour: messages, topics, readings, subjects, production span."""
-    messages = feed_by_message(spark, data_dir)
-    return feed_audit.hourly_coverage(readings(messages, keep=["message_id"]), messages)
+    return feed_audit.hourly_coverage(
+        readings(feed_by_message(spark, data_dir), keep=["message_id", "topic", "produced_at"]))
 
 
 # Roll-ups ------------------------------------------------------------------------
