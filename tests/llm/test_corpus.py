@@ -116,6 +116,20 @@ def test_cutoffs_are_proven_or_absent(spark):
     assert few.count() == 0
 
 
+def test_rules_reach_strata_with_few_labels(spark):
+    # Made-up signals: the bad texts have many symbols, a few good ones repeat lines.
+    rows = [(1000 * k + i, lang, int(i >= 230), 1 if i < 230 else 8 + i % 20, int(i % 100 == 0))
+            for k, lang in enumerate(["de", "en", "es", None]) for i in range(260)]
+    signals = (spark.createDataFrame(rows, "doc_id long, lang string, bad int, n_symbols long, n_dup_lines long")
+               .selectExpr("*", "1 - bad quality", "100L n_words", "100L word_chars", "2L n_capitals", "3L n_lines",
+                           "0L n_repeat_words", "false base_failed"))
+    cutoffs = quality.learned_cutoffs(signals.drop("quality"), signals.select("doc_id", "quality"))
+    kept = quality.judge(signals, cutoffs).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    assert dict(map(tuple, kept)) == {0: 0.0, 1: 1.0}
+    fewer = signals.where("doc_id % 1000 >= 20")  # 210 good texts prove nothing
+    assert quality.learned_cutoffs(fewer.drop("quality"), fewer.select("doc_id", "quality")).count() == 0
+
+
 def test_encoder_equals_the_tokenizer(texts):
     path, rng = tokenizer_file("byte_bpe_50k.json"), random.Random(2)
     odd = ["".join(rng.choice(" \n\t ab.'sé漢\xa0\x1c\r!_<|endoftext|>") for _ in range(30)) for _ in range(500)]

@@ -3,20 +3,21 @@
 Base signals are counted for every whole text.  Each *rule* rejects texts
 whose share of something bad (symbols, repeated words, repeated lines, capital
 letters) exceeds a cutoff.  Cutoffs are chosen per stratum (language) on a
-labelled holdout: going from lax to strict, a cutoff is accepted while the
-exact binomial test refutes, at the corrected level, that the rule rejects more
-than its share of good texts.  Testing in this fixed order stops at the first
-failure, so only the number of (stratum, rule) pairs needs a correction; the
-level is divided by it.  With confidence ``1 - error``, every stratum loses at
-most ``risk`` of its good texts to the rules.  A stratum with too few labels
-to prove anything keeps its texts.
+labelled holdout, so that all rules together reject at most ``risk`` of its good
+texts, in every stratum at once with confidence ``1 - error``.  A cutoff at the
+r-th largest share among the good texts gives up r of the n + 1 equally likely
+places of a new good text (a distribution-free tolerance limit).  The number of
+places that a stratum can give up follows from the exact binomial test and is
+dealt to the rules in turn, starting with what its bad texts have most of; this
+order does not look at the good texts.  A stratum with too few labels to prove
+anything keeps its texts.
 
 Everything runs as Spark SQL expressions on the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalwash.llm.staging import staged
@@ -86,39 +87,46 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup
            "base_failed", "__words", "__lines")
 
 
-def _tail(risk: float) -> Column:
-    """P(at most ``wrong`` of ``good`` texts rejected) if each is with probability ``risk``."""
+def _places(risk: float) -> Column:
+    """The largest r for which P(under r of ``good`` texts rejected) is at most
+    ``level`` if each is with probability ``risk``."""
     return F.expr(f"""
-        CASE WHEN wrong > good * {risk}D THEN 1D ELSE aggregate(
-            sequence(0L, wrong), struct(good * ln(1 - {risk}D) AS term, 0D AS total),
+        aggregate(sequence(0L, cast(good * {risk}D AS long)),
+            struct(good * ln(1 - {risk}D) AS term, 0D AS total, 0L AS r),
             (s, i) -> struct(s.term + ln(greatest(good - i, 1L) / (i + 1D) * {risk / (1 - risk)}D) AS term,
-                             s.total + exp(s.term) AS total),
-            s -> s.total) END""")
+                             s.total + exp(s.term) AS total,
+                             s.r + if(s.total + exp(s.term) <= level, 1L, 0L) AS r),
+            s -> s.r)""")
 
 
 def safe_cutoffs(holdout: DataFrame, stratum: str, *, risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """The strictest proven cutoff of every rule and stratum.
+    """The strictest proven cutoffs of every stratum.
 
     ``holdout`` has the signals, the stratum and ``good`` (true for texts that
     should stay).  Returns one row per stratum: ``stratum`` and ``cutoffs``, a
     map from rule to cutoff; rules without a proven cutoff are absent.
     """
-    own = risk / len(RULES)
     shares = F.array(*(F.struct(F.lit(k).alias("rule"), F.expr(v).alias("share")) for k, v in RULES.items()))
-    bins = (holdout.where("good AND NOT base_failed")
-            .select(F.col(stratum).alias("stratum"), F.inline(shares))
+    bins = (holdout.where("NOT base_failed").select(F.col(stratum).alias("stratum"), "good", F.inline(shares))
             # A text of bin c is rejected by every cutoff below c / STEPS.
-            .groupBy("stratum", "rule", F.ceil(F.least("share", F.lit(1.0)) * STEPS).cast("int").alias("bin")).count())
-    # One row for each of the few cutoffs, whatever the number of labels.
+            .groupBy("stratum", "rule", F.ceil(F.least("share", F.lit(1.0)) * STEPS).cast("int").alias("bin"))
+            .agg(F.count_if("good").alias("count"), F.count_if(~F.col("good")).alias("bad"),
+                 F.sum(F.when(~F.col("good"), F.col("share")).otherwise(0.0)).alias("bad_share")))
+    # One row for each stratum and rule, whatever the number of labels.
     counts = bins.groupBy("stratum", "rule").agg(
-        F.sum("count").alias("good"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("by_bin"))
-    level = counts.agg((F.lit(error) / F.greatest(F.count("*"), F.lit(1))).alias("level"))
-    tried = counts.select("stratum", "rule", "good", "by_bin", F.explode(F.sequence(F.lit(1), F.lit(STEPS - 1))).alias("cut"))
-    tried = tried.withColumn("wrong", F.expr(
-        "aggregate(map_entries(by_bin), 0L, (n, e) -> n + if(e.key > cut, e.value, 0L))"))
-    failed = tried.select("stratum", "rule", "cut", _tail(own).alias("p")).crossJoin(F.broadcast(level))
-    proven = (failed.groupBy("stratum", "rule").agg(F.max(F.when(F.col("p") > F.col("level"), F.col("cut"))).alias("last"))
-              .select("stratum", "rule", (F.coalesce("last", F.lit(0)) + 1).alias("cut")).where(F.col("cut") < STEPS))
+        F.sum("count").alias("good"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("by_bin"),
+        (F.sum("bad_share") / F.nullif(F.sum("bad"), F.lit(0))).alias("own"),
+        F.sum("bad").alias("bad"), F.sum("bad_share").alias("bad_share"))
+    level = counts.agg((F.lit(error * len(RULES)) / F.greatest(F.count_if(F.col("good") > 0), F.lit(1))).alias("level"))
+    # A stratum without bad texts goes by those of all strata.
+    rule = Window.partitionBy("rule")
+    every = F.sum("bad_share").over(rule) / F.nullif(F.sum("bad").over(rule), F.lit(0))
+    ranked = counts.withColumn("weight", F.coalesce("own", every, F.lit(0.0))).withColumn(
+        "turn", F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("weight"), "rule")))
+    dealt = ranked.crossJoin(F.broadcast(level)).withColumn("places", _places(risk)).withColumn(
+        "places", F.expr(f"(places + {len(RULES)} - turn) DIV {len(RULES)}"))
+    proven = dealt.withColumn("cut", F.expr(f"""get(filter(sequence(1, {STEPS - 1}), c ->
+        aggregate(map_entries(by_bin), 0L, (n, e) -> n + if(e.key > c, e.value, 0L)) < places), 0)""")).where("cut IS NOT NULL")
     return proven.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", F.col("cut") / STEPS))).alias("cutoffs"))
 
