@@ -216,6 +216,19 @@ def test_personal_data_by_format_and_label(spark):
     assert found[101].text is None and "555" not in found[102].text
 
 
+def redacted(spark, texts: list[str]) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in pii.redact(pii.personal_data(rows)).orderBy("doc_id").collect()]
+
+
+def test_secrets_are_found_under_their_own_label(spark):
+    # Made-up credentials.
+    shapes = ['Config: token = "{}" end', "Authorization: Bearer {} end", "see https://host/x?token={}&page=2 end", '{{"token": "{}"}}']
+    secrets = [hashlib.sha512(str(i).encode()).hexdigest() * 3 for i in range(40)]
+    found = redacted(spark, [shapes[i % 4].format(s) for i, s in enumerate(secrets)])
+    assert found == [shapes[i % 4].format("[SECRET]") for i in range(40)]
+
+
 def test_segmentations_are_distinct_and_decode():
     lattices = sampling.Lattices(tokenizer_file("piece_bpe_32k.model"))
     texts = ["▁the▁answer", "", "▁漢\U0001F600▁▁x", "a"]

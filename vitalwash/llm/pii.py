@@ -2,7 +2,7 @@
 
 Emails, IP addresses, payment cards and phone numbers are matched by format.
 Other identifiers have no format of their own but a telling label before them,
-as in ``token = "..."``.  Such labels are learned from the corpus.  Values that
+as in ``token = "..."`` or ``Bearer ...``.  Such labels are learned from the corpus.  Values that
 look like credentials are the seeds; a label's confidence is the share of its
 distinct values that are trusted, and a value found under a confident label is
 trusted under every other label.  After a few rounds over the graph of labels
@@ -27,8 +27,14 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A label, a separator and a value of four or more characters.
-LABELLED = r"(?<![A-Za-z_])[A-Za-z_]{2,30}+[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?[^\s\"',;]{4,200}"
+#: Labels before a value of four or more characters, which is group 1: with a
+#: separator, or a plain word before letters with digits.  A match ends where the
+#: value starts, so that labels inside a value are found too.
+LABELS = {
+    "labelled": r"(?<![A-Za-z_])[A-Za-z_]{2,30}+[\"']?[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?(?=([^\s\"',;]{4,}+))",
+    "followed": r"(?<![A-Za-z_])[A-Za-z_]{2,30}+[\x20\t]{1,3}[\"']?"
+                r"(?=((?=[^\s\"',;0-9]*+[0-9])(?=[^\s\"',;A-Za-z]*+[A-Za-z])[^\s\"',;]{4,}+))",
+}
 #: Values that are seeds: long, of one run, with letters and digits.
 CREDENTIAL = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]{20,}=*$"
 NAMES = [*FORMATS, "secret"]
@@ -67,16 +73,21 @@ def format_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``base``, the spans matched by format, and ``labelled``, the values
     that follow a label, to the columns of ``docs``.  NULL text is empty."""
     rows = docs.withColumn("__text", F.coalesce(F.col(text), F.lit("")))
-    patterns = FORMATS | {"labelled": LABELLED}
-    rows = rows.withColumns({f"__{k}": F.regexp_extract_all("__text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
+    patterns = FORMATS | LABELS
+    rows = rows.withColumns({f"__{k}": F.regexp_extract_all("__text", F.lit(p), F.lit(0)) for k, p in patterns.items()}
+                            | {f"__{k}_values": F.regexp_extract_all("__text", F.lit(p), F.lit(1)) for k, p in LABELS.items()})
     rows = rows.withColumns({f"__{k}": _located("__text", p, f"__{k}") for k, p in patterns.items()})
     base = F.array_sort(F.concat(*(F.expr(
         f"transform(filter(__{k}, x -> {VALID[k]}), x -> struct(x.a AS a, {i} AS kind, x.b AS b))")
         for i, k in enumerate(FORMATS))))
-    labelled = F.expr(r"""transform(__labelled, x -> struct(
-        lower(regexp_extract(x.m, '^[A-Za-z_]+', 0)) AS label,
-        regexp_extract(x.m, '[=:][ \\t]*["\\\']?(.*)$', 1) AS value, x.b AS b))""")
-    return rows.withColumns({"base": base, "labelled": labelled}).drop("__text", *(f"__{k}" for k in patterns))
+    # A plain word is another label than the same word with a separator.  The
+    # value of a URL parameter ends at the next parameter.
+    labelled = F.concat(*(F.expr(f"""filter(zip_with(__{k}, __{k}_values, (x, v) -> struct(
+        concat(lower(regexp_extract(x.m, '^[A-Za-z_]+', 0)), '{end}') AS label,
+        split(v, '&[A-Za-z_]+=')[0] AS value, x.b AS a)), x -> length(x.value) >= 4)""")
+        for k, end in (("labelled", ""), ("followed", " "))))
+    return rows.withColumns({"base": base, "labelled": labelled}).drop(
+        "__text", *(f"__{k}" for k in patterns), *(f"__{k}_values" for k in LABELS))
 
 
 def confident_labels(values: DataFrame, *, rounds: int = 3, confidence: float = 0.8, support: int = 5) -> DataFrame:
@@ -116,8 +127,11 @@ def with_learned(found: DataFrame) -> DataFrame:
     found = staged(found.withColumn("__row", F.monotonically_increasing_id()))
     values = found.select("__row", F.inline("labelled"))
     labels = confident_labels(values.select("label", "value"))
-    learned = values.join(labels, "label", "left_semi").groupBy("__row").agg(F.collect_list(
-        F.struct((F.col("b") - F.length("value")).alias("a"), F.lit(len(FORMATS)).alias("kind"), "b")).alias("__learned"))
+    learned = values.join(labels, "label", "left_semi").groupBy("__row").agg(F.collect_set(
+        F.struct("a", F.lit(len(FORMATS)).alias("kind"), (F.col("a") + F.length("value")).alias("b"))).alias("__found"))
+    # Of values inside each other, the outer one stays.
+    learned = learned.select("__row", F.expr("""filter(__found, x -> NOT exists(__found,
+        y -> y.a <= x.a AND x.b <= y.b AND y != x))""").alias("__learned"))
     fresh = "filter(__learned, x -> NOT exists(base, y -> y.a < x.b AND x.a < y.b))"
     spans = F.expr(f"if(__learned IS NULL, base, array_sort(concat(base, {fresh})))")
     return found.join(learned, "__row", "left").withColumn("spans", spans).drop("__row", "__learned", "labelled")
