@@ -229,6 +229,13 @@ def test_secrets_are_found_under_their_own_label(spark):
     assert found == [shapes[i % 4].format("[SECRET]") for i in range(40)]
 
 
+def test_secrets_under_rare_and_mixed_labels_are_found(spark):
+    # Made-up credentials.
+    secret = hashlib.md5(b"x").hexdigest()
+    assert redacted(spark, [f"key: {secret}", *(f"key: plain{i}" for i in range(9))]) == [
+        "key: [SECRET]", *(f"key: plain{i}" for i in range(9))]
+
+
 def test_segmentations_are_distinct_and_decode():
     lattices = sampling.Lattices(tokenizer_file("piece_bpe_32k.model"))
     texts = ["▁the▁answer", "", "▁漢\U0001F600▁▁x", "a"]

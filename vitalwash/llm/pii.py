@@ -7,7 +7,7 @@ look like credentials are the seeds; a label's confidence is the share of its
 distinct values that are trusted, and a value found under a confident label is
 trusted under every other label.  After a few rounds over the graph of labels
 and values, all values under confident labels are reported, whatever they look
-like.
+like.  Seeds are reported under any label, so they do not depend on the corpus.
 
 Everything runs as Spark SQL expressions on the JVM.
 """
@@ -123,11 +123,13 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_learned(found: DataFrame) -> DataFrame:
-    """Turn ``labelled`` values into ``spans`` by the labels learned from all of them."""
+    """Turn ``labelled`` values into ``spans``: seeds, and values of the labels learned from all of them."""
     found = staged(found.withColumn("__row", F.monotonically_increasing_id()))
     values = found.select("__row", F.inline("labelled"))
     labels = confident_labels(values.select("label", "value"))
-    learned = values.join(labels, "label", "left_semi").groupBy("__row").agg(F.collect_set(
+    chosen = (values.join(labels, "label", "left")
+              .where(F.col("score").isNotNull() | F.col("value").rlike(CREDENTIAL)))
+    learned = chosen.groupBy("__row").agg(F.collect_set(
         F.struct("a", F.lit(len(FORMATS)).alias("kind"), (F.col("a") + F.length("value")).alias("b"))).alias("__found"))
     # Of values inside each other, the outer one stays.
     learned = learned.select("__row", F.expr("""filter(__found, x -> NOT exists(__found,
