@@ -236,6 +236,11 @@ def test_secrets_under_rare_and_mixed_labels_are_found(spark):
         "key: [SECRET]", *(f"key: plain{i}" for i in range(9))]
 
 
+def test_secret_around_a_card_number_goes_whole(spark):
+    # A made-up token; its digits pass the card check.
+    assert redacted(spark, ["token = abcdef4539578763621486abcdef end"]) == ["token = [SECRET] end"]
+
+
 def test_segmentations_are_distinct_and_decode():
     lattices = sampling.Lattices(tokenizer_file("piece_bpe_32k.model"))
     texts = ["▁the▁answer", "", "▁漢\U0001F600▁▁x", "a"]

@@ -134,7 +134,7 @@ def with_learned(found: DataFrame) -> DataFrame:
     # Of values inside each other, the outer one stays.
     learned = learned.select("__row", F.expr("""filter(__found, x -> NOT exists(__found,
         y -> y.a <= x.a AND x.b <= y.b AND y != x))""").alias("__learned"))
-    fresh = "filter(__learned, x -> NOT exists(base, y -> y.a < x.b AND x.a < y.b))"
+    fresh = "filter(__learned, x -> NOT exists(base, y -> y.a <= x.a AND x.b <= y.b))"
     spans = F.expr(f"if(__learned IS NULL, base, array_sort(concat(base, {fresh})))")
     return found.join(learned, "__row", "left").withColumn("spans", spans).drop("__row", "__learned", "labelled")
 
