@@ -63,6 +63,11 @@ def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), normalised_rows(rel.fetchall())
 
 
+def _one_step_apart(x: tuple, y: tuple) -> bool:
+    return len(x) == len(y) and all(
+        abs(u - v) < 1.5e-6 if isinstance(u, float) and isinstance(v, float) else u == v for u, v in zip(x, y))
+
+
 def diff(spark_result: list[tuple], duck_result: list[tuple], limit: int = 5) -> str:
     """Empty when equal; otherwise a short description of the difference."""
     if spark_result == duck_result:
@@ -70,7 +75,11 @@ def diff(spark_result: list[tuple], duck_result: list[tuple], limit: int = 5) ->
     from collections import Counter
 
     a, b = Counter(spark_result), Counter(duck_result)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
+    only_a = sorted((a - b).elements(), key=_key)
+    only_b = sorted((b - a).elements(), key=_key)
+    # Equal values may lie on both sides of a rounding step.
+    if len(only_a) == len(only_b) and all(map(_one_step_apart, only_a, only_b)):
+        return ""
+    only_a, only_b = only_a[:limit], only_b[:limit]
     return (f"spark {len(spark_result)} rows, duckdb {len(duck_result)} rows\n"
             f"only in spark: {only_a}\nonly in duckdb: {only_b}")

@@ -68,6 +68,11 @@ def is_present_number(value: Column | str) -> Column:
     return v.isNotNull() & ~F.isnan(v)
 
 
+def is_finite_number(value: Column | str) -> Column:
+    """True when a number is not NULL, NaN or infinite."""
+    return F.coalesce(F.abs(_col(value)) < F.lit(float("inf")), F.lit(False))
+
+
 def lenient_date(c: Column | str) -> Column:
     """Text to date as a message field is read.
 

@@ -27,6 +27,7 @@ from vitalwash.operators.clean import (
     replace_sentinel,
     with_fences,
 )
+from vitalwash.operators.inventory import field_inventory
 from vitalwash.operators.quality import drop_sparse_rows, require_keys
 from vitalwash.operators.stats import (
     category_counts,
@@ -47,7 +48,7 @@ from vitalwash.plans.readings import (
     typed_records,
 )
 from vitalwash.profiles import BLANK_PROFILE, SENTINEL_PROFILE
-from vitalwash.session import cut_lineage
+from vitalwash.session import cut_lineage, setting
 from vitalwash.sources.tables import append_run, default_table
 
 BY = list(MESSAGE_KEY)
@@ -167,6 +168,9 @@ def outlier_fence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _readings(spark, data_dir)
     cols = list(IQR_COLUMNS) + ["bpm"]
     joined = with_fences(rows, BY, IQR_COLUMNS, ["bpm"], exact=True, bounded=True)
+    # An infinite value leaves fences undefined, and the cleaner then caps nothing.
+    fences = [f"__{side}_{c}" for c in cols for side in ("lo", "hi")]
+    joined = joined.withColumns({f: F.when(~F.isnan(f), F.col(f)) for f in fences})
     counted = joined.groupBy(*BY).agg(
         *[F.first(f"__{p}_{c}").alias(f"__{p}_{c}") for c in cols for p in ("n", "lo", "hi")],
         *[F.count(F.when(F.col(c) < F.col(f"__lo_{c}"), 1)).alias(f"__low_{c}") for c in cols],
@@ -345,6 +349,13 @@ def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         readings(feed_by_message(spark, data_dir), keep=["message_id", "topic", "produced_at"]))
 
 
+def feed_field_inventory(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Every field the producers really send, by topic and JSON type, written to
+    ``table``: shows data that the reading schema loses."""
+    with setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return append_run(field_inventory(feed(spark, data_dir)), table or default_table(spark, "field-inventory"))
+
+
 # Roll-ups ------------------------------------------------------------------------
 
 def subject_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

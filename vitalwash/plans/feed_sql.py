@@ -340,9 +340,10 @@ IMPUTE_BMI_NULL_DRAW_SQL = _draw_only(True)
 OUTLIER_FENCE_REPORT_SQL = READINGS_CTE + _fences("message_id") + """
 , f2 AS (
   SELECT message_id,
-    c1 - 3 * (c3 - c1) AS lo_c, c3 + 3 * (c3 - c1) AS hi_c, d1 - 3 * (d3 - d1) AS lo_d,
-    d3 + 3 * (d3 - d1) AS hi_d, s1 - 3 * (s3 - s1) AS lo_s, s3 + 3 * (s3 - s1) AS hi_s,
-    bm - 3 * bs AS lo_b, bm + 3 * bs AS hi_b
+    NULLIF(c1 - 3 * (c3 - c1), 'NaN') AS lo_c, NULLIF(c3 + 3 * (c3 - c1), 'NaN') AS hi_c,
+    NULLIF(d1 - 3 * (d3 - d1), 'NaN') AS lo_d, NULLIF(d3 + 3 * (d3 - d1), 'NaN') AS hi_d,
+    NULLIF(s1 - 3 * (s3 - s1), 'NaN') AS lo_s, NULLIF(s3 + 3 * (s3 - s1), 'NaN') AS hi_s,
+    NULLIF(bm - 3 * bs, 'NaN') AS lo_b, NULLIF(bm + 3 * bs, 'NaN') AS hi_b
   FROM fences
 )
 """ + " UNION ALL ".join(
@@ -436,6 +437,40 @@ SELECT id, date, count(*) AS readings, count(DISTINCT time) AS hours, avg(bpm) A
   sum(distance) AS distance, sum(calories) AS calories
 FROM cleaned WHERE id <> '"NaN"' AND message_id IN (SELECT message_id FROM sent) GROUP BY id, date""")
 
+FEED_FIELD_INVENTORY_SQL = READINGS_CTE + f"""
+, keys AS (SELECT message_id, record_no, e, unnest(list_distinct(json_keys(e))) AS field FROM rec)
+, kinds AS (
+  SELECT message_id, field, json_type(e, '$."' || field || '"') AS kind,
+    json_extract_string(e, '$."' || field || '"') AS x FROM keys)
+, named AS (
+  SELECT message_id, field, CASE WHEN kind = 'DOUBLE' AND lower(x) LIKE '%nan%' THEN 'nan'
+    WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('NULL', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(kind)
+    ELSE 'number' END AS json_type FROM kinds)
+SELECT m.topic, n.field, n.json_type, count(*) AS objects, count(DISTINCT n.message_id) AS messages,
+  min(m.produced_at) AS first_produced, max(m.produced_at) AS last_produced,
+  n.field IN ({", ".join(f"'{f}'" for f in READING_FIELDS)}) AS in_schema
+FROM named n JOIN feed_messages m ON n.message_id = m.message_id GROUP BY m.topic, n.field, n.json_type"""
+
+STREAM_HEART_RATE_ALERTS_SQL = READINGS_CTE + """
+, baseline AS (
+  SELECT id, avg(bpm) AS baseline_mean, stddev_samp(bpm) AS baseline_stddev FROM readings_history
+  WHERE isfinite(bpm) AND id <> '"NaN"' GROUP BY id HAVING count(DISTINCT bpm) > 1)
+SELECT r.message_id, r.record_no, r.id, r.time, r.bpm, b.baseline_mean, b.baseline_stddev,
+  (r.bpm - b.baseline_mean) / b.baseline_stddev AS deviation
+FROM readings r JOIN baseline b ON r.id = b.id WHERE abs(r.bpm - b.baseline_mean) > 3 * b.baseline_stddev"""
+
+# Readings of messages produced before two hours after their event hour began.
+_IN_TIME_CTE = READINGS_CTE.replace("), readings AS (", "), every AS (") + """
+, readings AS (
+  SELECT e.* FROM every e JOIN feed_messages m ON e.message_id = m.message_id
+  WHERE e.time IS NOT NULL AND m.produced_at AT TIME ZONE 'UTC' < e.time + INTERVAL 2 HOUR)
+"""
+STREAM_CLEAN_COMPLETE_HOURS_SQL = _clean("time", rows_cte=_IN_TIME_CTE)
+
+STREAM_CORRECT_STORED_HOURS_SQL = (
+    "SELECT lower(lpad(hex(message_id), 16, '0') || lpad(hex(record_no), 8, '0')) AS doc_id, * FROM ("
+    + CLEAN_FEED_BY_EVENT_HOUR_SQL + ")")
+
 # Streaming the typed readings stores exactly the filtered readings.
 STREAM_TYPED_READINGS_TO_STORE_SQL = DERIVE_EVENT_HOUR_SQL
 
@@ -475,5 +510,9 @@ REFERENCE_SQL = {
     "duplicate_subject_hours": DUPLICATE_SUBJECT_HOURS_SQL,
     "hourly_feed_coverage": HOURLY_FEED_COVERAGE_SQL,
     "stream_typed_readings_to_store": STREAM_TYPED_READINGS_TO_STORE_SQL,
+    "feed_field_inventory": FEED_FIELD_INVENTORY_SQL,
+    "stream_heart_rate_alerts": STREAM_HEART_RATE_ALERTS_SQL,
+    "stream_clean_complete_hours": STREAM_CLEAN_COMPLETE_HOURS_SQL,
+    "stream_correct_stored_hours": STREAM_CORRECT_STORED_HOURS_SQL,
     "subject_daily_summary": SUBJECT_DAILY_SUMMARY_SQL,
 }

@@ -14,12 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwash.columns import MEASURES, READING_FIELDS, SENTINEL, TEXT_FIELDS
+from vitalwash.columns import CSV_NA_TOKENS, IQR_COLUMNS, MEASURES, READING_FIELDS, SENTINEL, TEXT_FIELDS
 from vitalwash.functions.parsing import is_present_number, lenient_date, whole_number
 from vitalwash.operators.clean import clean_readings
 from vitalwash.operators.ordering import ordinal, running_max_before
 from vitalwash.operators.pack import pack_by_hour, pack_in_chunks, wire_record
 from vitalwash.operators.quality import column_presence, drop_sparse_rows
+from vitalwash.operators.summaries import hour_summaries, period_fences
 from vitalwash.operators.timeline import (
     distinct_hours,
     first_valid,
@@ -249,11 +250,15 @@ def carried_by_feed(rows: DataFrame) -> DataFrame:
     }).select(*CLEANED_COLUMNS)
 
 
+def cleanable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's readings as the cleaner gets them, before any statistics."""
+    return drop_sparse_rows(carried_by_feed(feed_rows(history(spark, data_dir))))
+
+
 def clean_history(spark: SparkSession, data_dir: str, scope: str, *, exact: bool = True) -> DataFrame:
     """Backfill cleaning of the published history with ``scope`` ('date' or
     'time') as the statistics scope."""
-    rows = cut_lineage(drop_sparse_rows(carried_by_feed(feed_rows(history(spark, data_dir)))))
-    return clean_readings(rows, SENTINEL_PROFILE, [scope], exact=exact, seed=DRAW_SEED,
+    return clean_readings(cut_lineage(cleanable(spark, data_dir)), SENTINEL_PROFILE, [scope], exact=exact, seed=DRAW_SEED,
                           null_safe=False).select(*CLEANED_COLUMNS)
 
 
@@ -282,6 +287,43 @@ def clean_history_hourly_approx(spark: SparkSession, data_dir: str, *,
                           table or default_table(spark, "history-hourly-approx"))
 
 
+def history_fences_by_period(spark: SparkSession, data_dir: str, *, summaries: str | None = None) -> DataFrame:
+    """Outlier fences of every day and month and of the whole history.
+
+    One small summary per event hour and measure goes to the table
+    ``summaries``; all periods are derived from those alone.
+    """
+    stored = append_run(hour_summaries(cleanable(spark, data_dir), IQR_COLUMNS),
+                        summaries or default_table(spark, "hour-summaries"))
+    return period_fences(stored)
+
+
+# Merging exports ----------------------------------------------------------------
+
+def same_form(rows: DataFrame) -> DataFrame:
+    """History rows in the form of parsed exports: missing numbers and the
+    missing-value tokens are NULL, dates are typed."""
+    numbers = {c: F.when(is_present_number(c), F.col(c)) for c in (*MEASURES, "hour")}
+    texts = {c: F.when(~F.col(c).isin(*CSV_NA_TOKENS), F.col(c)) for c in TEXT_FIELDS}
+    return rows.withColumns({**numbers, **texts, "date": lenient_date("date")}).select(*READING_FIELDS)
+
+
+def merge_readings(history_rows: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """Both inputs' readings, each once, with the number of rows of each input
+    that hold it.  Readings are the same when all fields are, NULL equal to
+    NULL; this is a grouping, so repeated rows combine before the shuffle."""
+    both = (history_rows.select(*READING_FIELDS, F.lit(1).alias("h"), F.lit(0).alias("e"))
+            .unionByName(export_rows.select(*READING_FIELDS, F.lit(0).alias("h"), F.lit(1).alias("e"))))
+    return both.groupBy(*READING_FIELDS).agg(F.sum("h").alias("history_rows"), F.sum("e").alias("csv_rows"))
+
+
+def merge_exports_into_history(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """The history and the CSV exports as one table without repeated readings,
+    written to ``table``; returns the rows written."""
+    merged = merge_readings(same_form(history(spark, data_dir)), read_history_csv(spark, data_dir))
+    return append_run(merged, table or default_table(spark, "history-merged"))
+
+
 def write_table(df: DataFrame, path: str, *, mode: str = "append", fmt: str = "parquet") -> None:
     """Write a job's result to a table folder (append by default)."""
     df.write.format(fmt).mode(mode).save(path)

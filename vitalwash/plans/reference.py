@@ -2,17 +2,9 @@
 
 from __future__ import annotations
 
+from vitalwash.plans import feed_sql, history_sql, store_sql
+
 
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL per job name, over the tables registered under their names."""
-    from vitalwash.plans import feed_sql
-
-    out: dict[str, str] = {}
-    out.update(feed_sql.REFERENCE_SQL)
-    try:
-        from vitalwash.plans import history_sql, store_sql
-    except ImportError:
-        return out
-    out.update(history_sql.REFERENCE_SQL)
-    out.update(store_sql.REFERENCE_SQL)
-    return out
+    return feed_sql.REFERENCE_SQL | history_sql.REFERENCE_SQL | store_sql.REFERENCE_SQL

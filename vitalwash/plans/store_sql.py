@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from vitalwash.columns import MEASURES
+from vitalwash.plans.feed_sql import CLEAN_FEED_BATCH_EXACT_SQL, DEDUPE_RESENT_MESSAGES_SQL
+
 COMPACT_SINK_REPLAYED_EPOCHS_SQL = """
 SELECT d.* FROM sink_documents d JOIN (
   SELECT run_id, epoch_id, max(written_at) AS latest FROM sink_documents GROUP BY run_id, epoch_id) m
@@ -22,7 +25,30 @@ FROM sink_documents d JOIN (
 ON d.run_id = m.run_id AND d.epoch_id = m.epoch_id
 WHERE d.written_at < m.latest"""
 
+_NO_KEY = """(id IS NULL OR id IN ('', '"NaN"') OR date IS NULL OR hour IS NULL OR isnan(hour))"""
+
+LOAD_KEYED_READINGS_TABLE_SQL = f"""
+SELECT id, date, hour, time AT TIME ZONE 'UTC' AS time, temperature, calories, distance, bpm, steps,
+  age, gender, bmi, doc_id, written_at
+FROM sink_documents WHERE NOT {_NO_KEY}
+QUALIFY row_number() OVER (PARTITION BY id, date, hour ORDER BY written_at DESC, doc_id DESC) = 1"""
+
+REPAIR_STORE_GAPS_SQL = ("WITH cleaned AS (" + CLEAN_FEED_BATCH_EXACT_SQL + "), sent AS ("
+                         + DEDUPE_RESENT_MESSAGES_SQL + """)
+SELECT c.* FROM cleaned c WHERE message_id IN (SELECT message_id FROM sent) AND NOT EXISTS (
+  SELECT 1 FROM sink_documents d WHERE d.id = c.id AND d.date = c.date AND d.hour = c.hour)""")
+
+DASHBOARD_POPULATION_CUBE_SQL = f"""
+SELECT date, concat_ws(',', CASE WHEN grouping(age) = 0 THEN 'age' END,
+    CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(bmi) = 0 THEN 'bmi' END) AS grouped_by,
+  age, gender, bmi, count(*) AS documents, count(DISTINCT id) FILTER (WHERE id <> '"NaN"') AS subjects,
+  {", ".join(f"avg({c}) FILTER (WHERE isfinite({c})) AS {c}" for c in MEASURES)}
+FROM ({COMPACT_SINK_REPLAYED_EPOCHS_SQL}) GROUP BY date, CUBE (age, gender, bmi)"""
+
 REFERENCE_SQL = {
+    "load_keyed_readings_table": LOAD_KEYED_READINGS_TABLE_SQL,
+    "repair_store_gaps": REPAIR_STORE_GAPS_SQL,
+    "dashboard_population_cube": DASHBOARD_POPULATION_CUBE_SQL,
     "compact_sink_replayed_epochs": COMPACT_SINK_REPLAYED_EPOCHS_SQL,
     "sink_epoch_audit": SINK_EPOCH_AUDIT_SQL,
     "stream_restart_replays": STREAM_RESTART_REPLAYS_SQL,
