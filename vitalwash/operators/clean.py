@@ -233,8 +233,18 @@ def with_choices(df: DataFrame, by: Sequence[str], mode_cols: Sequence[str], *,
             eligible = (v.isNotNull() & (v != F.lit(token))) if draw_replaces == "sentinel" else F.lit(True)
             exprs["__draw"] = F.min_by(v, F.when(eligible, _draw_key(draw_col, by, seed, v))).over(w)
         return d.withColumns(exprs).drop(*counts)
+    choices = choice_stats(source if source is not None else df, by, mode_cols, fallbacks=fallbacks,
+                           count_missing=count_missing, draw_col=draw_col, draw_replaces=draw_replaces,
+                           token=token, seed=seed)
+    return attach(df, choices, by, null_safe=null_safe, small=small)
+
+
+def choice_stats(df: DataFrame, by: Sequence[str], mode_cols: Sequence[str], *,
+                 fallbacks: Mapping[str, str], count_missing: bool = True, draw_col: str | None = None,
+                 draw_replaces: str = "sentinel", token: str = SENTINEL, seed: str | int = 0) -> DataFrame:
+    """Per-scope category choices as a table, one row per scope (see
+    ``with_choices``)."""
     cols = list(mode_cols) + ([draw_col] if draw_col and draw_col not in mode_cols else [])
-    counts = category_counts(source if source is not None else df, cols, by)
     order = mode_order(count_missing)
     aggs = []
     for c in mode_cols:
@@ -244,8 +254,7 @@ def with_choices(df: DataFrame, by: Sequence[str], mode_cols: Sequence[str], *,
         value = F.col("value")
         eligible = (value.isNotNull() & (value != F.lit(token))) if draw_replaces == "sentinel" else F.lit(True)
         aggs.append(seeded_draw(draw_col, by, seed, eligible).alias("__draw"))
-    choices = counts.groupBy(*by).agg(*aggs)
-    return attach(df, choices, by, null_safe=null_safe, small=small)
+    return category_counts(df, cols, by).groupBy(*by).agg(*aggs)
 
 
 def _check_draw_rule(replaces: str) -> None:
@@ -336,16 +345,21 @@ def clean_readings(df: DataFrame, profile: Profile = SENTINEL_PROFILE,
     if colocate and not small:
         df = df.repartition(*by)
     caps = list(p.iqr_columns) + list(p.sigma_columns)
-    fenced = with_fences(df, by, p.iqr_columns, p.sigma_columns, exact=exact, iqr_k=p.iqr_k,
-                         sigma_k=p.sigma_k, bounded=bounded, null_safe=null_safe, small=small)
-    capped = _capped(fenced, caps).select(*df.columns)
-
-    filled = scope_stats(capped, by, _fill_exprs(p.measures), bounded=bounded,
-                         null_safe=null_safe, small=small)
-    chosen = with_choices(filled, by, p.mode_columns, fallbacks=p.fallbacks, count_missing=True,
-                          draw_col=p.draw_column, draw_replaces=p.draw_replaces, token=p.sentinel,
-                          seed=seed, bounded=bounded, null_safe=null_safe, small=small,
-                          source=df)
+    rules = {"exact": exact, "iqr_k": p.iqr_k, "sigma_k": p.sigma_k}
+    choices = {"fallbacks": p.fallbacks, "draw_col": p.draw_column, "draw_replaces": p.draw_replaces,
+               "token": p.sentinel, "seed": seed}
+    where = {"null_safe": null_safe, "small": small}
+    if bounded and by and not small:
+        fenced = with_fences(df, by, p.iqr_columns, p.sigma_columns, bounded=True, **rules, **where)
+        filled = scope_stats(_capped(fenced, caps).select(*df.columns), by, _fill_exprs(p.measures), bounded=True,
+                             **where)
+        chosen = with_choices(filled, by, p.mode_columns, bounded=True, **choices, **where)
+    else:
+        # Fences and choices both come from the rows as given, so one table carries them.
+        first = attach(fence_stats(df, by, p.iqr_columns, p.sigma_columns, **rules),
+                       choice_stats(df, by, p.mode_columns, **choices), by, null_safe=null_safe, staged=False)
+        capped = _capped(attach(df, first, by, **where), caps)
+        chosen = scope_stats(capped, by, _fill_exprs(p.measures), **where)
     fills: dict[str, Column] = {c: _filled(c, 0.0) for c in p.measures}
     for c in p.mode_columns:
         missing = F.col(c).isNull()

@@ -26,7 +26,7 @@ APPROX_ACCURACY = 1000
 
 
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str], *,
-           null_safe: bool = True, small: bool = False) -> DataFrame:
+           null_safe: bool = True, small: bool = False, staged: bool = True) -> DataFrame:
     """Left-join per-scope ``stats`` (one row per ``by`` value) onto ``df``.
 
     ``null_safe`` makes NULL scope keys match each other (a NULL event hour is
@@ -35,10 +35,11 @@ def attach(df: DataFrame, stats: DataFrame, by: Sequence[str], *,
     them.  Others are written as a table first, so that their size is known
     when the join is planned: up to ``spark.sql.autoBroadcastJoinThreshold``
     they are broadcast and the rows stay where they are; beyond it the join is
-    a sort-merge join with skew splitting.
+    a sort-merge join with skew splitting.  ``staged=False`` leaves that out, for
+    joins of two statistics tables.
     """
     by = list(by)
-    if not small:
+    if staged and not small:
         stats = cut_lineage(stats)
     if not null_safe:
         side = F.broadcast(stats) if small else stats
