@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwash.llm.components import component_roots
@@ -26,7 +26,7 @@ BLOCK = 8192
 CHUNK = 256
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Unit vectors as rows, in double precision; short vectors end in zeros."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -37,16 +37,23 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def has_direction(vector: str) -> Column:
+    """Whether a vector has a cosine with others: not NULL, empty or zero, and all components finite."""
+    return F.coalesce(F.expr(f"""`{vector}` IS NOT NULL AND size(`{vector}`) > 0
+        AND forall(`{vector}`, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))
+        AND exists(`{vector}`, x -> x <> 0)"""), F.lit(False))
+
+
 def _centroids(vectors: DataFrame, cells: int, width: int, rounds: int) -> np.ndarray:
     """Spherical k-means over all vectors; only sums per cell reach the driver."""
     start = vectors.orderBy(F.xxhash64("node"), "node").limit(cells).select("vec").toArrow()
-    centres = _matrix(start.column(0), width)
+    centres = unit_vectors(start.column(0), width)
     for _ in range(rounds if cells > 1 else 0):
         def sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(centres)
             for batch in batches:
                 if len(batch):
-                    x = _matrix(batch.column(0), width)
+                    x = unit_vectors(batch.column(0), width)
                     np.add.at(total, (x @ centres.T).argmax(1), x)
             cell, axis = np.nonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -73,7 +80,7 @@ def _pairs_of_blocks(centres: np.ndarray, blocks: np.ndarray, width: int, thresh
         for whole in batches:
             for i in range(0, len(whole), 1024):
                 batch = whole.slice(i, 1024)
-                x = _matrix(batch.column("vec"), width)
+                x = unit_vectors(batch.column("vec"), width)
                 near = x @ centres.T
                 home = near.argmax(1)
                 gap = apart[home] if apart is not None else np.sqrt(np.maximum(
@@ -96,7 +103,7 @@ def _compare(blocks: int, width: int, threshold: float):
         pair, low = table["pair"][0].as_py(), np.asarray(table["is_low"])
         same = pair // blocks == pair % blocks
         node, copies = np.asarray(table["node"]), np.asarray(table["copies"])
-        x = _matrix(table["vec"], width)
+        x = unit_vectors(table["vec"], width)
         left = np.arange(len(x)) if same else np.flatnonzero(low)
         right = left if same else np.flatnonzero(~low)
         count, root = np.zeros(len(x), np.int64), np.arange(len(x))
@@ -133,10 +140,7 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     component NULL and is not kept.  Distinct vectors are told apart by a
     64-bit hash.
     """
-    usable = F.expr(f"""`{vector}` IS NOT NULL AND size(`{vector}`) > 0
-        AND forall(`{vector}`, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))
-        AND exists(`{vector}`, x -> x <> 0)""")
-    one = rows.select(F.col(key).alias("id"), F.when(F.coalesce(usable, F.lit(False)), F.col(vector)).alias("vec"))
+    one = rows.select(F.col(key).alias("id"), F.when(has_direction(vector), F.col(vector)).alias("vec"))
     one = one.withColumn("node", F.when(F.col("vec").isNotNull(), F.xxhash64("vec")))
     distinct = staged(one.where("vec is not null").groupBy("node").agg(
         F.first("vec").alias("vec"), F.count("*").alias("copies"), F.min("id").alias("first")))
@@ -151,7 +155,7 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, n = np.unique((_matrix(batch.column(0), width) @ centres.T).argmax(1), return_counts=True)
+            cell, n = np.unique((unit_vectors(batch.column(0), width) @ centres.T).argmax(1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
 
     sizes = np.zeros(cells, np.int64)
