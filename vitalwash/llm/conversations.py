@@ -27,19 +27,23 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 _NEXT = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (ASSISTANT, "u"): USER, (USER, "a"): ASSISTANT}
 _NEEDED = {START: "user", SYSTEM: "user", ASSISTANT: "user", USER: "assistant"}
 _LEGAL = {"su", "ua", "au"}
+_FAULTS = ("blank", "duplicate", "truncated")
 # How much cheaper one way must be for another to have no chance: the most that it takes to go on like the other.
 _HOPELESS = [(START, ASSISTANT, 3), (START, USER, 5), (SYSTEM, ASSISTANT, 0), (SYSTEM, USER, 2),
              (USER, ASSISTANT, 2), (ASSISTANT, USER, 2)]
 
 
 class Edit(NamedTuple):
-    """One step of a repair: K(eep), R(erole), D(elete) or I(nsert), with the turn it leaves."""
+    """One step of a repair: K(eep), R(erole), D(elete) or I(nsert), with the turn it leaves,
+    the row's fault and the role it had."""
 
     letter: str
     cost: int
     turn: int | None
     role: str | None
     text: str | None
+    fault: str | None = None
+    was: str | None = None
 
 
 class _Step:
@@ -117,14 +121,14 @@ class Repair:
         ways: dict[int, tuple[int, _Step]] = {}
         extra = int(fault == "truncated")
         for state, (cost, step) in self.ways.items():
-            self._offer(ways, state, cost + 3, step, Edit("D", 3, turn, None, None))
+            self._offer(ways, state, cost + 3, step, Edit("D", 3, turn, None, None, fault, role))
             if fault in ("blank", "duplicate"):
                 continue
             kept = _NEXT.get((state, (role or "")[:1]))
             if kept is not None:
-                self._offer(ways, kept, cost + extra, step, Edit("K", extra, turn, role, text))
+                self._offer(ways, kept, cost + extra, step, Edit("K", extra, turn, role, text, fault, role))
             new = _NEEDED[state]
-            self._offer(ways, _NEXT[state, new[0]], cost + 2 + extra, step, Edit("R", 2 + extra, turn, new, text))
+            self._offer(ways, _NEXT[state, new[0]], cost + 2 + extra, step, Edit("R", 2 + extra, turn, new, text, fault, role))
         for _, step in self.ways.values():
             self._drop(step)
         for state, other, gap in _HOPELESS:
@@ -177,12 +181,13 @@ def repaired_turns(rows: DataFrame) -> DataFrame:
     role fits nowhere, so such a row gets another or goes.
 
     Returns ``conv_id, place`` (from 0), ``edit`` (K, R, D or I), ``cost``,
-    ``turn, role`` and ``text``.  Keeping costs 0, a new role 2, deleting 3,
+    ``turn, role, text``, the row's ``fault`` and the role it had (``was``).
+    Keeping costs 0, a new role 2, deleting 3,
     inserting an empty turn 2, and a truncated row that stays 1 more.  Of equally
     cheap repairs that whose edits come first in the alphabet is taken.  An empty
     table gives no rows.
     """
-    names = ["conv_id", "place", "edit", "cost", "turn", "role", "text"]
+    names = ["conv_id", "place", "edit", "cost", "turn", "role", "text", "fault", "was"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready: list[tuple] = []
@@ -212,12 +217,43 @@ def repaired_turns(rows: DataFrame) -> DataFrame:
         if ready:
             yield packed()
 
-    key = rows.schema["conv_id"].dataType.simpleString()
+    key = "string" if rows.schema["conv_id"].dataType.simpleString() == "string" else "long"
     kinds = [pa.string() if key == "string" else pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(),
-             pa.string(), pa.string()]
-    return _in_order(rows).mapInArrow(
-        run, f"conv_id {'string' if key == 'string' else 'long'}, place long, edit string, cost long, turn long, "
-             "role string, text string")
+             *[pa.string()] * 4]
+    return _in_order(rows).mapInArrow(run, f"conv_id {key}, place long, edit string, cost long, turn long, "
+                                           "role string, text string, fault string, was string")
+
+
+class _Report:
+    """Sums up one conversation from its edits, which come in order."""
+
+    def __init__(self, conv: object):
+        self.conv, self.cost, self.letters, self.illegal = conv, 0, [], 0
+        self.faults = dict.fromkeys(_FAULTS, 0)
+        self.first, self.turn, self.turns, self.before = None, None, 0, None
+        self.hash, self.join = hashlib.sha256(), b""
+
+    def add(self, edit: Edit) -> None:
+        self.cost += edit.cost
+        self.letters.append(edit.letter)
+        if edit.letter != "D":
+            self.hash.update(self.join + f"{edit.role}:{edit.text}".encode())
+            self.join = b"\n"
+        if edit.letter == "I":
+            return
+        if edit.fault:
+            self.faults[edit.fault] += 1
+        if edit.turn is not None and (not self.turns or edit.turn != self.turn):
+            self.first = edit.turn if not self.turns else self.first
+            self.turn, self.turns = edit.turn, self.turns + 1
+        initial = (edit.was or "")[:1]
+        self.illegal += self.before is not None and self.before + initial not in _LEGAL
+        self.before = initial
+
+    def row(self) -> tuple:
+        gaps = self.turn - self.first + 1 - self.turns if self.turns else 0
+        return (self.conv, gaps, *self.faults.values(), self.illegal, self.cost, "".join(self.letters),
+                self.hash.hexdigest())
 
 
 def conversation_reports(rows: DataFrame) -> DataFrame:
@@ -229,42 +265,26 @@ def conversation_reports(rows: DataFrame) -> DataFrame:
     and ``repaired_sha256`` of the repaired ``role:text`` lines.  Rows and faults
     are as in ``repaired_turns``.
     """
-    faults = ["blank", "duplicate", "truncated"]
-    found = _in_order(rows)
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
-    initial = F.coalesce(F.substring("role", 1, 1), F.lit(""))
-    pair = F.concat(F.lag(initial).over(order), initial)
-    counts = found.withColumn("illegal", ~pair.isin(*_LEGAL)).groupBy("conv_id").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
-        *[F.count(F.when(F.col("fault") == f, 1)).alias(f) for f in faults], F.count_if("illegal").alias("illegal"))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Edits come in order, so one pass sums up each conversation."""
-        out: list[list] = []
+    edits = repaired_turns(rows)
+    key = dict(edits.dtypes)["conv_id"]
+    names = ["conv_id", "gaps", *_FAULTS, "illegal", "cost", "audit", "repaired_sha256"]
+    kinds = [pa.string() if key == "string" else pa.int64(), *[pa.int64()] * 6, pa.string(), pa.string()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(done: list[_Report]) -> pa.RecordBatch:
+            columns = list(zip(*(one.row() for one in done))) or [()] * len(names)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+
+        report = None
         for batch in batches:
             done = []
-            for conv, place, edit, cost, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv, place, *edit in zip(*(column.to_pylist() for column in batch.columns)):
                 if place == 0:
-                    done += out
-                    out = [[conv, 0, [], hashlib.sha256(), b""]]
-                one = out[0]
-                one[1] += cost
-                one[2].append(edit)
-                if edit != "D":
-                    one[3].update(one[4] + f"{role}:{text}".encode())
-                    one[4] = b"\n"
+                    done += [report] if report else []
+                    report = _Report(conv)
+                report.add(Edit(*edit))
             yield packed(done)
-        yield packed(out)
-
-    def packed(done: list[list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([d[0] for d in done], kind), pa.array([d[1] for d in done], pa.int64()),
-             pa.array(["".join(d[2]) for d in done], pa.string()), pa.array([d[3].hexdigest() for d in done], pa.string())],
-            names=["conv_id", "cost", "audit", "repaired_sha256"])
+        yield packed([report] if report else [])
 
-    edits = repaired_turns(rows)
-    kind = pa.string() if dict(edits.dtypes)["conv_id"] == "string" else pa.int64()
-    digests = edits.select("conv_id", "place", "edit", "cost", "role", "text").mapInArrow(
-        digest, f"conv_id {dict(edits.dtypes)['conv_id']}, cost long, audit string, repaired_sha256 string")
-    return counts.join(digests, counts["conv_id"].eqNullSafe(digests["conv_id"])).select(
-        counts["conv_id"], "gaps", *faults, "illegal", "cost", "audit", "repaired_sha256")
+    return edits.mapInArrow(run, f"conv_id {key}, gaps long, " + ", ".join(f"{f} long" for f in _FAULTS)
+                            + ", illegal long, cost long, audit string, repaired_sha256 string")
