@@ -261,3 +261,66 @@ def test_stages_keep_columns_and_clean_documents(spark, docs, tmp_path):
     for stage in (corpus.remove_repeated_passages, corpus.redact_personal_data):
         assert stage(spark, one, "").columns == docs.columns
     assert corpus.pack_sequences(spark, docs.limit(0), "").count() == 0
+
+
+def test_short_and_missing_texts_have_no_repeats(spark):
+    rows = spark.createDataFrame([(1, "short"), (2, "short"), (3, ""), (4, None)], "doc_id long, text string")
+    assert {(r.n_bytes, r.n_removed) for r in repeats.remove_repeats(rows).collect()} == {(5, 0), (0, 0)}
+    assert repeats.remove_repeats(rows.limit(0)).collect() == []
+
+
+def test_cutting_leaves_other_data_alone(spark):
+    # Made-up texts with a replacement character of their own, and columns named like those of the stages.
+    passage = "é" * 40
+    texts = ["one " + passage + " end", "two � y " + passage + "è end", "three �", None]
+    rows = spark.createDataFrame([(i, t, i, "b", 7) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_bytes int, base string, spans int")
+    cut = corpus.remove_repeated_passages(spark, rows, "").orderBy("doc_id").collect()
+    assert [r.text for r in cut] == [texts[0], "two � y end", texts[2], None]
+    again = corpus.redact_personal_data(spark, rows, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in rows.collect()]
+    assert [tuple(r)[2:] for r in cut] == [tuple(r)[2:] for r in rows.collect()]
+
+
+def test_ordinary_names_are_no_secrets(spark):
+    # Made-up names and one made-up credential under labels of odd forms.
+    texts = ["We read the covid-19-vaccination-campaign report", "see news/2029/03/07/storm-hits-the-coast-again today",
+             "the version release-2029-03-build-17-final works", "image assets/photos/summer-holiday-2028-large here"]
+    secret = hashlib.md5(b"y").hexdigest()
+    labels = ["key2 = {}", "token =      {}", "a_very_long_name_of_a_label_that_never_seems_to_end: {}", "Bearer     {}"]
+    assert redacted(spark, texts * 6 + [x.format(secret) for x in labels]) == texts * 6 + [x.format("[SECRET]") for x in labels]
+
+
+def test_base_spans_equal_plain_matches(spark):
+    # Made-up contacts: format matches alone, in code points.
+    text = "é\U0001F600 a@b.org, +1 (555) 010-2030; 10.0.0.1 10.0.0.256, 4539 5787 6362 1486 \U0001F600 x.y@z.co.uk 4539578763621487"
+    found = pii.format_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().base
+    plain = []
+    for kind, pattern in enumerate([r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                                    r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]):
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c.isdigit()]
+            luhn = sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+            if (kind == 0 or kind == 1 and all(int(p) <= 255 for p in m[0].split(".")) or kind == 3 and 10 <= len(digits) <= 15
+                    or kind == 2 and 14 <= len(digits) <= 19 and luhn % 10 == 0):
+                plain.append((m.start(), kind, m.end()))
+    assert [tuple(s) for s in found] == sorted(plain) and len(plain) == 5
+
+
+def test_probability_over_inclusion_adds_up_to_one():
+    """Short texts, all segmentations listed: the estimate from a sample is right on average."""
+    lattices = sampling.Lattices(tokenizer_file("piece_bpe_32k.model"))
+    keys = list(range(6000))
+    for text in ("▁answer", "▁the▁a"):
+        sums = np.zeros(len(keys))
+        for i, _, _, log_prob, _, inclusion in sampling.sample_texts(lattices, [text] * len(keys), keys, 3):
+            sums[i] += np.exp(log_prob) / inclusion
+        assert abs(sums.mean() - 1) < 4 * sums.std() / len(keys) ** 0.5 + 1e-9
+
+
+def test_long_record_headers_are_read(tmp_path):
+    record = warc.warc_record(1, "u", b"<p>x</p>", None, "2024-01-01T00:00:00Z")
+    first, rest = record.split(b"\r\n", 1)
+    (tmp_path / "long.warc").write_bytes(first + b"\r\nX-Note: " + b"n" * 200_000 + b"\r\n" + rest + record)
+    with warc.pa.OSFile(str(tmp_path / "long.warc")) as file:
+        assert [error for *_, error in warc.ArchiveFile(file).records()] == [None, None]

@@ -31,12 +31,14 @@ FORMATS = {
 #: separator, or a plain word before letters with digits.  A match ends where the
 #: value starts, so that labels inside a value are found too.
 LABELS = {
-    "labelled": r"(?<![A-Za-z_])[A-Za-z_]{2,30}+[\"']?[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?(?=([^\s\"',;]{4,}+))",
-    "followed": r"(?<![A-Za-z_])[A-Za-z_]{2,30}+[\x20\t]{1,3}[\"']?"
+    "labelled": r"(?<![A-Za-z_])[A-Za-z_]{2,}+[0-9]*+[\"']?[\x20\t]*+[=:][\x20\t]*+[\"']?(?=([^\s\"',;]{4,}+))",
+    "followed": r"(?<![A-Za-z_])[A-Za-z_]{2,}+[\x20\t]++[\"']?"
                 r"(?=((?=[^\s\"',;0-9]*+[0-9])(?=[^\s\"',;A-Za-z]*+[A-Za-z])[^\s\"',;]{4,}+))",
 }
-#: Values that are seeds: long, of one run, with letters and digits.
-CREDENTIAL = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]{20,}=*$"
+#: Values that are seeds: long, and with a part that looks random.  That is an unbroken run of letters and digits
+#: of 20 characters, or of 12 that changes between the two often.  Names, paths and slugs have shorter words.
+CREDENTIAL = (r"^(?=[A-Za-z0-9+/_-]{20,}=*$)(?:.*[^A-Za-z0-9])?(?:(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20}"
+              r"|(?=[A-Za-z0-9]{12})[A-Za-z]*(?:[0-9]+[A-Za-z]+){3})")
 NAMES = [*FORMATS, "secret"]
 
 

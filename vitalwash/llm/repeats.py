@@ -71,8 +71,10 @@ def _anchor_ranges(text: bytes, base: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _shared(h: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by hash and document, starts of equal hashes, and which of those have several documents."""
     order = np.lexsort((doc, h))
+    if not len(order):
+        return order, order, np.empty(0, bool)
     h, doc = h[order], doc[order]
-    start = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1]))) if len(h) else np.empty(0, np.int64)
+    start = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
     end = np.append(start[1:], len(h)) - 1
     return order, start, doc[start] != doc[end]
 
@@ -303,13 +305,14 @@ def merged_spans(codes: np.ndarray) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", *, as_text: bool = False) -> DataFrame:
     """Remove what documents with a smaller key have.
 
     Adds to the columns of ``docs``: ``kept`` (the remaining bytes of the UTF-8
-    text; a cut may fall inside a character), ``n_bytes``, ``n_removed`` and
+    text; a cut may fall inside a character; ``as_text`` makes it text without
+    such broken characters), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (maximal runs removed).  NULL text is empty, and texts under 50
-    bytes stay whole.  Rows with equal keys do not touch each other; a NULL key
+    bytes stay whole.  Columns of ``docs`` named like the new ones are replaced.  Rows with equal keys do not touch each other; a NULL key
     is larger than all others.  Keys are whole numbers.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -336,15 +339,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for body, found in zip(batch.column("__text"), batch.column("__spans")):
                 body, cuts = body.as_py(), merged_spans(np.asarray(found.values)) if found.is_valid else []
                 ends = [0, *(b for _, b in cuts)]
-                kept = b"".join([body[a:b] for a, b in zip(ends, [*(a for a, _ in cuts), len(body)])])
-                rows.append((kept, len(body), len(body) - len(kept), len(cuts)))
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
+                left = [body[a:b] for a, b in zip(ends, [*(a for a, _ in cuts), len(body)])]
+                kept = "".join([x.decode("utf-8", "ignore") for x in left]) if as_text else b"".join(left)
+                rows.append((kept, len(body), len(body) - sum(map(len, left)), len(cuts)))
+            kinds = (pa.string() if as_text else pa.binary(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in others), *(pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, kinds))],
                 names=[*others, "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = docs.select(*(f"`{c}`" for c in others)).schema
-    for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
+    for name, kind in (("kept", "string" if as_text else "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
         schema = schema.add(name, kind)
     return joined.mapInArrow(run, schema)
 

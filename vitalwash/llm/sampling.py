@@ -37,7 +37,8 @@ TOGETHER = 1 << 20
 
 def uniform(seed: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
     """Numbers in (0, 1) that depend on the arguments alone."""
-    x = seed + (place.astype(np.uint64) * np.uint64(64) + np.uint64(draw)) * np.uint64(0x9E3779B97F4A7C15)
+    # Both factors are odd, so no place or draw is lost when products overflow.
+    x = seed + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95) + np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(np.float64) * 2.0**-52 + 2.0**-54

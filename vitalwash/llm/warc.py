@@ -125,7 +125,8 @@ class ArchiveFile:
 
     def _plain(self, at: int) -> tuple[bytes, int]:
         head = self._read(at, 1 << 16)
-        end = head.find(b"\r\n\r\n")
+        while (end := head.find(b"\r\n\r\n")) < 0 and head.startswith(b"WARC/") and at + len(head) < self.size:
+            head += self._read(at + len(head), len(head))
         length = re.search(rb"(?i)\r\ncontent-length: *([0-9]{1,15})\r\n", head[:end + 2])
         if end < 0 or not length:
             raise ValueError("no record header")
