@@ -18,46 +18,69 @@ import numpy as np
 #: White space that a pattern may join with the ASCII kind.
 UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 PART = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+#: Texts without these have single spaces and line ends between their words.
+RUNS = ("  ", " \n", "\n ", "\n\n", "\t", "\r", "\v", "\f")
 #: Characters of remembered parts after which a worker starts afresh.
 MEMORY = 10_000_000
 #: Marks that no such tokenizer joins with a letter before them.
 MARKS = ".,;:!?*$#%&"
+#: A text on which a tokenizer must give the same ids by parts as in one go.
+PROBE = "Word word, (word).\nWord's 12,5 word!\n\nWORD; é:\n\"word\"  word?\n\t{word}$$$\n#word &&& word... word!\n"
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, on request with offsets."""
+    """Encodes texts as little-endian unsigned 32-bit ids, on request with offsets.
+
+    A tokenizer that does join characters with white space after them gets
+    whole texts.  Remembered parts go by keys: a word after a space is its own
+    key, one after a line end keeps it, and any other part has a ``\\r`` before it.
+    """
 
     def __init__(self, path: str, offsets: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.offsets = Tokenizer.from_file(path), offsets
-        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[-1]
         self.known: dict = {}
         self.size = 0
+        self.by_parts = True
+        if not all(np.array_equal(a, b) for a, b in zip(self._parts_of_probe(), self._whole(PROBE))):
+            self.by_parts = False
+
+    def _parts_of_probe(self):
+        try:
+            return self.encode([PROBE])[0]
+        except (IndexError, KeyError, ValueError):  # its line ends are no tokens of their own
+            return [None]
 
     def _whole(self, text: str):
         found = self.tokenizer.encode(text, add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
         return (ids, np.array(found.offsets, np.int32).reshape(-1, 2)) if self.offsets else ids.tobytes()
 
-    def _learn(self, parts: list[str]) -> None:
-        """Remember new parts; those of one word are encoded as lines of one text.
-        Ids of a word with marks after it are those of the word, then of the marks."""
-        marked = {}
+    def _learn(self, new: set[str]) -> None:
+        """Remember new parts by their keys; those of one word are encoded as lines
+        of one text.  Ids of a word with marks after it are those of the word, then
+        of the marks."""
+        marked, known = {}, self.known
         if not self.offsets:
-            for p in parts:
-                word = p.rstrip(MARKS)
-                if len(word) < len(p) and word[-1:].isalpha() and word[-1] < "\u0250":
-                    marked[p] = word, p[len(word):]
-            bare = {x for pair in marked.values() for x in pair}
-            parts = [p for p in bare.union(parts) if p not in marked and p not in self.known]
-        words = [p for p in parts if p[0] > " " or p[0] == " " and p[1:2] > " "]
-        for p in set(parts).difference(words):
-            self.known[p] = self._whole(p)
+            for key in new:
+                if key[-1:] in MARKS:
+                    word = key.rstrip(MARKS)
+                    if word[-1:].isalpha() and word[-1] < "\u0250":
+                        marked[key] = word, "\r" + key[len(word):]
+            new = {x for pair in marked.values() for x in pair if x not in known}.union(new.difference(marked))
+        keys, words = [], []
+        for key in new:
+            part = " " + key if key[:1] not in ("\r", "\n") else key[1:] if key[0] == "\r" else key
+            if part[:1] > " " or part[:1] == " " and part[1:2] > " ":
+                keys.append(key), words.append(part)
+            else:
+                known[key] = self._whole(part)
         for i in range(0, len(words), 500):
-            some = words[i:i + 500]
-            joined = "\n".join(some) + "\n"
+            some = keys[i:i + 500]
+            joined = "\n".join(words[i:i + 500]) + "\n"
             if self.offsets:
                 found = self.tokenizer.encode(joined, add_special_tokens=False)
             else:
@@ -68,13 +91,24 @@ class TextEncoder:
             if self.offsets:
                 spans = np.array(found.offsets, np.int32).reshape(-1, 2)
                 base = spans[start, 0]
-                for p, s, e, b in zip(some, start.tolist(), end.tolist(), base):
-                    self.known[p] = ids[s:e], spans[s:e] - b
+                for key, s, e, b in zip(some, start.tolist(), end.tolist(), base):
+                    known[key] = ids[s:e], spans[s:e] - b
             else:
                 raw = ids.tobytes()
-                self.known.update((p, raw[4 * s:4 * e]) for p, s, e in zip(some, start.tolist(), end.tolist()))
-        self.known.update((p, self.known[word] + self.known[end]) for p, (word, end) in marked.items())
-        self.size += sum(map(len, parts)) + sum(map(len, marked))
+                known.update(zip(some, [raw[s:e] for s, e in zip((4 * start).tolist(), (4 * end).tolist())]))
+        known.update((key, known[word] + known[end]) for key, (word, end) in marked.items())
+        self.size += sum(map(len, new)) + sum(map(len, marked))
+
+    def _keys(self, text: str) -> list[str] | None:
+        """The keys of a text's parts; None if it must be encoded whole."""
+        if not self.by_parts or UNUSUAL_SPACE.search(text):
+            return None
+        if any(run in text for run in RUNS):
+            return [p[1:] if p[0] == " " and p[1:2] > " " else p if p[0] == "\n" and p[1:2] > " " else "\r" + p
+                    for p in PART.findall(text)]
+        keys = text.replace("\n", " \n").split(" ")
+        keys[0] = "\r" + keys[0]
+        return keys[keys[0] == "\r":]
 
     def encode(self, texts: list[str]) -> list:
         """For each text its ids as bytes, or with ``offsets`` an array of ids
@@ -82,20 +116,21 @@ class TextEncoder:
         if self.size > MEMORY:
             self.known, self.size = {}, 0
         known = self.known
-        cut = [None if UNUSUAL_SPACE.search(t) else PART.findall(t) for t in texts]
-        new = {p for parts in cut if parts for p in parts if p not in known}
+        cut = [self._keys(t) for t in texts]
+        new = set().union(*filter(None, cut)).difference(known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         if not self.offsets:
-            return [self._whole(t) if parts is None else b"".join([known[p] for p in parts])
-                    for t, parts in zip(texts, cut)]
+            return [self._whole(t) if keys is None else b"".join(map(known.__getitem__, keys)) for t, keys in zip(texts, cut)]
         out = []
-        for t, parts in zip(texts, cut):
-            if not parts:
+        for t, keys in zip(texts, cut):
+            if not keys:
                 out.append(self._whole(t))
                 continue
-            found = [known[p] for p in parts]
-            base = np.cumsum([0, *map(len, parts[:-1])])
+            found = [known[key] for key in keys]
+            # Only a key after a space is shorter than its part, and only one with a mark longer.
+            width = [len(key) + (key[:1] not in ("\r", "\n")) - (key[:1] == "\r") for key in keys]
+            base = np.cumsum([0, *width[:-1]])
             count = [len(x[0]) for x in found]
             out.append((np.concatenate([x[0] for x in found]),
                         np.concatenate([x[1] for x in found]) + np.repeat(base, count)[:, None]))
