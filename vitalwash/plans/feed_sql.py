@@ -9,7 +9,7 @@ smallest seeded MD5.
 
 from __future__ import annotations
 
-from vitalwash.columns import READING_FIELDS
+from vitalwash.columns import MEASURES, READING_FIELDS
 
 # Seed of the category draw, as in the jobs.
 DRAW_SEED = "vitalwash"
@@ -471,6 +471,13 @@ STREAM_CORRECT_STORED_HOURS_SQL = (
     "SELECT lower(lpad(hex(message_id), 16, '0') || lpad(hex(record_no), 8, '0')) AS doc_id, * FROM ("
     + CLEAN_FEED_BY_EVENT_HOUR_SQL + ")")
 
+_SPLIT = "SELECT '{}' AS domain, message_id, record_no, id, date, hour, time, age, gender, bmi, {} FROM readings WHERE {}"
+PUBLISH_HEALTH_TOPICS_SQL = READINGS_CTE + " UNION ALL ".join(
+    _SPLIT.format(name, ", ".join(c if c in own else f"CAST(NULL AS DOUBLE) AS {c}" for c in MEASURES),
+                  " OR ".join(f"{c} IS NOT NULL" for c in own))
+    for name, own in (("heart", ("bpm",)), ("activity", ("calories", "distance", "steps")),
+                      ("temperature", ("temperature",))))
+
 # Streaming the typed readings stores exactly the filtered readings.
 STREAM_TYPED_READINGS_TO_STORE_SQL = DERIVE_EVENT_HOUR_SQL
 
@@ -510,6 +517,7 @@ REFERENCE_SQL = {
     "duplicate_subject_hours": DUPLICATE_SUBJECT_HOURS_SQL,
     "hourly_feed_coverage": HOURLY_FEED_COVERAGE_SQL,
     "stream_typed_readings_to_store": STREAM_TYPED_READINGS_TO_STORE_SQL,
+    "publish_health_topics": PUBLISH_HEALTH_TOPICS_SQL,
     "feed_field_inventory": FEED_FIELD_INVENTORY_SQL,
     "stream_heart_rate_alerts": STREAM_HEART_RATE_ALERTS_SQL,
     "stream_clean_complete_hours": STREAM_CLEAN_COMPLETE_HOURS_SQL,

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwash.columns import CSV_NA_TOKENS, IQR_COLUMNS, MEASURES, READING_FIELDS, SENTINEL, TEXT_FIELDS
-from vitalwash.functions.parsing import is_present_number, lenient_date, whole_number
+from vitalwash.functions.parsing import is_finite_number, is_present_number, lenient_date, whole_number
 from vitalwash.operators.clean import clean_readings
 from vitalwash.operators.ordering import ordinal, running_max_before
 from vitalwash.operators.pack import pack_by_hour, pack_in_chunks, wire_record
 from vitalwash.operators.quality import column_presence, drop_sparse_rows
+from vitalwash.operators.subjects import heart_rate_trend, hourly_series, with_heart_rate_estimate
 from vitalwash.operators.summaries import hour_summaries, period_fences
 from vitalwash.operators.timeline import (
     distinct_hours,
@@ -298,6 +299,37 @@ def history_fences_by_period(spark: SparkSession, data_dir: str, *, summaries: s
     return period_fences(stored)
 
 
+# Subjects -----------------------------------------------------------------------
+
+def _known_subject():
+    return F.col("id").isNotNull() & (F.col("id") != "")
+
+
+def subject_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's history as an hourly series, gaps filled from its own
+    neighbouring readings."""
+    return hourly_series(_timed(spark, data_dir).filter(_known_subject()))
+
+
+def subject_heart_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's heart rate over the last week against the four weeks before."""
+    rows = normalize_date_hour(history(spark, data_dir)).filter(
+        _known_subject() & F.col("date_value").isNotNull() & is_finite_number("bpm"))
+    return heart_rate_trend(rows.select("id", F.col("date_value").alias("date"), "bpm"))
+
+
+def estimate_missing_heart_rate(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """An estimate of every reading's heart rate, learned from other dates.  The
+    history, with missing heart rates replaced by their estimates and the
+    measured ones as ``measured_bpm``, is written to ``table``."""
+    with dropping_staged(spark):
+        found = with_heart_rate_estimate(history(spark, data_dir))
+        measured = F.when(is_finite_number("bpm"), F.col("bpm"))
+        written = append_run(found.withColumns({"measured_bpm": measured, "bpm": F.coalesce(measured, "estimate")}),
+                             table or default_table(spark, "history-estimated"))
+    return written.select("row_index", F.col("measured_bpm").alias("bpm"), "estimate")
+
+
 # Merging exports ----------------------------------------------------------------
 
 def same_form(rows: DataFrame) -> DataFrame:

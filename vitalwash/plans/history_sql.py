@@ -107,7 +107,42 @@ SELECT COALESCE(s.time, g.time) AS time, COALESCE(s.history_readings, 0) AS hist
 FROM sent s FULL OUTER JOIN got g ON s.time = g.time
 WHERE s.time IS NULL OR g.time IS NULL"""
 
+SUBJECT_HEART_RATE_TREND_SQL = TIMED_CTE + """
+, d AS (SELECT id, date_value AS date, median(bpm) AS day_bpm FROM v
+        WHERE id <> '' AND date_value IS NOT NULL AND isfinite(bpm) GROUP BY ALL)
+, w AS (SELECT a.id, a.date, a.day_bpm,
+    avg(b.day_bpm) FILTER (WHERE a.date - b.date < 7) AS week_bpm, count(*) FILTER (WHERE a.date - b.date < 7) AS week_days,
+    avg(b.day_bpm) FILTER (WHERE a.date - b.date >= 7) AS before_bpm, count(*) FILTER (WHERE a.date - b.date >= 7) AS before_days
+  FROM d a JOIN d b ON a.id = b.id AND a.date - b.date BETWEEN 0 AND 34 GROUP BY ALL)
+SELECT *, week_bpm / NULLIF(before_bpm, 0) AS ratio FROM w"""
+
+_MEASURES = ("temperature", "calories", "distance", "bpm", "steps")
+
+
+def _on_the_line(c: str) -> str:
+    """The hour's own mean, or the value between the nearest hours that have one."""
+    near = (f"(SELECT {{0}} FROM m WHERE m.id = e.id AND m.{c} IS NOT NULL AND m.time {{1}} e.time "
+            f"ORDER BY m.time {{2}} LIMIT 1)")
+    t0, v0 = near.format("m.time", "<", "DESC"), near.format(f"m.{c}", "<", "DESC")
+    t1, v1 = near.format("m.time", ">", "ASC"), near.format(f"m.{c}", ">", "ASC")
+    return (f"COALESCE(m0.{c}, CASE WHEN {t1} - {t0} <= INTERVAL 24 HOUR THEN {v0} + ({v1} - {v0}) * "
+            f"epoch(e.time - {t0}) / epoch({t1} - {t0}) END) AS {c}")
+
+
+SUBJECT_HOURLY_SERIES_SQL = TIMED_CTE + f"""
+, r AS (SELECT * FROM t WHERE id <> '')
+, m AS (SELECT id, time, count(*) AS readings, {", ".join(f"avg({c}) FILTER (WHERE isfinite({c})) AS {c}" for c in _MEASURES)}
+        FROM r GROUP BY id, time)
+, n AS (SELECT id, time, lead(time) OVER (PARTITION BY id ORDER BY time) AS after FROM m)
+, e AS (SELECT id, unnest(CASE WHEN after - time <= INTERVAL 24 HOUR
+          THEN generate_series(time, after - INTERVAL 1 HOUR, INTERVAL 1 HOUR) ELSE [time] END) AS time FROM n)
+SELECT e.id, e.time, COALESCE(m0.readings, 0) AS readings, {", ".join(map(_on_the_line, _MEASURES))},
+  {", ".join(f"(SELECT r.{c} FROM r WHERE r.id = e.id AND r.time <= e.time AND r.{c} <> '' ORDER BY r.time DESC, r.row_index DESC LIMIT 1) AS {c}" for c in ("age", "gender", "bmi"))}
+FROM e LEFT JOIN m m0 ON m0.id = e.id AND m0.time = e.time"""
+
 REFERENCE_SQL = {
+    "subject_heart_rate_trend": SUBJECT_HEART_RATE_TREND_SQL,
+    "subject_hourly_series": SUBJECT_HOURLY_SERIES_SQL,
     "select_reading_columns": SELECT_READING_COLUMNS_SQL,
     "normalize_history_date_hour": NORMALIZE_HISTORY_DATE_HOUR_SQL,
     "distinct_history_hours": DISTINCT_HISTORY_HOURS_SQL,
