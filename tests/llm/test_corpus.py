@@ -252,6 +252,28 @@ def test_segmentations_are_distinct_and_decode():
     assert zlib.crc32(rows[0][2].tobytes()) == zlib.crc32(next(iter(sampling.sample_texts(lattices, texts, list("abcd"), 4)))[2].tobytes())
 
 
+def test_sampled_documents_decode_to_their_text(spark, tmp_path):
+    # Made-up texts with odd spaces, signs without a piece, and none at all.
+    texts = ["the answer is  here", "  two\n\nlines\t ", "", None, "漢\U0001F600 \x00 ▁ x\u0301", "a", " ", "word " * 3000, "x" * 5000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows.union(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sampling.document_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == set(range(len(texts))) and all(r.restored for r in found)
+    # Repeated rows get the same segmentations, whatever was sampled before them.
+    assert len({(r.doc_id, r["rank"], r.ids_crc32, r.score) for r in found}) == len(found) / 2
+
+
+def test_kept_words_do_not_change_what_is_drawn(monkeypatch):
+    model, texts = tokenizer_file("piece_bpe_32k.model"), ["▁the▁answer▁was▁found", "▁漢字▁answer▁again"]
+    monkeypatch.setattr(sampling, "KEPT", 20)
+    once, used = sampling.Lattices(model), sampling.Lattices(model)
+    for earlier in (["▁found▁other▁words"], ["▁answer"], ["▁a▁long▁list▁of▁more▁words▁than▁are▁kept"]):
+        list(sampling.sample_texts(used, earlier, [0], 2))
+        plain, again = ([(i, rank, ids.tobytes(), *x) for i, rank, ids, *x in sampling.sample_texts(at, texts, [1, 2], 3)]
+                        for at in (once, used))
+        assert plain == again
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     kept = corpus.keep_good_documents(spark, docs, str(tmp_path))

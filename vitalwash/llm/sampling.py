@@ -19,6 +19,8 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count, islice, takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,10 @@ from vitalwash.llm.tokens import tokenizer_file
 
 SPACE = "▁"
 PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Characters of text whose lattices are built together, unless one text has more.
-TOGETHER = 1 << 20
+#: Characters of text that are sampled together, unless one text has more.
+TOGETHER = 1 << 19
+#: Characters of words whose lattices a task keeps for later texts.
+KEPT = 1 << 21
 
 
 def uniform(seed: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
@@ -44,15 +48,49 @@ def uniform(seed: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(np.float64) * 2.0**-52 + 2.0**-54
 
 
+@lru_cache(maxsize=1)
+def model_of(path: str):
+    """The SentencePiece model of this worker process."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = n = len(self)
+        return n
+
+
+class Words(NamedTuple):
+    """Lattices in a row: each one's first and last node, each node's first edge,
+    and each edge's own and next node, piece, probability and, summed over the
+    node's edges so far, cumulated probability."""
+
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    own: np.ndarray
+    to: np.ndarray
+    piece: np.ndarray
+    share: np.ndarray
+    cum: np.ndarray
+
+    def followed_by(self, more: Words) -> Words:
+        nodes, edges = len(self.first), len(self.to)
+        shift = (nodes, nodes, edges, nodes, nodes, 0, 0, 0)
+        return Words(*(np.concatenate((a, b + b.dtype.type(by) if by else b)) for a, b, by in zip(self, more, shift)))
+
+
 class Lattices:
     """Lattices of the words of texts.  No piece reaches across a space, so a
     text's lattice is that of its parts in a row.  A piece's weight falls with
     its rank in the vocabulary, as frequencies of words do."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = m = SentencePieceProcessor(model_file=path)
+        self.model = m = model_of(path)
         self.bytes = np.array([m.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         # A tree of the pieces' beginnings: (state, character) leads to a state.
         tree: dict[int, int] = {}
@@ -69,9 +107,10 @@ class Lattices:
         self.piece = np.full(len(tree) + 1, -1)
         self.piece[list(ends)] = list(ends.values())
         self.weight = np.array([1 / (10 - m.get_score(i)) if i >= 0 else 0.0 for i in self.piece.tolist()])
+        self.number, self.words = Numbers(), None
 
     def _edges(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Position, length, piece and weight of every piece in the parts."""
+        """Position, length, piece and weight of every piece in the parts, longest first."""
         at, state, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
         while len(at):
             key = state << 21 | codes[at + length]
@@ -82,12 +121,11 @@ class Lattices:
             found.append((at[whole], np.full(np.count_nonzero(whole), length), self.piece[state[whole]], self.weight[state[whole]]))
             more = left[at] > length
             at, state = at[more], state[more]
-        return tuple(np.concatenate(x) for x in zip(*found))
+        return tuple(np.concatenate(x) for x in zip(*reversed(found)))
 
-    def build(self, parts: list[str]) -> tuple:
-        """All lattices in a row: each part's first and last node, and each
-        edge's next node, piece, probability, and node plus summed probability.
-        Characters without a piece are spelled in bytes."""
+    def build(self, parts: list[str]) -> Words:
+        """The lattices of the parts.  Of a node's edges, the longest piece comes
+        first.  Characters without a piece are spelled in bytes."""
         text, size = "".join(parts), np.array([len(p) for p in parts])
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
         end = np.cumsum(size + 1) - 1
@@ -102,27 +140,31 @@ class Lattices:
         piece = np.append(piece, self.bytes[[r[0] for r in raw]] if raw else [])
         weight = np.append(weight, np.full(len(bare), 1e-6))
 
-        # Sums over all ways to the end, for all parts at once, from their ends.
-        order = np.lexsort((length, at, left[at]))
+        order = np.argsort(at, kind="stable")
         at, length, piece, weight = at[order], length[order], piece[order].astype(np.int64), weight[order]
-        own, share = node[at], np.empty(len(at))
+        own = node[at]
         to = own + length
-        first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        count = np.diff(np.append(first, len(at)))
+
+        # Sums over all ways to the end, for all parts at once, from their ends.
+        turn = left[at]
+        order = np.argsort(turn.astype(np.uint16) if turn.max() < 1 << 16 else turn, kind="stable")
+        source, target, weight, turn = own[order], to[order], weight[order], turn[order]
+        first = np.flatnonzero(np.concatenate(([True], source[1:] != source[:-1])))
+        count = np.diff(np.append(first, len(source)))
         # Totals are kept as total * 2**-scale, so long parts don't underflow.
         total, scale = np.ones(end[-1] + 1), np.zeros(end[-1] + 1, np.int32)
-        turn = np.flatnonzero(np.diff(left[at[first]], prepend=0, append=0)).tolist()
+        turn = np.flatnonzero(np.diff(turn[first], prepend=0, append=0)).tolist()
         for low, high in zip(turn, turn[1:]):
-            a, b = first[low], first[high] if high < len(first) else len(at)
-            x = weight[a:b] * np.ldexp(total[to[a:b]], scale[own[a:b] + 1] - scale[to[a:b]])
-            s, here = np.add.reduceat(x, first[low:high] - a), own[first[low:high]]
-            share[a:b] = x / np.repeat(s, count[low:high])
+            a, b = first[low], first[high] if high < len(first) else len(source)
+            x = weight[a:b] * np.ldexp(total[target[a:b]], scale[source[a:b] + 1] - scale[target[a:b]])
+            s, here = np.add.reduceat(x, first[low:high] - a), source[first[low:high]]
+            weight[a:b] = x / np.repeat(s, count[low:high])
             shift = np.maximum(0, -np.frexp(s)[1])
             total[here], scale[here] = np.ldexp(s, shift), scale[here + 1] + shift
+        share = np.empty(len(own))
+        share[order] = weight
 
         # Nodes between the bytes of a character come after all others.
-        order = np.argsort(own, kind="stable")
-        own, to, piece, share = own[order], to[order], piece[order], share[order]
         more, spare = [], end[-1] + 1
         for edge, r in zip(np.searchsorted(own, node[bare]).tolist(), raw):
             after = to[edge]
@@ -135,29 +177,40 @@ class Lattices:
             to, piece = np.append(to, [m[0] for m in more]), np.append(piece, [m[1] for m in more])
             share = np.append(share, np.ones(len(more)))
         new = np.concatenate(([True], own[1:] != own[:-1]))
-        rank = np.arange(len(own)) - np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
-        cum = share.copy()
-        for r in range(1, rank.max() + 1):
-            some = np.flatnonzero(rank == r)
+        cum, final = share.copy(), np.append(new[1:], True)
+        some = np.flatnonzero(new & ~final) + 1
+        while len(some):
             cum[some] += cum[some - 1]
-        cum[np.append(new[1:], True)] = 1
-        return end - size, end, to, piece.astype(np.uint32), share, cum + own
-
-    def of(self, texts: list[str]) -> tuple[list[list[str]], dict[str, int], tuple]:
-        """The parts of each text, the number of each distinct part, and all their lattices in a row."""
-        parts = [PART.findall(t) for t in texts]
-        number = {p: i for i, p in enumerate(dict.fromkeys(p for x in parts for p in x))}
-        return parts, number, self.build(list(number))
-
-
-def _walk(lattices: tuple, node: np.ndarray, end: np.ndarray, seed: np.ndarray, place: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
+            some = some[~final[some]] + 1
+        cum[final] = 1
+        first = np.searchsorted(own, np.arange(spare + len(more)))
+        return Words(end - size, end, first, own.astype(np.int32), to.astype(np.int32), piece.astype(np.uint32), share, cum)
+
+    def of(self, texts: list[str]) -> tuple[list[list[int]], Words]:
+        """The numbers of each text's parts, and the lattices by number.  Those
+        of earlier texts are kept while they are few."""
+        if self.words and len(self.words.first) > KEPT:
+            self.number, self.words = Numbers(), None
+        known = len(self.number)
+        parts = [[self.number[p] for p in PART.findall(t)] for t in texts]
+        if len(self.number) > known:
+            more = self.build(list(islice(self.number, known, None)))
+            self.words = self.words.followed_by(more) if self.words else more
+        return parts, self.words
+
+
+def _walk(words: Words, node: np.ndarray, end: np.ndarray, seed: np.ndarray, place: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
     """Random paths from ``node`` to ``end``: the edges in order, and whose they are."""
-    to, cum, own, edges, owner, step = lattices[2], lattices[5], np.arange(len(node)), [], [], 0
+    own, edges, owner, step = np.arange(len(node)), [], [], 0
     while len(own):
         u = uniform(seed[own], place[own] + (step << 32), draw)
-        edge = np.searchsorted(cum, node + u, "right")
+        edge = words.first[node]
+        past = np.flatnonzero(words.cum[edge] <= u)
+        while len(past):
+            edge[past] += 1
+            past = past[words.cum[edge[past]] <= u[past]]
         edges.append(edge), owner.append(own)
-        node = to[edge]
+        node = words.to[edge]
         left = node != end[own]
         own, node, step = own[left], node[left], step + 1
     owner = np.concatenate(owner) if owner else own
@@ -180,9 +233,9 @@ class Search:
         rest = 1 - spent
         some = np.flatnonzero(rest > 1e-12)
         noise = -np.log(uniform(np.full(len(some), self.seed), some + start, draw))
-        values = -np.log(np.exp(-value) + noise / np.exp(np.maximum(mass[some] + np.log(rest[some]), -700)))
-        best = np.argsort(-values)[:keep]
-        self.open += [(float(values[i]), path, start + int(some[i]), float(mass[some[i]]), float(spent[some[i]])) for i in best]
+        late = noise / (np.exp(np.maximum(mass[some], -650)) * rest[some])
+        best = np.argpartition(late, keep)[:keep] if len(late) > keep else range(len(late))
+        self.open += [(-math.log(math.exp(-value) + late[i]), path, start + int(some[i]), float(mass[some[i]]), float(spent[some[i]])) for i in best]
         self.open.sort(key=lambda x: -x[0])
         del self.open[keep:]
 
@@ -190,18 +243,18 @@ class Search:
 def sample_texts(lattices: Lattices, texts: list[str], keys: list, k: int) -> Iterator[tuple]:
     """``text number, rank, ids, log probability, value, inclusion`` of up to ``k``
     segmentations of each normalised text, best value first."""
-    parts, number, all_of = lattices.of(texts) if any(texts) else ([[]] * len(texts), {}, None)
+    parts, words = lattices.of(texts)
     filled = [i for i, p in enumerate(parts) if p]
     for i in set(range(len(texts))).difference(filled):
         yield i, 0, np.empty(0, "<u4"), 0.0, 0.0, 1.0
     if not filled:
         return
-    start, end, to, piece, share, cum = all_of
-    last = np.zeros(to.max() + 1, bool)
+    start, end, first_edge, own, to, piece, share, _ = words
+    last = np.zeros(len(first_edge), bool)
     last[end] = True
     size = np.array([len(parts[i]) for i in filled])
     first = np.cumsum(size) - size
-    which = np.array([number[p] for i in filled for p in parts[i]])
+    which = np.array(list(chain.from_iterable(parts)))
     text = np.repeat(np.arange(len(filled)), size)
     place = np.arange(len(which)) - first[text]
     seeds = np.array([xxhash.xxh64_intdigest(repr(keys[i])) for i in filled], np.uint64)
@@ -214,16 +267,15 @@ def sample_texts(lattices: Lattices, texts: list[str], keys: list, k: int) -> It
             if search.open:
                 value, old, step, before, used = search.open.pop(0)
                 gone = {int(p[step]) for p, _ in found[t] if len(p) > step and np.array_equal(p[:step], old[:step])}
-                node = math.ceil(cum[old[step]]) - 1
-                a, b = np.searchsorted(cum, [node, node + 1], "right")
-                choices = [e for e in range(a, b) if e not in gone]
+                node = own[old[step]]
+                choices = [e for e in takewhile(lambda e: e < len(own) and own[e] == node, count(first_edge[node])) if e not in gone]
                 weights = np.cumsum(share[choices])
                 u = uniform(seeds[t:t + 1], np.array([step + (1 << 61)]), 2 * draw)[0]
                 edge = choices[min(int(np.searchsorted(weights, u * weights[-1], "right")), len(choices) - 1)]
                 fresh[t] = np.count_nonzero(last[to[old[:step]]]) + 1
                 turns.append((t, edge, value, old, step, before, used))
         wanted = np.flatnonzero(place >= fresh[text])
-        edges, owner = _walk(all_of, start[which[wanted]], end[which[wanted]], seeds[text[wanted]], place[wanted], 2 * draw)
+        edges, owner = _walk(words, start[which[wanted]], end[which[wanted]], seeds[text[wanted]], place[wanted], 2 * draw)
         bounds = np.searchsorted(text[wanted[owner]], np.arange(len(filled) + 1))
         if draw == 0:
             for t, search in enumerate(searches):
@@ -236,7 +288,7 @@ def sample_texts(lattices: Lattices, texts: list[str], keys: list, k: int) -> It
             whose, edge, step = (np.array([x[i] for x in turns]) for i in (0, 1, 4))
             goal = end[which[first[whose] + fresh[whose] - 1]]
             inside = np.flatnonzero(to[edge] != goal)
-            tails, owner = _walk(all_of, to[edge[inside]], goal[inside], seeds[whose[inside]], (1 << 62) + step[inside], 2 * draw)
+            tails, owner = _walk(words, to[edge[inside]], goal[inside], seeds[whose[inside]], (1 << 62) + step[inside], 2 * draw)
             ends = np.searchsorted(inside[owner], np.arange(len(turns) + 1))
             for i, (t, edge, value, old, step, before, used) in enumerate(turns):
                 path = np.concatenate((old[:step], [edge], tails[ends[i]:ends[i + 1]], edges[bounds[t]:bounds[t + 1]]))
@@ -260,9 +312,10 @@ def sampled_segmentations(docs: DataFrame, model: str, key: str = "doc_id", text
     """Draw up to ``k`` distinct segmentations of every whole text.
 
     Returns ``key, rank`` (from 0), ``ids`` (little-endian unsigned 32-bit
-    integers), ``log_prob``, ``score`` (with noise) and ``inclusion``, the
+    integers), ``log_prob``, ``score`` (with noise), ``inclusion``, the
     chance that the segmentation is among those drawn, given the best value left
-    out.  NULL and empty texts have one, without ids; texts with fewer than
+    out, and ``text_hash``, Spark's ``xxhash64`` of the text that the ids must
+    give when decoded: the text as the model normalises it.  NULL and empty texts have one, without ids; texts with fewer than
     ``k`` segmentations give all they have.  Rows with equal keys and texts get
     equal results.
     """
@@ -277,21 +330,24 @@ def sampled_segmentations(docs: DataFrame, model: str, key: str = "doc_id", text
                 part = batch.slice(a, b - a)
                 texts = [lattices.model.normalize(t) if t else "" for t in part.column(1).to_pylist()]
                 rows = list(zip(*sample_texts(lattices, texts, part.column(0).to_pylist(), k)))
+                plain = [t.removeprefix(SPACE).replace(SPACE, " ").encode() for t in texts]
+                hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in plain], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows[0])), pa.array(rows[1], pa.int32()),
-                     pa.array([x.astype("<u4").tobytes() for x in rows[2]], pa.binary()), *(pa.array(x, pa.float64()) for x in rows[3:])],
-                    names=["id", "rank", "ids", "log_prob", "score", "inclusion"])
+                     pa.array([x.astype("<u4").tobytes() for x in rows[2]], pa.binary()), *(pa.array(x, pa.float64()) for x in rows[3:]),
+                     pa.array(hashes[list(rows[0])])],
+                    names=["id", "rank", "ids", "log_prob", "score", "inclusion", "text_hash"])
 
     kind = docs.schema[key].dataType.simpleString()
     found = docs.select(F.col(key), F.col(text)).mapInArrow(
-        run, f"id {kind}, rank int, ids binary, log_prob double, score double, inclusion double")
+        run, f"id {kind}, rank int, ids binary, log_prob double, score double, inclusion double, text_hash long")
     return found.withColumnRenamed("id", key)
 
 
 def decoded(rows: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that a column of ids stands for; NULL stays NULL."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = lattices_of(model).model.decode
+        decode = model_of(model).decode
         for batch in batches:
             texts = [decode(np.frombuffer(x, "<u4").tolist()) if x is not None else None for x in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
@@ -301,6 +357,9 @@ def decoded(rows: DataFrame, model: str, ids: str = "ids") -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    found = sampled_segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), model or tokenizer_file("piece_bpe_32k.model"))
-    return found.withColumns({"n_pieces": F.octet_length("ids") / 4, "ids_crc32": F.crc32("ids")}).drop("ids")
+    """Two sampled segmentations of every document, and whether each decodes to
+    the document's normalised text (``restored``)."""
+    model = model or tokenizer_file("piece_bpe_32k.model")
+    found = decoded(sampled_segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), model), model)
+    return found.select("doc_id", "rank", "log_prob", "score", "inclusion", (F.octet_length("ids") / 4).alias("n_pieces"),
+                        F.crc32("ids").alias("ids_crc32"), "ids", (F.xxhash64("decoded") == F.col("text_hash")).alias("restored"))
