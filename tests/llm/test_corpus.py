@@ -257,7 +257,9 @@ def test_sampled_documents_decode_to_their_text(spark, tmp_path):
     texts = ["the answer is  here", "  two\n\nlines\t ", "", None, "漢\U0001F600 \x00 ▁ x\u0301", "a", " ", "word " * 3000, "x" * 5000]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows.union(rows).write.parquet(str(tmp_path / "documents.parquet"))
-    found = sampling.document_segmentations(spark, str(tmp_path)).collect()
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = sampling.decoded(sampling.document_segmentations(spark, str(tmp_path)), model).collect()
+    assert {r.decoded for r in found if r.doc_id in (0, 3)} == {"the answer is  here", ""}
     assert {r.doc_id for r in found} == set(range(len(texts))) and all(r.restored for r in found)
     # Repeated rows get the same segmentations, whatever was sampled before them.
     assert len({(r.doc_id, r["rank"], r.ids_crc32, r.score) for r in found}) == len(found) / 2

@@ -36,7 +36,7 @@ PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of text that are sampled together, unless one text has more.
 TOGETHER = 1 << 19
 #: Characters of words whose lattices a task keeps for later texts.
-KEPT = 1 << 21
+KEPT = 1 << 20
 
 
 def uniform(seed: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
@@ -79,9 +79,17 @@ class Words(NamedTuple):
     cum: np.ndarray
 
     def followed_by(self, more: Words) -> Words:
+        """Both in a row.  Arrays are views of larger ones, so that most calls copy ``more`` alone."""
         nodes, edges = len(self.first), len(self.to)
-        shift = (nodes, nodes, edges, nodes, nodes, 0, 0, 0)
-        return Words(*(np.concatenate((a, b + b.dtype.type(by) if by else b)) for a, b, by in zip(self, more, shift)))
+        out = []
+        for old, new, shift in zip(self, more, (nodes, nodes, edges, nodes, nodes, 0, 0, 0)):
+            size, room = len(old) + len(new), old if old.base is None else old.base
+            if len(room) < size:
+                room = np.empty(2 * size, old.dtype)
+                room[:len(old)] = old
+            np.add(new, new.dtype.type(shift), out=room[len(old):size])
+            out.append(room[:size])
+        return Words(*out)
 
 
 class Lattices:
@@ -314,8 +322,8 @@ def sampled_segmentations(docs: DataFrame, model: str, key: str = "doc_id", text
     Returns ``key, rank`` (from 0), ``ids`` (little-endian unsigned 32-bit
     integers), ``log_prob``, ``score`` (with noise), ``inclusion``, the
     chance that the segmentation is among those drawn, given the best value left
-    out, and ``text_hash``, Spark's ``xxhash64`` of the text that the ids must
-    give when decoded: the text as the model normalises it.  NULL and empty texts have one, without ids; texts with fewer than
+    out, and ``restored``: whether the ids, decoded, give the text as the model
+    normalises it.  NULL and empty texts have one, without ids; texts with fewer than
     ``k`` segmentations give all they have.  Rows with equal keys and texts get
     equal results.
     """
@@ -330,17 +338,17 @@ def sampled_segmentations(docs: DataFrame, model: str, key: str = "doc_id", text
                 part = batch.slice(a, b - a)
                 texts = [lattices.model.normalize(t) if t else "" for t in part.column(1).to_pylist()]
                 rows = list(zip(*sample_texts(lattices, texts, part.column(0).to_pylist(), k)))
-                plain = [t.removeprefix(SPACE).replace(SPACE, " ").encode() for t in texts]
-                hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in plain], np.uint64).view(np.int64)
+                plain = [t.removeprefix(SPACE).replace(SPACE, " ") for t in texts]
+                restored = [lattices.model.decode(ids.tolist()) == plain[i] for i, ids in zip(rows[0], rows[2])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows[0])), pa.array(rows[1], pa.int32()),
                      pa.array([x.astype("<u4").tobytes() for x in rows[2]], pa.binary()), *(pa.array(x, pa.float64()) for x in rows[3:]),
-                     pa.array(hashes[list(rows[0])])],
-                    names=["id", "rank", "ids", "log_prob", "score", "inclusion", "text_hash"])
+                     pa.array(restored)],
+                    names=["id", "rank", "ids", "log_prob", "score", "inclusion", "restored"])
 
     kind = docs.schema[key].dataType.simpleString()
     found = docs.select(F.col(key), F.col(text)).mapInArrow(
-        run, f"id {kind}, rank int, ids binary, log_prob double, score double, inclusion double, text_hash long")
+        run, f"id {kind}, rank int, ids binary, log_prob double, score double, inclusion double, restored boolean")
     return found.withColumnRenamed("id", key)
 
 
@@ -360,6 +368,5 @@ def document_segmentations(spark: SparkSession, data_dir: str, model: str | None
     """Two sampled segmentations of every document, and whether each decodes to
     the document's normalised text (``restored``)."""
     model = model or tokenizer_file("piece_bpe_32k.model")
-    found = decoded(sampled_segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), model), model)
-    return found.select("doc_id", "rank", "log_prob", "score", "inclusion", (F.octet_length("ids") / 4).alias("n_pieces"),
-                        F.crc32("ids").alias("ids_crc32"), "ids", (F.xxhash64("decoded") == F.col("text_hash")).alias("restored"))
+    found = sampled_segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), model)
+    return found.withColumns({"n_pieces": F.octet_length("ids") / 4, "ids_crc32": F.crc32("ids")})
