@@ -34,7 +34,7 @@ from vitalwash.llm.tokens import tokenizer_file
 SPACE = "▁"
 PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of text that are sampled together, unless one text has more.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 17
 #: Characters of words whose lattices a task keeps for later texts.
 KEPT = 1 << 20
 
