@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vitalwash.llm import corpus, embeddings, packing, pii, quality, repeats, sampling, simhash, tokencounts, tokenfiles, warc
 from vitalwash.llm.tokens import TextEncoder, tokenizer_file
@@ -166,6 +167,24 @@ def test_packed_pieces_fill_sequences(docs, texts):
     assert max(fill.values()) <= 64 and len(fill) <= 1.05 * sum(fill.values()) / 64 + 1
 
 
+def test_pieces_hold_the_tokens_of_their_document(spark):
+    """Against the tokenizer itself; only documents of over one sequence are cut."""
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["short", "", None, "one two three " * 40, "漢字 and\n\n more " * 9, " word" * 15, " word" * 31]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = packing.pack_pieces(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), length=16), length=16)
+    rows, whole = packed.orderBy("doc_id", "piece").collect(), {r.sequence_id: r.ids for r in packing.sequences(packed).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
+        own = [r for r in rows if r.doc_id == i]
+        assert [r.piece for r in own] == list(range(-(-len(ids) // 64))) and all(r.length == 16 for r in own[1:])
+        for r in own:
+            part = ids[4 * r.start:4 * (r.start + r.length)]
+            assert r.ids == part == whole[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]
+        assert b"".join(r.ids for r in own) == ids
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+
+
 def test_section_counts_add_up(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     for rule in ("first", "last"):

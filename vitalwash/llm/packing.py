@@ -87,13 +87,15 @@ class OpenSequences:
 def pack_pieces(pieces: DataFrame, *, length: int = 2048, per_task: int = PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a column ``length``.
 
-    ``length`` values lie between 1 and the given maximum.  Pieces are dealt at
+    ``length`` values lie between 1 and the given maximum.  Full pieces stay
+    where they are and get negative sequence numbers.  The others are dealt at
     random to tasks of about ``per_task`` pieces, each of which packs its own,
     longest first; the more pieces share a task, the fewer gaps stay open.
     Sequence numbers are unique, not consecutive.  Other columns pass through.
     """
     pieces = staged(pieces)
-    tasks = max(1, -(-pieces.where(F.col("length") < length).count() // per_task))
+    full, pieces = pieces.where(F.col("length") == length), pieces.where(F.col("length") < length)
+    tasks = max(1, -(-pieces.count() // per_task))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -107,8 +109,10 @@ def pack_pieces(pieces: DataFrame, *, length: int = 2048, per_task: int = PIECES
 
     names = [f"`{c}`" for c in pieces.columns if c not in ("sequence_id", "offset")]
     schema = pieces.select(*names).schema.add("sequence_id", "long").add("offset", "long")
-    return (pieces.select(*names).repartition(tasks, F.xxhash64(*names)).sortWithinPartitions(F.desc("length"))
-            .mapInArrow(run, schema))
+    packed = (pieces.select(*names).repartition(tasks, F.xxhash64(*names)).sortWithinPartitions(F.desc("length"))
+              .mapInArrow(run, schema))
+    return packed.unionAll(full.select(*names, (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+                                       F.lit(0).cast("long").alias("offset")))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
