@@ -51,6 +51,21 @@ def test_hours_stay_in_order_within_a_topic_partition(spark, tmp_path):
         assert [r.value for r in own] == sorted(r.value for r in own)
 
 
+def test_a_large_history_is_published_in_steps(spark, tmp_path):
+    hours = [dt.datetime(2029, 3, 1) + dt.timedelta(hours=h) for h in range(40)]
+    messages = spark.createDataFrame([(h, 1, h.isoformat()) for h in reversed(hours)] + [(None, 1, "")],
+                                     "time timestamp_ntz, record_count int, value string").repartition(7)
+    topic = tmp_path / "topic"
+    publish_feed(messages, None, "t", fmt="parquet", path=str(topic), partitions=2, step_bytes=10 * len(hours[0].isoformat()))
+    written = sorted(topic.glob("*.parquet"), key=lambda p: p.stat().st_mtime_ns)
+    parts = [[(r.partition, bytes(r.value).decode()) for r in spark.read.parquet(str(p)).collect()] for p in written]
+    assert max(map(len, parts)) <= 11  # a step's ten hours, and the message without a time
+    for p in range(2):
+        own = [value for part in parts for q, value in part if q == p]
+        assert own == sorted(own)
+    assert sorted(value for part in parts for _, value in part) == ["", *(h.isoformat() for h in hours)]
+
+
 def test_rewrite_store_keeps_latest_attempts(spark, tmp_path):
     t1, t2 = dt.datetime(2029, 3, 1, 0, 0), dt.datetime(2029, 3, 1, 0, 5)
     docs = spark.createDataFrame(
