@@ -25,10 +25,17 @@ def hourly_series(rows: DataFrame, order: str = "row_index") -> DataFrame:
     known ones.  Readings are first combined per subject and hour, so windows run
     over hours, of which even the busiest subject has few.
     """
-    hours = rows.withColumn("h", F.expr(f"timestampdiff(HOUR, {_EPOCH}, time)")).groupBy("id", "h").agg(
-        F.count(F.lit(1)).alias("readings"),
-        *[F.avg(F.when(is_finite_number(c), F.col(c))).alias(c) for c in MEASURES],
-        *[F.max_by(c, F.when(F.col(c) != "", F.col(order))).alias(c) for c in CATEGORY_COLUMNS])
+    # Numbers alone are combined in a hash table; a text among the aggregates would have all readings sorted.
+    # So the categories are keys at first.
+    finite = {c: F.when(is_finite_number(c), F.col(c)) for c in MEASURES}
+    alike = rows.withColumn("h", F.expr(f"timestampdiff(HOUR, {_EPOCH}, time)")).groupBy(
+        "id", "h", *CATEGORY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("readings"), F.max(order).alias("latest"),
+        *[f(v).alias(f"__{part}_{c}") for c, v in finite.items() for part, f in (("sum", F.sum), ("n", F.count))])
+    hours = alike.groupBy("id", "h").agg(
+        F.sum("readings").alias("readings"),
+        *[F.try_divide(F.sum(f"__sum_{c}"), F.sum(f"__n_{c}")).alias(c) for c in MEASURES],
+        *[F.max_by(c, F.when(F.col(c) != "", F.col("latest"))).alias(c) for c in CATEGORY_COLUMNS])
     past = Window.partitionBy("id").orderBy("h")
     after = F.lead("h").over(past)
     own = F.col("h") == F.col("seen")
