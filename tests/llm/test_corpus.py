@@ -8,12 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitalwash.llm import corpus, embeddings, packing, pii, quality, repeats, sampling, simhash, tokencounts, tokenfiles, warc
-from vitalwash.llm.tokens import TextEncoder, tokenizer_file
+from vitalwash.llm.tokens import TextEncoder, text_slices, tokenizer_file
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -142,6 +143,27 @@ def test_encoder_equals_the_tokenizer(texts):
         assert [tuple(x) for x in offsets.tolist()] == want.offsets
 
 
+def test_words_of_letters_go_straight_to_the_model():
+    encoder, rng = TextEncoder(tokenizer_file("byte_bpe_50k.json")), random.Random(5)
+    words = ["".join(rng.choice("abcdefghéßñŁ") for _ in range(9)) + rng.choice(["", "", ".", "\nAb"]) for _ in range(300)]
+    some, tokenizer, seen = [" " + " ".join(words[i:i + 100]) for i in range(0, 300, 50)], encoder.known.tokenizer, []
+
+    class Watched:
+        def encode(self, text, **options):
+            seen.append(text)
+            return tokenizer.encode(text, **options)
+
+    encoder.known.tokenizer = Watched()
+    for t, ids in zip(some, encoder.encode(some)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids
+    assert sorted(seen) == ["", "."]
+
+
+def test_slices_of_texts_hold_every_row():
+    batch = pa.RecordBatch.from_pydict({"id": range(7), "text": ["ab", None, "c" * 9, "", "d", "e" * 3, "f" * 5]})
+    assert [s.column(0).to_pylist() for s in text_slices(batch, size=4)] == [[0, 1], [2], [3, 4, 5], [6]]
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenfiles.write_token_files(docs, str(tmp_path / "ids"), path, shard=500)

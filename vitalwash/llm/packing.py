@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwash.llm.staging import staged
-from vitalwash.llm.tokens import text_encoder, tokenizer_file
+from vitalwash.llm.tokens import text_encoder, text_slices, tokenizer_file
 
 #: Pieces that one task packs on average.
 PIECES = 100_000
@@ -37,8 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, last = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
+            for part in text_slices(batch):
                 row, piece, start, size, ids = [], [], [], [], []
                 for k, found in enumerate(encoder.encode([t or "" for t in part.column(1).to_pylist()])):
                     found += last

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalwash.llm.staging import staged
-from vitalwash.llm.tokens import text_encoder, tokenizer_file
+from vitalwash.llm.tokens import text_encoder, text_slices, tokenizer_file
 from vitalwash.session import scratch_path
 
 #: Ids after which a shard is closed; documents are never divided.
@@ -131,8 +131,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
         for batch in batches:
             types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(batch.schema.types[0]), pa.list_(pa.int32()),
                      pa.list_(pa.binary()), pa.list_(pa.binary())]
-            for i in range(0, len(batch), 256):
-                some = batch.slice(i, 256)
+            for some in text_slices(batch):
                 for k, found in zip(some.column(0).to_pylist(),
                                     encoder.encode([t or "" for t in some.column(1).to_pylist()])):
                     keys.append(k), ids.append(found + last)
