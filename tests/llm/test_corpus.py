@@ -317,6 +317,19 @@ def test_kept_words_do_not_change_what_is_drawn(monkeypatch):
         assert plain == again
 
 
+def test_a_word_is_kept_once_whatever_marks_follow():
+    lattices = sampling.Lattices(tokenizer_file("piece_bpe_32k.model"))
+    words, marks = ["▁answer", "▁found", "▁other", "▁words"], ",.!?"
+    list(sampling.sample_texts(lattices, ["".join(w + m for w in words for m in marks)], [0], 2))
+    assert len(lattices.number) == len(words) + len(marks)
+
+
+def test_keys_fix_what_is_drawn():
+    lattices = sampling.Lattices(tokenizer_file("piece_bpe_32k.model"))
+    rows = sampling.sample_texts(lattices, ["▁the▁answer,▁found.\nNot▁lost!", "▁漢\U0001F600▁▁x,▁12:30"], [1, 2], 5)
+    assert zlib.crc32(b"".join(ids.tobytes() for _, _, ids, *_ in rows)) == 827874531
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     kept = corpus.keep_good_documents(spark, docs, str(tmp_path))
